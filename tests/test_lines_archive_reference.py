@@ -17,6 +17,7 @@ CASES = [
     (archive.malformed_archive_lines, archive_sql.MALFORMED_ARCHIVE_LINES_SQL),
     (archive.archived_app_counts, archive_sql.ARCHIVED_APP_COUNTS_SQL),
     (archive.archived_ip_counts, archive_sql.ARCHIVED_IP_COUNTS_SQL),
+    (archive.archive_from_topic, archive_sql.ARCHIVE_FROM_TOPIC_SQL),
 ]
 
 

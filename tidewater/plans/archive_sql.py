@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the archive jobs in ``tidewater.plans.archive``."""
 
+from tidewater.plans.traffic_sql import DECODED_RECORDS_CTE
+
 _FIELDS = (
     "servertime", "fronttime", "ip", "guid", "userid", "platform", "biztype", "logtype",
     "referurl", "curpageurl", "pagelevelid", "viewid", "viewparam", "clickid", "clickparam",
@@ -54,3 +56,29 @@ ARCHIVED_IP_COUNTS_SQL = ARCHIVE_ROWS_CTE + (
     f"SELECT ip, {_window_end('server_ts', 60_000)} AS window_end, count(ip) AS hits\n"
     "FROM ev WHERE server_ts IS NOT NULL GROUP BY ALL"
 )
+
+_SERVER_TIME = "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'"
+
+
+def _archive_value(name: str) -> str:
+    text = "CAST(fronttime AS VARCHAR)" if name == "fronttime" else name
+    return f"coalesce(regexp_replace({text}, '[\\t\\r\\n]', ' ', 'g'), '\\N')"
+
+
+# Archive rows built from decoded topic messages, filed under server time (else broker time).
+def _archive_from_topic_sql() -> str:
+    return DECODED_RECORDS_CTE + (
+        ", filed AS (\n"
+        "  SELECT *, coalesce(CASE WHEN regexp_full_match(servertime, " + _SERVER_TIME + ")\n"
+        "                          THEN try_strptime(servertime, '%Y-%m-%d %H:%M:%S') END,\n"
+        "                     make_timestamp(epoch_us(kafka_ts))) AS filed_at\n"
+        "  FROM records\n"
+        ")\n"
+        "SELECT strftime(filed_at, '%Y%m%d') AS days, strftime(filed_at, '%H') AS hours,\n"
+        "       lpad(CAST((minute(filed_at) // 10) * 10 AS VARCHAR), 2, '0') AS ten_min,\n"
+        "       concat_ws(chr(9), " + ", ".join(_archive_value(f) for f in _FIELDS) + ") AS line\n"
+        "FROM filed"
+    )
+
+
+ARCHIVE_FROM_TOPIC_SQL = _archive_from_topic_sql()
