@@ -18,28 +18,14 @@ the fold sees at most a day's worth of 20 s batches per member.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 GAP_MS = 300_000
 KEY = ("dt", "userid")
 # Arrival order inside a batch: arrival time, then partition, then offset.
 DEFAULT_ORDER = ("kafka_ts", "kafka_partition", "kafka_offset")
 
-WINNER_SCHEMA = StructType([
-    StructField("dt", StringType()),
-    StructField("userid", StringType()),
-    StructField("batch", LongType()),
-    StructField("_o1", LongType()),
-    StructField("_o2", LongType()),
-    StructField("_o3", LongType()),
-    StructField("fronttime", LongType()),
-    StructField("coordinate", StringType()),
-])
-
 
 def batch_frontier(events: DataFrame, order: tuple[str, str, str] = DEFAULT_ORDER) -> DataFrame:
     """Keep, per (dt, userid, batch), events with a larger fronttime than every later arrival."""
@@ -54,25 +40,40 @@ def batch_frontier(events: DataFrame, order: tuple[str, str, str] = DEFAULT_ORDE
     ).drop("_later_max")
 
 
-def _fold(gap_ms: int):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["batch", "_o1", "_o2", "_o3"], kind="mergesort")
-        batches = pdf["batch"].to_numpy()
-        fronttime = pdf["fronttime"].to_numpy()
-        starts = np.flatnonzero(np.r_[True, batches[1:] != batches[:-1]])
-        ends = np.r_[starts[1:], len(pdf)]
-        state = None
-        picked = []
-        for lo, hi in zip(starts, ends):
-            ft = fronttime[lo:hi]
-            accepted = np.ones(hi - lo, dtype=bool) if state is None else (ft - state) > gap_ms
-            hits = np.flatnonzero(accepted)
-            if hits.size:
-                winner = lo + hits[-1]
-                picked.append(winner)
-                state = int(fronttime[winner])
-        return pdf.iloc[picked]
-    return fold
+def _fold_batches(events: Column, gap_ms: int) -> Column:
+    """Fold sorted ``(batch, o1, o2, o3, fronttime, coordinate)`` structs into batch winners.
+
+    The accumulator holds ``s`` (last accepted time), ``start`` (``s`` when the
+    current batch began), ``cur`` (current batch) and ``w`` (winners so far).
+    Events come in (batch, arrival) order, so within a batch the last accepted
+    event is the winner and replaces any earlier winner of that batch.
+    """
+    init = F.struct(
+        F.lit(None).cast("bigint").alias("s"),
+        F.lit(None).cast("bigint").alias("start"),
+        F.lit(None).cast("bigint").alias("cur"),
+        F.slice(events, 1, 0).alias("w"),
+    )
+
+    def step(acc: Column, x: Column) -> Column:
+        new_batch = acc["cur"].isNull() | (x["batch"] != acc["cur"])
+        start = F.when(new_batch, acc["s"]).otherwise(acc["start"])
+        accepted = start.isNull() | ((x["fronttime"] - start) > F.lit(gap_ms))
+        same_batch_winner = (F.size(acc["w"]) > 0) & (F.element_at(acc["w"], -1)["batch"] == x["batch"])
+        winners = (
+            F.when(~accepted, acc["w"])
+            .when(same_batch_winner,
+                  F.concat(F.slice(acc["w"], F.lit(1), F.size(acc["w"]) - 1), F.array(x)))
+            .otherwise(F.concat(acc["w"], F.array(x)))
+        )
+        return F.struct(
+            F.when(accepted, x["fronttime"]).otherwise(acc["s"]).alias("s"),
+            start.alias("start"),
+            x["batch"].alias("cur"),
+            winners.alias("w"),
+        )
+
+    return F.aggregate(events, init, step)["w"]
 
 
 def throttle_winners(events: DataFrame, gap_ms: int = GAP_MS,
@@ -80,25 +81,24 @@ def throttle_winners(events: DataFrame, gap_ms: int = GAP_MS,
     """Batch winners: one row per (dt, userid, batch) whose batch accepted an event.
 
     ``events`` needs ``dt, userid, batch, fronttime, coordinate`` and the three
-    ``order`` columns (a timestamp or integer, then two integers).  Output:
-    ``dt, userid, batch, fronttime, coordinate`` and the order columns.
+    ``order`` columns.  Output: ``dt, userid, batch``, the order columns,
+    ``fronttime`` and ``coordinate``.  The fold runs inside the JVM over each
+    (day, member)'s frontier events, sorted by batch then arrival.
     """
     frontier = batch_frontier(events, order)
-    o1 = F.col(order[0])
-    o1_long = F.unix_micros(o1) if dict(events.dtypes)[order[0]] == "timestamp" else o1.cast("bigint")
-    slim = frontier.select(
-        *KEY, "batch", o1_long.alias("_o1"), F.col(order[1]).cast("bigint").alias("_o2"),
-        F.col(order[2]).cast("bigint").alias("_o3"), "fronttime", "coordinate",
+    # Struct fields sort in declaration order: batch, then the arrival order columns.
+    packed = F.struct(
+        F.col("batch"), *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+        F.col("fronttime"), F.col("coordinate"),
     )
-    winners = slim.groupBy(*KEY).applyInPandas(_fold(gap_ms), WINNER_SCHEMA)
-    restore = (
-        F.timestamp_micros("_o1") if dict(events.dtypes)[order[0]] == "timestamp" else F.col("_o1")
+    per_key = frontier.groupBy(*KEY).agg(F.array_sort(F.collect_list(packed)).alias("_events"))
+    winners = per_key.select(*KEY, F.explode(_fold_batches(F.col("_events"), gap_ms)).alias("_w"))
+    shown = [(i, c) for i, c in enumerate(order) if c not in ("batch", "fronttime") and c not in order[:i]]
+    return winners.select(
+        *KEY, F.col("_w.batch").alias("batch"),
+        *[F.col(f"_w._o{i}").alias(c) for i, c in shown],
+        F.col("_w.fronttime").alias("fronttime"), F.col("_w.coordinate").alias("coordinate"),
     )
-    out = [*KEY, "batch", restore.alias(order[0])]
-    for i, name in ((1, order[1]), (2, order[2])):
-        if name not in (order[0], "fronttime") and name not in order[:i]:
-            out.append(F.col(f"_o{i + 1}").cast(events.schema[name].dataType).alias(name))
-    return winners.select(*out, "fronttime", "coordinate")
 
 
 def last_seen(winners: DataFrame) -> DataFrame:

@@ -45,8 +45,8 @@ _JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "allowUnquotedControlChars": "false",
 }
-# One object and nothing else: first and last non-blank characters are braces.
-_OBJECT_SHAPE = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*\z"
+# JSON white space, trimmed before checking that the value is braced.
+_JSON_SPACE = " \t\n\r"
 
 
 def _fronttime(variant: Column) -> Column:
@@ -64,8 +64,11 @@ def parse_messages(topic: DataFrame) -> DataFrame:
     """Add ``_rec`` (the parsed record) and ``_decoded`` (whether it is one JSON object)."""
     rec = F.from_json(F.col("msg_value"), _MESSAGE_SCHEMA, _JSON_OPTIONS)
     parsed = topic.withColumn("_rec", rec)
+    # One object and nothing else: the first and last non-blank characters are braces
+    # (the parser itself stops after the first value and would accept trailing text).
+    braced = F.btrim(F.col("msg_value"), F.lit(_JSON_SPACE))
     decoded = (
-        F.col("msg_value").rlike(_OBJECT_SHAPE)
+        F.startswith(braced, F.lit("{")) & F.endswith(braced, F.lit("}"))
         & F.col("_rec").isNotNull()
         & F.col(f"_rec.{_CORRUPT}").isNull()
     )
