@@ -18,6 +18,11 @@ MEMBER_EVENTS_CTE = DECODED_RECORDS_CTE + (
 
 MEMBER_ACTIVITY_SQL = MEMBER_EVENTS_CTE + "SELECT * FROM ev"
 
+QUARANTINED_MEMBER_ACTIVITY_SQL = DECODED_RECORDS_CTE + (
+    "SELECT kafka_partition, kafka_offset, kafka_ts, userid, fronttime FROM records\n"
+    "WHERE length(userid) >= 10 AND fronttime <= 0"
+)
+
 _COORD_OK = (
     "(coordinate IS NOT NULL"
     " AND len(string_split(regexp_replace(coordinate, ',+$', ''), ',')) = 2"

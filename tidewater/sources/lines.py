@@ -24,11 +24,14 @@ def line_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 
 def raw_text_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Stream raw text files, one record per line, stamped with ingestion time."""
+    """Stream raw text files, one record per line, stamped with ingestion time.
+
+    Raw files carry no arrival sequence, so ``seq`` is NULL here.
+    """
     return (
         spark.readStream.text(path)
         .select(
-            F.monotonically_increasing_id().alias("seq"),
+            F.lit(None).cast("bigint").alias("seq"),
             F.current_timestamp().alias("arrival_ts"),
             F.col("value").alias("line"),
         )
