@@ -18,6 +18,7 @@ measured size is small and shuffles otherwise.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,14 +30,21 @@ DEFAULT_SLICE_MS = 60_000
 
 def with_prior_max(df: DataFrame, value_col: str, out: str = "prior_max",
                    order: tuple[str, ...] = ARRIVAL_ORDER, slice_ms: int = DEFAULT_SLICE_MS,
-                   carried: Column | None = None) -> DataFrame:
+                   carried: Column | None = None, keep_input: bool = True) -> DataFrame:
     """Add ``out``: max of ``value_col`` over rows strictly earlier in ``order``.
 
     ``order[0]`` must be a timestamp (the arrival time) used for slicing.
     ``carried`` is a maximum from rows before this DataFrame (a stream's earlier
-    micro-batches); NULL means none.
+    micro-batches); NULL means none.  ``keep_input=False`` leaves caching to the
+    caller (a stream that already holds its micro-batch rows).
     """
+    # Both branches (per-slice maxima and the running maximum inside each slice)
+    # read the same rows.  Keeping the narrow input rows (memory, spilling to
+    # disk) means the raw messages are scanned and decoded once, not twice; lost
+    # blocks are recomputed from lineage.
     sliced = df.withColumn("_slice", arrival_batch(F.col(order[0]), slice_ms))
+    if keep_input:
+        sliced = sliced.persist(StorageLevel.MEMORY_AND_DISK)
     slice_max = sliced.groupBy("_slice").agg(F.max(value_col).alias("_slice_max"))
     earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     prefix = slice_max.select("_slice", F.max("_slice_max").over(earlier_slices).alias("_before"))
@@ -50,14 +58,14 @@ def with_prior_max(df: DataFrame, value_col: str, out: str = "prior_max",
 
 
 def mark_late(events: DataFrame, size_ms: int, delay_ms: int = 0, slice_ms: int = DEFAULT_SLICE_MS,
-              carried: Column | None = None) -> DataFrame:
+              carried: Column | None = None, keep_input: bool = True) -> DataFrame:
     """Add ``window_end``, ``prior_max`` and ``late`` to events with ``event_ts`` and arrival columns.
 
     ``late`` is true when ``prior_max >= window_end + delay_ms``.
     """
     marked = with_prior_max(
         events.withColumn("window_end", window_end(F.col("event_ts"), size_ms)),
-        "event_ts", slice_ms=slice_ms, carried=carried,
+        "event_ts", slice_ms=slice_ms, carried=carried, keep_input=keep_input,
     )
     deadline_us = F.unix_micros(F.col("window_end")) + F.lit(int(delay_ms) * 1000)
     late = F.coalesce(F.unix_micros(F.col("prior_max")) >= deadline_us, F.lit(False))

@@ -100,8 +100,9 @@ class AppTrafficStream:
 
         high, open_rows = self._previous_state(spark, batch_id)
         carried = F.lit(high).cast("timestamp")
-        marked = mark_late(timed_valid_events(records), self.size_ms, self.delay_ms, self.slice_ms,
-                           carried=carried).persist()
+        events = timed_valid_events(records).persist()
+        marked = mark_late(events, self.size_ms, self.delay_ms, self.slice_ms,
+                           carried=carried, keep_input=False).persist()
         try:
             lateness = (F.unix_micros("prior_max") - F.unix_micros("window_end")) / F.lit(1000)
             write_batch(
@@ -132,6 +133,7 @@ class AppTrafficStream:
             write_batch(mark_row, self.marks, batch_id)
         finally:
             marked.unpersist()
+            events.unpersist()
 
     def start(self, topic: DataFrame, trigger: dict | None = None):
         """Start the streaming query over topic rows (Kafka or landed files)."""
