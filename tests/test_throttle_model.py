@@ -31,6 +31,7 @@ def model(events):
     return out
 
 
+# Made-up member events: two members, seven 20 s batches, client times often out of order.
 event = st.tuples(
     st.sampled_from(["1000000001", "1000000002"]),   # member
     st.integers(0, 6),                               # batch
