@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 import duckdb
 import pytest
 
-from tidewater.session import build_session
+from tidewater.session import build_session, work_dir
 
 PROJECT_TABLES = (
     "tracker_messages", "tracker_archive", "sensor_lines", "text_lines",
@@ -29,15 +29,23 @@ def spark():
         "tidewater-tests", master="local[8]",
         conf={
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
             "spark.sql.streaming.stateStore.providerClass":
                 "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    use_shared_folder_or(session, os.path.join(scratch, "checkpoints"))
     yield session
 
 
+def use_shared_folder_or(session, fallback: str) -> None:
+    """Keep the configured checkpoint folder; set ``fallback`` only when none is configured."""
+    try:
+        work_dir(session)
+    except RuntimeError:
+        session.sparkContext.setCheckpointDir(fallback)
+
+
 @pytest.fixture(scope="session")
 def scratch_dir():
     return tempfile.mkdtemp(prefix="tidewater-out-")

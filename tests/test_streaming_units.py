@@ -45,7 +45,14 @@ def test_presence_table_versions(spark, scratch_dir):
 
     table.upsert(_presence_rows(spark, [("c", "d2", "4")]), 1)
     assert key(table.read(spark)) == after1
-    assert key(table.read(spark, below=1)) == after0
+    assert key(table.read(spark, max_delta=0)) == after0
+
+    table.compact(spark, 1)
+    table.compact(spark, 1)
+    assert key(table.read(spark)) == after1
+    table.upsert(_presence_rows(spark, [("b", "d2", "7"), ("a", "d1", "8")]), 2)
+    assert key(table.read(spark)) == [("a", "d1", "8"), ("b", "d2", "7"), ("c", "d2", "4")]
+    assert key(table.read(spark, max_delta=1)) == after1
     assert key(history) == [("a", "d1", "1"), ("a", "d1", "2"), ("b", "d2", "3")]
 
 

@@ -1,30 +1,38 @@
-"""The daily presence table as versioned Parquet snapshots.
-
-Spark has no MERGE for plain Parquet, so an upsert writes the new contents of
-every affected day as a new version under ``data/version=<v>/dt=<day>/`` and
-then appends ``(version, dt)`` rows to a small manifest.  The manifest append
-is the commit: readers take, for each day, the highest committed version, and
-fall back to the initial table (``presence_history``) for days never written.
-
-* all or nothing: a version becomes visible only when its manifest rows exist;
-* readable throughout: earlier versions and the initial table are never
-  modified;
-* idempotent: re-running version ``v`` reads only versions below ``v`` and
-  rewrites exactly the same files.
+"""The daily presence table as a base snapshot plus versioned delta files.
+
+Spark has no MERGE for plain Parquet, and rewriting a whole day every 20 s
+would cost as much as the day is large.  So an upsert only appends the batch's
+new rows as delta ``version`` (``deltas/version=<v>/``) and then appends
+``(version, 'delta')`` to a small manifest; the manifest append is the commit.
+Readers merge on read: the newest delta row of each (dt, userid) replaces every
+base row with that key; all other base rows, duplicates included, stay.
+
+``compact`` writes the merged table as base ``version`` (``base/version=<v>/``)
+and commits ``(version, 'base')``; later reads start from it and skip older
+deltas.  ``publish`` commits a whole new table the same way.  The initial
+table (``presence_history``) is the base until the first compaction.
+
+* all or nothing: a version is visible only once its manifest row exists;
+* readable throughout: committed files are never modified, and the initial
+  table is only read;
+* idempotent: re-running version ``v`` rewrites exactly the same files, and a
+  compaction at ``v`` reads only bases below ``v``.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tidewater.operators.presence import PRESENCE_COLUMNS, upsert_presence
+from tidewater.operators.presence import PRESENCE_COLUMNS, PRESENCE_KEY
 from tidewater.sources.tables import TABLE_SCHEMAS
 
 PRESENCE_SCHEMA = TABLE_SCHEMAS["presence_history"]
-_MANIFEST_SCHEMA = "version bigint, dt string"
+_VERSIONED_SCHEMA = StructType(PRESENCE_SCHEMA.fields + [StructField("version", LongType())])
+_MANIFEST_SCHEMA = "version bigint, kind string"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -40,58 +48,70 @@ class PresenceTable:
     root: str
     initial: DataFrame
 
-    @property
-    def data(self) -> str:
-        return f"{self.root}/data"
-
     @property
     def manifest(self) -> str:
         return f"{self.root}/manifest"
 
-    def _versions(self, spark: SparkSession, below: int | None) -> dict[str, int]:
-        """Latest committed version per day (a handful of rows: one per day)."""
+    def _committed(self, spark: SparkSession) -> list[tuple[int, str]]:
+        """Committed (version, kind) pairs: one small row per commit."""
         if not _exists(spark, self.manifest):
-            return {}
-        m = spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest)
-        if below is not None:
-            m = m.where(F.col("version") < below)
-        return {r["dt"]: r["v"] for r in m.groupBy("dt").agg(F.max("version").alias("v")).collect()}
-
-    def read(self, spark: SparkSession, below: int | None = None, days: list[str] | None = None) -> DataFrame:
-        """Current table contents (as of versions below ``below``), optionally only some days."""
-        versions = self._versions(spark, below)
-        if days is not None:
-            versions = {d: v for d, v in versions.items() if d in set(days)}
-        base = self.initial.select(*PRESENCE_COLUMNS)
-        if days is not None:
-            base = base.where(F.col("dt").isin(days))
-        if versions:
-            base = base.where(~F.col("dt").isin(list(versions)))
-            paths = [f"{self.data}/version={v}/dt={d}" for d, v in sorted(versions.items())]
-            written = (
-                spark.read.schema(PRESENCE_SCHEMA)
-                .option("basePath", self.data).parquet(*paths)
-            )
-            base = base.unionByName(written.select(*PRESENCE_COLUMNS))
-        return base
+            return []
+        rows = spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest).distinct().collect()
+        return sorted((r["version"], r["kind"]) for r in rows)
+
+    def _commit(self, spark: SparkSession, version: int, kind: str) -> None:
+        row = spark.createDataFrame([(int(version), kind)], _MANIFEST_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(self.manifest)
+
+    def read(self, spark: SparkSession, max_delta: int | None = None, max_base: int | None = None) -> DataFrame:
+        """The table as of committed deltas up to ``max_delta`` over the newest base up to ``max_base``."""
+        committed = self._committed(spark)
+        bases = [v for v, k in committed if k == "base" and (max_base is None or v <= max_base)]
+        base_version = max(bases) if bases else None
+        if base_version is None:
+            base = self.initial.select(*PRESENCE_COLUMNS)
+        else:
+            base = spark.read.schema(PRESENCE_SCHEMA).parquet(f"{self.root}/base/version={base_version}")
+            base = base.select(*PRESENCE_COLUMNS)
+        deltas = [v for v, k in committed if k == "delta"
+                  and (max_delta is None or v <= max_delta) and (base_version is None or v > base_version)]
+        if not deltas:
+            return base
+        changed = (
+            spark.read.schema(_VERSIONED_SCHEMA)
+            .option("basePath", f"{self.root}/deltas")
+            .parquet(*[f"{self.root}/deltas/version={v}" for v in deltas])
+        )
+        newest = Window.partitionBy(*PRESENCE_KEY).orderBy(F.col("version").desc())
+        latest = changed.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1")
+        kept = base.join(latest.select(*PRESENCE_KEY), list(PRESENCE_KEY), "left_anti")
+        return kept.select(*PRESENCE_COLUMNS).unionByName(latest.select(*PRESENCE_COLUMNS))
 
     def upsert(self, new_rows: DataFrame, version: int) -> None:
-        """Replace every (dt, userid) of ``new_rows`` and commit the result as ``version``."""
+        """Commit ``new_rows`` (one per (dt, userid)) as delta ``version``; cost grows with the batch only."""
         spark = new_rows.sparkSession
-        new_rows = new_rows.select(*PRESENCE_COLUMNS).persist()
+        rows = new_rows.select(*PRESENCE_COLUMNS).persist()
         try:
-            days = [r["dt"] for r in new_rows.select("dt").distinct().collect()]
-            if not days:
+            if rows.isEmpty():
                 return
-            current = self.read(spark, below=version, days=days)
-            updated = upsert_presence(current, new_rows)
             (
-                updated.withColumn("version", F.lit(int(version)).cast("bigint"))
-                .repartition("dt")
+                rows.withColumn("version", F.lit(int(version)).cast("bigint"))
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("version", "dt").parquet(self.data)
+                .partitionBy("version").parquet(f"{self.root}/deltas")
             )
-            commit = spark.createDataFrame([(int(version), d) for d in days], _MANIFEST_SCHEMA)
-            commit.coalesce(1).write.mode("append").parquet(self.manifest)
+            self._commit(spark, version, "delta")
         finally:
-            new_rows.unpersist()
+            rows.unpersist()
+
+    def publish(self, table: DataFrame, version: int) -> None:
+        """Commit ``table`` as the whole presence table, base ``version``."""
+        (
+            table.select(*PRESENCE_COLUMNS).withColumn("version", F.lit(int(version)).cast("bigint"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("version").parquet(f"{self.root}/base")
+        )
+        self._commit(table.sparkSession, version, "base")
+
+    def compact(self, spark: SparkSession, version: int) -> None:
+        """Merge deltas up to ``version`` into base ``version`` (reads only older bases)."""
+        self.publish(self.read(spark, max_delta=version, max_base=version - 1), version)

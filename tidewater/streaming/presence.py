@@ -148,12 +148,18 @@ def throttled_updates(member_events: DataFrame, gap_ms: int = GAP_MS, delay: str
 
 @dataclass
 class PresenceStream:
-    """One presence job: its dimensions, its initial table and a shared folder it owns."""
+    """One presence job: its dimensions, its initial table and a shared folder it owns.
+
+    Every micro-batch appends its changed rows as a delta; every
+    ``compact_every`` batches the deltas are merged into a new base, so reads
+    never have to merge more than that many deltas.
+    """
 
     root: str
     profiles: DataFrame
     stores: DataFrame
     history: DataFrame
+    compact_every: int = 180
 
     @property
     def table(self) -> PresenceTable:
@@ -180,6 +186,8 @@ class PresenceStream:
         """``foreachBatch`` body: enrich, geofence and segment winners, upsert them as version ``batch_id``."""
         latest = winners.select("dt", "userid", "fronttime", "coordinate")
         self.table.upsert(ops.presence_rows(latest, self.profiles, self.stores), batch_id)
+        if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+            self.table.compact(winners.sparkSession, batch_id)
 
     def start(self, topic: DataFrame, trigger: dict | None = None, upsert=None):
         """Start the presence query and its two quarantine side streams."""
