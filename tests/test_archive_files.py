@@ -19,6 +19,9 @@ def test_round_trip_and_partition_pruning(spark, scratch_dir):
     back = read_archive_text(spark, path)
     key = lambda df: sorted(tuple(r) for r in df.collect())
     assert key(back) == key(lines)
+    spread = os.path.join(scratch_dir, f"archive-{uuid.uuid4().hex}")
+    write_archive_text(lines, spread, tasks_per_slot=2)
+    assert key(read_archive_text(spark, spread)) == key(lines)
 
     days = sorted({r.days for r in lines.select("days").distinct().collect()})
     one_day = read_archive_text(spark, path, days[0], days[0])

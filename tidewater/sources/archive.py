@@ -28,15 +28,18 @@ def read_archive_text(spark: SparkSession, path: str, first_day: str | None = No
     return df.select(*ARCHIVE_PARTITIONS, F.col("value").alias("line"))
 
 
-def write_archive_text(archive_rows: DataFrame, path: str, mode: str = "append") -> None:
+def write_archive_text(archive_rows: DataFrame, path: str, mode: str = "append",
+                       tasks_per_slot: int | None = None) -> None:
     """Write ``days, hours, ten_min, line`` rows as partitioned text files.
 
-    Rows are clustered by partition first so each task writes few files per
-    folder instead of one file per (task, folder) pair.
+    By default there is no shuffle: each task writes one file per slot it
+    holds, which stays few because topic data arrives clustered in time.  With
+    ``tasks_per_slot`` the rows are first spread over that many tasks per slot
+    (a salted shuffle), bounding the file count per folder even for unordered
+    input without letting one busy slot land on a single task.
     """
-    (
-        archive_rows.repartition(*ARCHIVE_PARTITIONS)
-        .write.mode(mode)
-        .partitionBy(*ARCHIVE_PARTITIONS)
-        .text(path)
-    )
+    rows = archive_rows
+    if tasks_per_slot:
+        salt = F.pmod(F.xxhash64("line"), F.lit(int(tasks_per_slot)))
+        rows = rows.repartition(*ARCHIVE_PARTITIONS, salt)
+    rows.write.mode(mode).partitionBy(*ARCHIVE_PARTITIONS).text(path)
