@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from tidewater.session import ship_package
+
 DEFAULT_COUNTERS = 1000
 DEFAULT_REPORT_SHARE = 0.009
 DEFAULT_FAN_IN = 64
@@ -100,6 +102,7 @@ def heavy_hitters(items: DataFrame, k: int = DEFAULT_COUNTERS, report_share: flo
     ``items`` has ``window_end`` (timestamp) and ``item`` (string, non-NULL).
     Output: ``window_end, item, est_hits``.
     """
+    ship_package(items.sparkSession)
     partial = items.select("window_end", "item").mapInPandas(_summarize(k), _SUMMARY_SCHEMA)
     level1 = (
         partial.withColumn("_group", F.pmod(F.col("_group"), F.lit(fan_in)))

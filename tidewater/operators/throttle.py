@@ -59,7 +59,8 @@ def _fold_batches(events: Column, gap_ms: int) -> Column:
         new_batch = acc["cur"].isNull() | (x["batch"] != acc["cur"])
         start = F.when(new_batch, acc["s"]).otherwise(acc["start"])
         accepted = start.isNull() | ((x["fronttime"] - start) > F.lit(gap_ms))
-        same_batch_winner = (F.size(acc["w"]) > 0) & (F.element_at(acc["w"], -1)["batch"] == x["batch"])
+        last = F.try_element_at(acc["w"], F.lit(-1))
+        same_batch_winner = F.coalesce(last["batch"] == x["batch"], F.lit(False))
         winners = (
             F.when(~accepted, acc["w"])
             .when(same_batch_winner,

@@ -32,6 +32,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from tidewater.operators import presence as ops
 from tidewater.operators.throttle import GAP_MS
 from tidewater.operators.tracker import split_tracker
+from tidewater.session import ship_package
 from tidewater.sources.presence_table import PresenceTable
 from tidewater.streaming.sinks import start_append
 
@@ -136,6 +137,7 @@ def throttled_updates(member_events: DataFrame, gap_ms: int = GAP_MS, delay: str
     event); events more than ``delay`` behind the newest broker time are
     dropped by the state operator as late.
     """
+    ship_package(member_events.sparkSession)
     slim = member_events.withWatermark("kafka_ts", delay).select(
         "dt", "userid", "batch", "kafka_ts", F.unix_micros("kafka_ts").alias("arrival_us"),
         F.col("kafka_partition").cast("bigint").alias("kafka_partition"), "kafka_offset",
