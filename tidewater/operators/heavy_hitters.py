@@ -10,9 +10,9 @@ Plan:
 
 1. ``mapInPandas``: each task folds its rows, one Arrow batch at a time, into
    one summary per window (memory: ``k + 1`` counters per window seen);
-2. summaries of the same window are merged in two levels, first within
-   groups of tasks, then per window, so no group ever holds more than
-   ``fan_in * (k + 1)`` counters;
+2. the summaries of a window are merged in the JVM: counters are added with
+   partial aggregation before the shuffle, and one ranking per window finds
+   the (k+1)-th largest counter to subtract;
 3. an item is reported when its estimate is at least ``report_share * N``.
 
 With ``k = 1000`` and ``report_share = 0.009`` every item holding at least 1%
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -34,7 +34,6 @@ from tidewater.session import ship_package
 
 DEFAULT_COUNTERS = 1000
 DEFAULT_REPORT_SHARE = 0.009
-DEFAULT_FAN_IN = 64
 
 _SUMMARY_SCHEMA = StructType([
     StructField("window_end", TimestampType()),
@@ -81,22 +80,26 @@ def _summarize(k: int):
     return run
 
 
-def _merge(k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = int(pdf["total"].sum())
-        items = pdf[pdf["item"].notna()]
-        counts = _prune(items.groupby("item")["cnt"].sum().astype("int64"), k)
-        w, g = pdf["window_end"].iloc[0], pdf["_group"].iloc[0]
-        return pd.concat([
-            pd.DataFrame({"window_end": w, "_group": g, "item": counts.index.astype(object),
-                          "cnt": counts.to_numpy(dtype="int64"), "total": 0}),
-            pd.DataFrame({"window_end": [w], "_group": [g], "item": [None], "cnt": [0], "total": [total]}),
-        ], ignore_index=True)
-    return run
+def _merge(summaries: DataFrame, k: int) -> DataFrame:
+    """Merge summaries per window in the JVM: add counters, then subtract the (k+1)-th largest.
 
+    Adding counters aggregates partially before the shuffle; the ranking only
+    sees one window's merged counters, at most ``tasks * k`` rows.
+    """
+    totals = summaries.groupBy("window_end").agg(F.sum("total").alias("_n"))
+    counters = (
+        summaries.where(F.col("item").isNotNull())
+        .groupBy("window_end", "item").agg(F.sum("cnt").alias("cnt"))
+    )
+    by_size = Window.partitionBy("window_end").orderBy(F.col("cnt").desc(), F.col("item"))
+    ranked = counters.withColumn("_rank", F.row_number().over(by_size))
+    cut = F.max(F.when(F.col("_rank") == k + 1, F.col("cnt"))).over(Window.partitionBy("window_end"))
+    reduced = ranked.withColumn("cnt", F.col("cnt") - F.coalesce(cut, F.lit(0))).where(F.col("cnt") > 0)
+    return reduced.join(totals, "window_end").select("window_end", "item", "cnt", "_n")
 
-def heavy_hitters(items: DataFrame, k: int = DEFAULT_COUNTERS, report_share: float = DEFAULT_REPORT_SHARE,
-                  fan_in: int = DEFAULT_FAN_IN) -> DataFrame:
+
+def heavy_hitters(items: DataFrame, k: int = DEFAULT_COUNTERS,
+                  report_share: float = DEFAULT_REPORT_SHARE) -> DataFrame:
     """Per ``window_end``, items whose estimated count is at least ``report_share`` of the window.
 
     ``items`` has ``window_end`` (timestamp) and ``item`` (string, non-NULL).
@@ -104,13 +107,6 @@ def heavy_hitters(items: DataFrame, k: int = DEFAULT_COUNTERS, report_share: flo
     """
     ship_package(items.sparkSession)
     partial = items.select("window_end", "item").mapInPandas(_summarize(k), _SUMMARY_SCHEMA)
-    level1 = (
-        partial.withColumn("_group", F.pmod(F.col("_group"), F.lit(fan_in)))
-        .groupBy("window_end", "_group").applyInPandas(_merge(k), _SUMMARY_SCHEMA)
-    )
-    final = level1.withColumn("_group", F.lit(0).cast("bigint")).groupBy("window_end").applyInPandas(
-        _merge(k), _SUMMARY_SCHEMA)
-    totals = final.groupBy("window_end").agg(F.sum("total").alias("_n"))
-    counted = final.where(F.col("item").isNotNull()).join(totals, "window_end")
-    return counted.where(F.col("cnt") >= F.col("_n") * F.lit(report_share)).select(
+    merged = _merge(partial, k)
+    return merged.where(F.col("cnt") >= F.col("_n") * F.lit(report_share)).select(
         "window_end", "item", F.col("cnt").alias("est_hits"))
