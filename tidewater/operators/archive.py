@@ -35,6 +35,17 @@ def archive_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def archive_rows_with_line(lines: DataFrame) -> DataFrame:
+    """Like ``archive_rows``, keeping the original ``line`` text as a last column."""
+    parts = _fields()
+    return (
+        lines.select(*ARCHIVE_PARTITIONS, "line", parts.alias("_f"))
+        .where(F.size("_f") == FIELD_COUNT)
+        .select(*[nullify_hive_null(F.col("_f")[i]).alias(name) for i, name in enumerate(TRACKER_FIELDS)],
+                *ARCHIVE_PARTITIONS, "line")
+    )
+
+
 def archive_quarantine(lines: DataFrame) -> DataFrame:
     """Lines whose field count is not 31, with that count."""
     return (

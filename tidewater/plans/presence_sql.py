@@ -83,31 +83,36 @@ MEMBER_SEGMENTS_SQL = (
 )
 
 # Throttle: step n+1 looks at the (dt, userid)'s next batch and keeps its latest
-# arrival among events more than 300000 ms after the state.
-THROTTLE_CTE = MEMBER_EVENTS_CTE + (
-    ", nb AS (\n"
-    "  SELECT dt, userid, batch, row_number() OVER (PARTITION BY dt, userid ORDER BY batch) AS bn\n"
-    "  FROM (SELECT DISTINCT dt, userid, batch FROM ev)\n"
-    "), steps AS (\n"
-    "  WITH RECURSIVE r(dt, userid, bn, s, batch, kafka_partition, kafka_offset, fronttime, coordinate, won) AS (\n"
-    "    SELECT nb.dt, nb.userid, nb.bn, w.fronttime, nb.batch, w.kafka_partition, w.kafka_offset, w.fronttime, w.coordinate, true\n"
-    "    FROM nb, LATERAL (SELECT * FROM ev e WHERE e.dt = nb.dt AND e.userid = nb.userid AND e.batch = nb.batch\n"
-    "                      ORDER BY kafka_ts DESC, kafka_partition DESC, kafka_offset DESC LIMIT 1) w\n"
-    "    WHERE nb.bn = 1\n"
-    "    UNION ALL\n"
-    "    SELECT nb.dt, nb.userid, nb.bn, coalesce(w.fronttime, r.s), nb.batch, w.kafka_partition, w.kafka_offset,\n"
-    "           w.fronttime, w.coordinate, w.fronttime IS NOT NULL\n"
-    "    FROM r JOIN nb ON nb.dt = r.dt AND nb.userid = r.userid AND nb.bn = r.bn + 1\n"
-    "    LEFT JOIN LATERAL (SELECT * FROM ev e WHERE e.dt = nb.dt AND e.userid = nb.userid AND e.batch = nb.batch\n"
-    "                         AND e.fronttime - r.s > 300000\n"
-    "                       ORDER BY kafka_ts DESC, kafka_partition DESC, kafka_offset DESC LIMIT 1) w ON true\n"
-    "  )\n"
-    "  SELECT * FROM r WHERE won\n"
-    ")\n"
-)
+# arrival (order o1, o2, o3) among events more than 300000 ms after the state.
+def _throttle_cte(events_cte: str, o1: str, o2: str, o3: str) -> str:
+    order = f"e.{o1} DESC, e.{o2} DESC, e.{o3} DESC"
+    return events_cte + (
+        ", nb AS (\n"
+        "  SELECT dt, userid, batch, row_number() OVER (PARTITION BY dt, userid ORDER BY batch) AS bn\n"
+        "  FROM (SELECT DISTINCT dt, userid, batch FROM ev)\n"
+        "), steps AS (\n"
+        "  WITH RECURSIVE r(dt, userid, bn, s, batch, o2, o3, fronttime, coordinate, won) AS (\n"
+        f"    SELECT nb.dt, nb.userid, nb.bn, w.fronttime, nb.batch, w.{o2}, w.{o3}, w.fronttime, w.coordinate, true\n"
+        "    FROM nb, LATERAL (SELECT * FROM ev e WHERE e.dt = nb.dt AND e.userid = nb.userid AND e.batch = nb.batch\n"
+        f"                      ORDER BY {order} LIMIT 1) w\n"
+        "    WHERE nb.bn = 1\n"
+        "    UNION ALL\n"
+        f"    SELECT nb.dt, nb.userid, nb.bn, coalesce(w.fronttime, r.s), nb.batch, w.{o2}, w.{o3},\n"
+        "           w.fronttime, w.coordinate, w.fronttime IS NOT NULL\n"
+        "    FROM r JOIN nb ON nb.dt = r.dt AND nb.userid = r.userid AND nb.bn = r.bn + 1\n"
+        "    LEFT JOIN LATERAL (SELECT * FROM ev e WHERE e.dt = nb.dt AND e.userid = nb.userid AND e.batch = nb.batch\n"
+        "                         AND e.fronttime - r.s > 300000\n"
+        f"                       ORDER BY {order} LIMIT 1) w ON true\n"
+        "  )\n"
+        "  SELECT * FROM r WHERE won\n"
+        ")\n"
+    )
+
+
+THROTTLE_CTE = _throttle_cte(MEMBER_EVENTS_CTE, "kafka_ts", "kafka_partition", "kafka_offset")
 
 THROTTLED_MEMBERS_SQL = THROTTLE_CTE + (
-    "SELECT dt, userid, batch, kafka_partition, kafka_offset, fronttime FROM steps"
+    "SELECT dt, userid, batch, CAST(o2 AS INTEGER) AS kafka_partition, o3 AS kafka_offset, fronttime FROM steps"
 )
 
 MEMBER_LAST_SEEN_SQL = THROTTLE_CTE + (
@@ -139,3 +144,27 @@ STORE_PRESENCE_SQL = THROTTLE_CTE + _NEW_ROWS + (
     "SELECT dt, storeid, count(*) AS members, count(*) FILTER (WHERE isornot = 1) AS inside\n"
     "FROM presence GROUP BY dt, storeid"
 )
+
+# Member events from archive lines with 31 fields, timed by a valid server time.
+ARCHIVE_MEMBER_EVENTS_CTE = (
+    "WITH split AS (SELECT line, string_split(line, chr(9)) AS f FROM tracker_archive),\n"
+    "rows AS (\n"
+    "  SELECT line, nullif(f[1], '\\N') AS servertime, nullif(f[2], '\\N') AS ft_text,\n"
+    "         nullif(f[5], '\\N') AS userid, nullif(f[22], '\\N') AS coordinate\n"
+    "  FROM split WHERE len(f) = 31\n"
+    "), timed AS (\n"
+    "  SELECT line, userid, coordinate,\n"
+    "    CASE WHEN regexp_full_match(servertime, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')\n"
+    "         THEN try_strptime(servertime, '%Y-%m-%d %H:%M:%S') END AS arrival_ts,\n"
+    "    COALESCE(CASE WHEN regexp_full_match(ft_text, '[0-9]+') THEN TRY_CAST(ft_text AS BIGINT) END, 0) AS fronttime\n"
+    "  FROM rows\n"
+    "), ev AS (\n"
+    "  SELECT arrival_ts, strftime(make_timestamp((epoch_us(arrival_ts) // 86400000000) * 86400000000), '%Y-%m-%d') AS dt,\n"
+    "         (epoch_us(arrival_ts) // 1000) // 20000 AS batch, userid, coordinate, fronttime, line\n"
+    "  FROM timed WHERE length(userid) >= 10 AND fronttime > 0 AND arrival_ts IS NOT NULL\n"
+    ")\n"
+)
+
+ARCHIVE_PRESENCE_SQL = (
+    _throttle_cte(ARCHIVE_MEMBER_EVENTS_CTE, "arrival_ts", "fronttime", "line") + _NEW_ROWS + "SELECT * FROM presence"
+)
