@@ -3,7 +3,7 @@ geofence it, segment it, and upsert it into the daily presence table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.geo import coordinate_clean, coordinate_point, decimal_text, haversine_km
@@ -119,11 +119,16 @@ def upsert_presence(table: DataFrame, new_rows: DataFrame) -> DataFrame:
     """The presence table with every (dt, userid) of ``new_rows`` replaced by its new row.
 
     All other rows, duplicates included, stay unchanged; applying the same new
-    rows twice gives the same table.
+    rows twice gives the same table.  Old and new rows are tagged and unioned,
+    and each key keeps its rows of the highest tag: one shuffle by key, and
+    ``new_rows`` is computed once.
     """
-    keys = new_rows.select(*PRESENCE_KEY).distinct()
-    kept = table.select(*PRESENCE_COLUMNS).join(keys, list(PRESENCE_KEY), "left_anti")
-    return kept.select(*PRESENCE_COLUMNS).unionByName(new_rows.select(*PRESENCE_COLUMNS))
+    tagged = (
+        table.select(*PRESENCE_COLUMNS, F.lit(0).alias("_new"))
+        .unionByName(new_rows.select(*PRESENCE_COLUMNS, F.lit(1).alias("_new")))
+    )
+    newest = F.max("_new").over(Window.partitionBy(*PRESENCE_KEY))
+    return tagged.withColumn("_keep", newest).where(F.col("_new") == F.col("_keep")).select(*PRESENCE_COLUMNS)
 
 
 def store_presence_counts(table: DataFrame) -> DataFrame:

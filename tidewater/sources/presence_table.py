@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tidewater.operators.presence import PRESENCE_COLUMNS, PRESENCE_KEY
+from tidewater.operators.presence import PRESENCE_COLUMNS, PRESENCE_KEY, upsert_presence
 from tidewater.sources.tables import TABLE_SCHEMAS
 
 PRESENCE_SCHEMA = TABLE_SCHEMAS["presence_history"]
@@ -84,8 +84,7 @@ class PresenceTable:
         )
         newest = Window.partitionBy(*PRESENCE_KEY).orderBy(F.col("version").desc())
         latest = changed.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1")
-        kept = base.join(latest.select(*PRESENCE_KEY), list(PRESENCE_KEY), "left_anti")
-        return kept.select(*PRESENCE_COLUMNS).unionByName(latest.select(*PRESENCE_COLUMNS))
+        return upsert_presence(base, latest)
 
     def upsert(self, new_rows: DataFrame, version: int) -> None:
         """Commit ``new_rows`` (one per (dt, userid)) as delta ``version``; cost grows with the batch only."""
