@@ -11,9 +11,10 @@ Scale: a single scripted member may send a large share of all traffic, so
 rows are reduced before they are grouped.  For a given threshold ``t`` the
 winner of a batch is the latest-arriving event with ``fronttime > t``; only
 events whose ``fronttime`` is larger than that of every later arrival in the
-same batch (the batch's frontier) can ever win.  A window over
-(day, member, batch) keeps just the frontier (usually one row per batch), so
-the fold sees at most a day's worth of 20 s batches per member.
+same batch (the batch's frontier) can ever win.  A window over salted pieces
+of each (day, member, batch) keeps just their frontiers (usually one row per
+piece), spreading a hot member's batch over many tasks, so the fold sees at
+most a few rows per 20 s batch of a member's day.
 """
 
 from __future__ import annotations
@@ -27,10 +28,9 @@ KEY = ("dt", "userid")
 DEFAULT_ORDER = ("kafka_ts", "kafka_partition", "kafka_offset")
 
 
-def batch_frontier(events: DataFrame, order: tuple[str, str, str] = DEFAULT_ORDER) -> DataFrame:
-    """Keep, per (dt, userid, batch), events with a larger fronttime than every later arrival."""
+def _frontier_within(events: DataFrame, group: list, order: tuple[str, str, str]) -> DataFrame:
     later = (
-        Window.partitionBy(*KEY, "batch")
+        Window.partitionBy(*group)
         .orderBy(*[F.col(c).desc() for c in order])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -40,6 +40,23 @@ def batch_frontier(events: DataFrame, order: tuple[str, str, str] = DEFAULT_ORDE
     ).drop("_later_max")
 
 
+def batch_frontier(events: DataFrame, order: tuple[str, str, str] = DEFAULT_ORDER,
+                   salt_buckets: int = 16) -> DataFrame:
+    """Reduce each (dt, userid, batch) to a superset of its frontier.
+
+    The frontier is the set of events with a larger fronttime than every later
+    arrival in the batch.  The frontier of a union lies within the union of
+    the parts' frontiers, so a hot member's batch is cut into
+    ``salt_buckets`` pieces reduced on as many tasks; the fold, which is
+    correct on any superset of the frontier, finishes the job.
+    """
+    group = [*KEY, "batch"]
+    if salt_buckets and salt_buckets > 1:
+        events = events.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(int(salt_buckets))))
+        return _frontier_within(events, [*group, "_salt"], order).drop("_salt")
+    return _frontier_within(events, group, order)
+
+
 def _fold_batches(events: Column, gap_ms: int) -> Column:
     """Fold sorted ``(batch, o1, o2, o3, fronttime, coordinate)`` structs into batch winners.
 
