@@ -68,10 +68,12 @@ _ORDER = ["arrival_us", "kafka_partition", "kafka_offset"]
 
 
 def _frontier(rows: pd.DataFrame) -> pd.DataFrame:
-    """Per bucket, events whose fronttime beats every later arrival in that bucket."""
-    rows = rows.sort_values(["batch", *_ORDER], ascending=[True, False, False, False],
+    """Per (dt, userid, batch), events whose fronttime beats every later arrival in that group."""
+    group = ["dt", "userid", "batch"]
+    rows = rows.sort_values([*group, *_ORDER], ascending=[True, True, True, False, False, False],
                             kind="mergesort").reset_index(drop=True)
-    later_max = rows.groupby("batch")["fronttime"].cummax().groupby(rows["batch"]).shift(1)
+    keys = [rows[c] for c in group]
+    later_max = rows.groupby(keys, sort=False)["fronttime"].cummax().groupby(keys, sort=False).shift(1)
     keep = later_max.isna() | (rows["fronttime"] > later_max)
     return rows[keep.to_numpy()]
 
@@ -130,20 +132,43 @@ def _throttle(gap_ms: int):
     return step
 
 
+_SLIM_SCHEMA = StructType([
+    StructField("dt", StringType()),
+    StructField("userid", StringType()),
+    StructField("batch", LongType()),
+    StructField("kafka_ts", TimestampType()),
+    StructField("arrival_us", LongType()),
+    StructField("kafka_partition", LongType()),
+    StructField("kafka_offset", LongType()),
+    StructField("fronttime", LongType()),
+    StructField("coordinate", StringType()),
+])
+
+
+def _local_frontiers(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Map-side combiner: each chunk keeps only its per-(dt, userid, batch) frontier."""
+    for chunk in chunks:
+        if len(chunk):
+            yield _frontier(chunk)
+
+
 def throttled_updates(member_events: DataFrame, gap_ms: int = GAP_MS, delay: str = ARRIVAL_DELAY) -> DataFrame:
     """Stateful throttle over streaming member events: changed (dt, userid) winners per micro-batch.
 
-    The watermark on broker time drives state expiry (24 h after a key's newest
-    event); events more than ``delay`` behind the newest broker time are
-    dropped by the state operator as late.
+    Each input chunk is first reduced to its batch frontiers (stateless, before
+    the shuffle), so a very active member sends a few rows per chunk, not all
+    of its events, to the task holding its state.  The watermark on broker
+    time drives state expiry (24 h after a key's newest event); events more
+    than ``delay`` behind the newest broker time are dropped as late.
     """
     ship_package(member_events.sparkSession)
-    slim = member_events.withWatermark("kafka_ts", delay).select(
+    slim = member_events.select(
         "dt", "userid", "batch", "kafka_ts", F.unix_micros("kafka_ts").alias("arrival_us"),
         F.col("kafka_partition").cast("bigint").alias("kafka_partition"), "kafka_offset",
         "fronttime", "coordinate",
     )
-    return slim.groupBy("dt", "userid").applyInPandasWithState(
+    reduced = slim.mapInPandas(_local_frontiers, _SLIM_SCHEMA).withWatermark("kafka_ts", delay)
+    return reduced.groupBy("dt", "userid").applyInPandasWithState(
         _throttle(gap_ms), _WINNER_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout,
     )
 
