@@ -5,8 +5,6 @@ import os
 import uuid
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
-
 from tidewater.operators.presence import PRESENCE_COLUMNS
 from tidewater.sources.presence_table import PresenceTable
 from tidewater.sources.topic import from_kafka_records

@@ -14,18 +14,14 @@ from pyspark.sql import functions as F
 from tidewater.functions.parse import strict_timestamp
 from tidewater.functions.text import word_tokens
 from tidewater.operators.lines import line_words, parse_sensor_lines
-from tidewater.operators.tracker import parse_messages, split_tracker
-from tidewater.operators.traffic import DEFAULT_PLATFORM, TOKEN_LABEL
+from tidewater.operators.tracker import split_tracker
+from tidewater.operators.traffic import TOKEN_LABEL
 from tidewater.streaming.sinks import start_append, start_updates
 
 # Broker times of different partitions interleave; this much skew is tolerated.
 DEFAULT_ARRIVAL_DELAY = "1 minute"
 
 
-def _window(ts: str, size: str):
-    return F.window(ts, size).end.alias("window_end")
-
-
 def ip_hit_updates(topic: DataFrame, platform: str | None = None, size: str = "60 seconds",
                    delay: str = DEFAULT_ARRIVAL_DELAY) -> DataFrame:
     """Streaming hits per (ip, arrival window); optionally for one platform code only."""
@@ -114,5 +110,4 @@ def start_token_throughput(topic: DataFrame, results: str, raw_copy: str, checkp
 __all__ = [
     "ip_hit_updates", "start_ip_traffic", "sensor_average_updates", "start_sensor_averages",
     "word_count_updates", "start_word_counts", "token_updates", "start_token_throughput",
-    "DEFAULT_PLATFORM", "parse_messages",
 ]
