@@ -35,7 +35,7 @@ from tidewater.session import ship_package
 DEFAULT_COUNTERS = 1000
 DEFAULT_REPORT_SHARE = 0.009
 
-_SUMMARY_SCHEMA = StructType([
+SUMMARY_SCHEMA = StructType([
     StructField("window_end", TimestampType()),
     StructField("_group", LongType()),
     StructField("item", StringType()),
@@ -98,6 +98,20 @@ def _merge(summaries: DataFrame, k: int) -> DataFrame:
     return reduced.join(totals, "window_end").select("window_end", "item", "cnt", "_n")
 
 
+def summarize(items: DataFrame, k: int = DEFAULT_COUNTERS) -> DataFrame:
+    """Per-task summaries (``window_end, _group, item, cnt, total``) of ``window_end, item`` rows."""
+    ship_package(items.sparkSession)
+    return items.select("window_end", "item").mapInPandas(_summarize(k), SUMMARY_SCHEMA)
+
+
+def report(summaries: DataFrame, k: int = DEFAULT_COUNTERS,
+           report_share: float = DEFAULT_REPORT_SHARE) -> DataFrame:
+    """Merge any set of summaries and report items at or above ``report_share`` of their window."""
+    merged = _merge(summaries, k)
+    return merged.where(F.col("cnt") >= F.col("_n") * F.lit(report_share)).select(
+        "window_end", "item", F.col("cnt").alias("est_hits"))
+
+
 def heavy_hitters(items: DataFrame, k: int = DEFAULT_COUNTERS,
                   report_share: float = DEFAULT_REPORT_SHARE) -> DataFrame:
     """Per ``window_end``, items whose estimated count is at least ``report_share`` of the window.
@@ -105,8 +119,4 @@ def heavy_hitters(items: DataFrame, k: int = DEFAULT_COUNTERS,
     ``items`` has ``window_end`` (timestamp) and ``item`` (string, non-NULL).
     Output: ``window_end, item, est_hits``.
     """
-    ship_package(items.sparkSession)
-    partial = items.select("window_end", "item").mapInPandas(_summarize(k), _SUMMARY_SCHEMA)
-    merged = _merge(partial, k)
-    return merged.where(F.col("cnt") >= F.col("_n") * F.lit(report_share)).select(
-        "window_end", "item", F.col("cnt").alias("est_hits"))
+    return report(summarize(items, k), k, report_share)
