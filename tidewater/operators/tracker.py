@@ -96,14 +96,22 @@ def quarantine_tracker(topic: DataFrame) -> DataFrame:
         "kafka_partition", "kafka_offset", "kafka_ts", "msg_value")
 
 
+def decoded_from(parsed: DataFrame, keep: tuple[str, ...] = ("kafka_partition", "kafka_offset", "kafka_ts")
+                 ) -> DataFrame:
+    """Decoded records of the output of ``parse_messages``."""
+    return parsed.where("_decoded").select(*[F.col(k) for k in keep], *_record_columns())
+
+
+def quarantined_from(parsed: DataFrame) -> DataFrame:
+    """Quarantined messages of the output of ``parse_messages``."""
+    return parsed.where(~F.col("_decoded")).select("kafka_partition", "kafka_offset", "kafka_ts", "msg_value")
+
+
 def split_tracker(topic: DataFrame, keep: tuple[str, ...] = ("kafka_partition", "kafka_offset", "kafka_ts")
                   ) -> tuple[DataFrame, DataFrame]:
     """Both outputs of one parse: (decoded records, quarantined messages)."""
     parsed = parse_messages(topic)
-    good = parsed.where("_decoded").select(*[F.col(k) for k in keep], *_record_columns())
-    bad = parsed.where(~F.col("_decoded")).select(
-        "kafka_partition", "kafka_offset", "kafka_ts", "msg_value")
-    return good, bad
+    return decoded_from(parsed, keep), quarantined_from(parsed)
 
 
 def app_id(appid_text: Column) -> Column:

@@ -13,8 +13,9 @@ Per micro-batch ``n`` (``foreachBatch``):
   table;
 * on-time counts are merged with the open windows left by batch ``n - 1``;
 * windows whose end plus delay is at or below the new high-water mark can no
-  longer change: they are appended to the results table; the rest are kept as
-  this batch's open-window state together with the new high-water mark.
+  longer change: they are appended to the windows table as closed (final
+  results); the rest are written as open, this batch's state, next to the new
+  high-water mark.
 
 Every output is a ``batch_id`` partition written with dynamic overwrite, and
 batch ``n`` reads only state written by batch ``n - 1``, so a batch re-run
@@ -27,10 +28,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType, TimestampType
 
 from tidewater.operators.lateness import mark_late
-from tidewater.operators.tracker import split_tracker
+from tidewater.operators.tracker import decoded_from, parse_messages, quarantined_from
 from tidewater.operators.traffic import APP_WINDOW_MS, timed_valid_events
 from tidewater.sources.topic import TOPIC_SCHEMA
 from tidewater.streaming.sinks import BATCH_COLUMN, read_batch, read_batches, write_batch
@@ -50,6 +51,7 @@ _OPEN_SCHEMA = StructType([
     StructField("window_end", TimestampType()),
     StructField("event_count", LongType()),
 ])
+_WINDOW_SCHEMA = StructType(_OPEN_SCHEMA.fields + [StructField("closed", BooleanType())])
 
 
 @dataclass
@@ -62,8 +64,8 @@ class AppTrafficStream:
     slice_ms: int = 60_000
 
     @property
-    def results(self) -> str:
-        return f"{self.root}/closed_windows"
+    def windows(self) -> str:
+        return f"{self.root}/windows"
 
     @property
     def late(self) -> str:
@@ -73,10 +75,6 @@ class AppTrafficStream:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
-    @property
-    def open_windows(self) -> str:
-        return f"{self.root}/state/open_windows"
-
     @property
     def marks(self) -> str:
         return f"{self.root}/state/high_water_mark"
@@ -90,20 +88,20 @@ class AppTrafficStream:
             return None, spark.createDataFrame([], _OPEN_SCHEMA)
         prev = batch_id - 1
         high = read_batch(spark, self.marks, prev, _MARK_SCHEMA).first()["high_mark"]
-        return high, read_batch(spark, self.open_windows, prev, _OPEN_SCHEMA)
+        still_open = read_batch(spark, self.windows, prev, _WINDOW_SCHEMA).where(~F.col("closed"))
+        return high, still_open.drop("closed")
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of topic rows (the ``foreachBatch`` body)."""
         spark = messages.sparkSession
-        records, bad = split_tracker(messages)
-        write_batch(bad, self.quarantine, batch_id)
-
-        high, open_rows = self._previous_state(spark, batch_id)
-        carried = F.lit(high).cast("timestamp")
-        events = timed_valid_events(records).persist()
-        marked = mark_late(events, self.size_ms, self.delay_ms, self.slice_ms,
-                           carried=carried, keep_input=False).persist()
+        parsed = parse_messages(messages).persist()
+        events = marked = None
         try:
+            write_batch(quarantined_from(parsed), self.quarantine, batch_id)
+            high, open_rows = self._previous_state(spark, batch_id)
+            events = timed_valid_events(decoded_from(parsed)).persist()
+            marked = mark_late(events, self.size_ms, self.delay_ms, self.slice_ms,
+                               carried=F.lit(high).cast("timestamp"), keep_input=False).persist()
             lateness = (F.unix_micros("prior_max") - F.unix_micros("window_end")) / F.lit(1000)
             write_batch(
                 marked.where("late").select(
@@ -113,7 +111,6 @@ class AppTrafficStream:
 
             batch_high = marked.agg(F.max("event_ts").alias("m")).first()["m"]
             new_high = max([t for t in (high, batch_high) if t is not None], default=None)
-
             counts = (
                 marked.where(~F.col("late"))
                 .groupBy("appid", "window_end").agg(F.count(F.lit(1)).alias("event_count"))
@@ -125,15 +122,13 @@ class AppTrafficStream:
             else:
                 closes_at = F.unix_micros("window_end") + F.lit(self.delay_ms * 1000)
                 closed = closes_at <= F.unix_micros(F.lit(new_high).cast("timestamp"))
-            counts = counts.withColumn("_closed", closed).persist()
-            write_batch(counts.where("_closed").drop("_closed"), self.results, batch_id)
-            write_batch(counts.where(~F.col("_closed")).drop("_closed"), self.open_windows, batch_id)
-            counts.unpersist()
-            mark_row = spark.createDataFrame([(new_high,)], _MARK_SCHEMA)
-            write_batch(mark_row, self.marks, batch_id)
+            # Closed windows are final results; open ones are this batch's state.  One write holds both.
+            write_batch(counts.withColumn("closed", closed), self.windows, batch_id)
+            write_batch(spark.createDataFrame([(new_high,)], _MARK_SCHEMA), self.marks, batch_id)
         finally:
-            marked.unpersist()
-            events.unpersist()
+            for df in (marked, events, parsed):
+                if df is not None:
+                    df.unpersist()
 
     def start(self, topic: DataFrame, trigger: dict | None = None):
         """Start the streaming query over topic rows (Kafka or landed files)."""
@@ -147,13 +142,15 @@ class AppTrafficStream:
 
     def window_counts(self, spark: SparkSession, include_open: bool = True) -> DataFrame:
         """Closed windows appended so far, plus (at end of input) the still-open ones."""
-        closed = read_batches(spark, self.results, _OPEN_SCHEMA).drop(BATCH_COLUMN)
+        windows = read_batches(spark, self.windows, _WINDOW_SCHEMA)
+        closed = windows.where(F.col("closed")).select("appid", "window_end", "event_count")
         if not include_open:
             return closed
         last = read_batches(spark, self.marks, _MARK_SCHEMA).agg(F.max(BATCH_COLUMN)).first()[0]
         if last is None:
             return closed
-        return closed.unionByName(read_batch(spark, self.open_windows, last, _OPEN_SCHEMA))
+        still_open = windows.where((F.col(BATCH_COLUMN) == F.lit(last)) & ~F.col("closed"))
+        return closed.unionByName(still_open.select("appid", "window_end", "event_count"))
 
     def late_events(self, spark: SparkSession) -> DataFrame:
         """Late events written to the side table so far."""
