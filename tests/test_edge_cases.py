@@ -41,8 +41,9 @@ def test_fields_keep_text_and_render_other_json_as_text(spark):
 
 
 def test_only_one_json_object_decodes(spark):
-    bad = ["{bad", "[1]", "", "   ", "null", '"s"', "12", '{"a":1} z', '{"a":"x",}', "{'a':'x'}"]
-    good = [' {"ip":"y"} ', "{}", '{"ip":"a"}\n']
+    bad = ["{bad", "[1]", "", "   ", "null", '"s"', "12", '{"a":1} z', '{"a":"x",}', "{'a':'x'}",
+           '{"a":1}{"b":2}', '{"a":1} {"b":2}', '{"a":1},{"b":2}', '{"a":1}\n{"b":2}', '{"a":1}}']
+    good = [' {"ip":"y"} ', "{}", '{"ip":"a"}\n', '{"ip":"}{"}', '{"os":{"a":[1,{"b":"]"}]}}']
     df = topic(spark, bad + good)
     assert sorted(col_values(quarantine_tracker(df), "msg_value")) == sorted(bad)
     assert len(decode_tracker(df).collect()) == len(good)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
 from tidewater.functions.parse import digits_bigint, strict_bigint
 from tidewater.functions.timing import event_time
@@ -30,17 +30,17 @@ TRAFFIC_FIELDS = (
     "ip", "servertime", "fronttime", "guid",
 )
 KAFKA_KEY = ("kafka_partition", "kafka_offset")
-_CORRUPT = "_corrupt_record"
 
 # All fields as text, except fronttime, kept as a variant so its JSON type is known.
-_MESSAGE_SCHEMA = StructType(
+_RECORD_SCHEMA = StructType(
     [StructField(f, VariantType() if f == "fronttime" else StringType()) for f in TRACKER_FIELDS]
-    + [StructField(_CORRUPT, StringType())]
 )
-# Strict JSON: no single quotes, no NaN/Infinity literals; bad text lands in _CORRUPT.
+# The value is parsed wrapped in brackets, as an array of records: text after
+# the first object (another object, a comma, junk) then lands inside the array
+# and either breaks the parse or adds elements.
+_WRAPPED_SCHEMA = ArrayType(_RECORD_SCHEMA)
+# Strict JSON: no single quotes, no NaN/Infinity literals, no raw control characters.
 _JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowUnquotedControlChars": "false",
@@ -61,18 +61,25 @@ def _fronttime(variant: Column) -> Column:
 
 
 def parse_messages(topic: DataFrame) -> DataFrame:
-    """Add ``_rec`` (the parsed record) and ``_decoded`` (whether it is one JSON object)."""
-    rec = F.from_json(F.col("msg_value"), _MESSAGE_SCHEMA, _JSON_OPTIONS)
-    parsed = topic.withColumn("_rec", rec)
-    # One object and nothing else: the first and last non-blank characters are braces
-    # (the parser itself stops after the first value and would accept trailing text).
+    """Add ``_rec`` (the parsed record) and ``_decoded`` (whether the value is one JSON object).
+
+    One object and nothing else: the first and last non-blank characters are
+    braces, and the bracket-wrapped value parses as an array of exactly one
+    record (the parser alone stops after the first value and would accept
+    trailing text).
+    """
+    wrapped = F.concat(F.lit("["), F.col("msg_value"), F.lit("]"))
+    parsed = topic.withColumn("_recs", F.from_json(wrapped, _WRAPPED_SCHEMA, _JSON_OPTIONS))
     braced = F.btrim(F.col("msg_value"), F.lit(_JSON_SPACE))
     decoded = (
         F.startswith(braced, F.lit("{")) & F.endswith(braced, F.lit("}"))
-        & F.col("_rec").isNotNull()
-        & F.col(f"_rec.{_CORRUPT}").isNull()
+        & (F.size("_recs") == 1) & F.get(F.col("_recs"), 0).isNotNull()
+    )
+    return (
+        parsed.withColumn("_rec", F.get(F.col("_recs"), 0))
+        .withColumn("_decoded", F.coalesce(decoded, F.lit(False)))
+        .drop("_recs")
     )
-    return parsed.withColumn("_decoded", F.coalesce(decoded, F.lit(False)))
 
 
 def _record_columns() -> list[Column]:
