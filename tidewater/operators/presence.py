@@ -70,6 +70,14 @@ def enrich_with_profiles(members: DataFrame, profiles: DataFrame) -> DataFrame:
     return joined.select(*cols)
 
 
+def with_home_store(events: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add ``storeid``: the member's profile store (as is, NULL included), or ``'0000'`` without a profile."""
+    p = profiles.select(F.col("usrid").alias("_pid"), F.col("storeid").alias("_pstore"))
+    joined = events.join(p, events["userid"] == p["_pid"], "left")
+    store = F.when(F.col("_pid").isNotNull(), F.col("_pstore")).otherwise(F.lit(NO_PROFILE_STORE))
+    return joined.withColumn("storeid", store).drop("_pid", "_pstore")
+
+
 def store_points(stores: DataFrame) -> DataFrame:
     """Store id with its location as doubles (NULL when the text is not a decimal number)."""
     def number(c):
