@@ -208,3 +208,13 @@ def test_sensor_lines(spark):
     assert good[3] == ("Hall", 21.5) and str(good[4][1]) == "nan" and good[5][1] == float("-inf") and good[6][1] == 1.0
     assert good[12] == ("hall", 22.0)
     assert sorted(r.seq for r in quarantine_sensor_lines(df).collect()) == [7, 8, 9, 10, 11, 13, 14]
+
+
+def test_older_event_never_moves_last_seen_back(spark):
+    m = "1000000003"
+    ev = _member_events(spark, [(m, 0, 10**12 + 600_000, "a"), (m, 20_000, 10**12, "b"),
+                                (m, 40_000, 10**12 + 900_001, "c")])
+    winners = throttle_winners(ev).orderBy("batch").collect()
+    assert [(r.fronttime - 10**12, r.coordinate) for r in winners] == [(600_000, "a"), (900_001, "c")]
+    seen = last_seen(throttle_winners(ev)).first()
+    assert (seen.last_seen - 10**12, seen.accepted_batches) == (900_001, 2)

@@ -80,3 +80,20 @@ def test_app_traffic_batches_apply_the_row_rule_across_batches(spark, scratch_di
     assert closed == {10, 30}
     late = sorted((r.event_ts - base).seconds for r in job.late_events(spark).collect())
     assert late == [2, 3]
+
+
+def test_bounded_delay_closes_window_at_end_plus_delay(spark, scratch_dir):
+    base = datetime(2024, 3, 1, 21, 0, 0)
+    arrive = base + timedelta(hours=1)
+
+    def batch(offset, ms):
+        value = json.dumps({"fronttime": int(base.timestamp() * 1000) + ms, "appid": "1"})
+        return spark.createDataFrame([("t", 0, offset, arrive + timedelta(seconds=offset), None, value)], TOPIC)
+
+    job = AppTrafficStream(os.path.join(scratch_dir, f"bounded-{uuid.uuid4().hex}"), size_ms=10_000, delay_ms=3_500)
+    job.process(batch(0, 1_000), 0)
+    job.process(batch(1, 13_499), 1)
+    assert job.window_counts(spark, include_open=False).count() == 0
+    job.process(batch(2, 13_500), 2)
+    closed = [(r.window_end - base).seconds for r in job.window_counts(spark, include_open=False).collect()]
+    assert closed == [10]
