@@ -16,7 +16,10 @@ from tidewater.functions.text import word_tokens
 from tidewater.operators.lines import line_words, parse_sensor_lines
 from tidewater.operators.tracker import split_tracker
 from tidewater.operators.traffic import TOKEN_LABEL
-from tidewater.streaming.sinks import start_append, start_updates
+from tidewater.operators.windows import busiest_per_window
+from tidewater.streaming.sinks import latest_per_key, start_append, start_updates
+
+_HITS_SCHEMA = "ip string, window_end timestamp, hits bigint"
 
 # Broker times of different partitions interleave; this much skew is tolerated.
 DEFAULT_ARRIVAL_DELAY = "1 minute"
@@ -47,6 +50,12 @@ def start_ip_traffic(topic: DataFrame, results: str, quarantine: str, checkpoint
     return [counts, side]
 
 
+def busiest_ip_so_far(spark, results: str) -> DataFrame:
+    """Per minute, the busiest non-NULL IP among the IP job's current window counts."""
+    counts = latest_per_key(spark, results, ["ip", "window_end"], _HITS_SCHEMA)
+    return busiest_per_window(counts.where(F.col("ip").isNotNull()), "ip", "hits")
+
+
 def sensor_average_updates(lines: DataFrame, size: str = "10 seconds", delay: str = "0 seconds") -> DataFrame:
     """Streaming mean temperature per (room, ingestion-time window)."""
     readings = parse_sensor_lines(lines).where("_decoded")
@@ -108,6 +117,6 @@ def start_token_throughput(topic: DataFrame, results: str, raw_copy: str, checkp
 
 
 __all__ = [
-    "ip_hit_updates", "start_ip_traffic", "sensor_average_updates", "start_sensor_averages",
+    "ip_hit_updates", "start_ip_traffic", "busiest_ip_so_far", "sensor_average_updates", "start_sensor_averages",
     "word_count_updates", "start_word_counts", "token_updates", "start_token_throughput",
 ]
