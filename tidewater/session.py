@@ -42,11 +42,7 @@ def work_dir(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir`` (the cluster's shared, fault-tolerant
     folder).  Jobs never fall back to a machine-local temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jsc_dir.isDefined():
-            path = jsc_dir.get()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stateful jobs")
     return path.rstrip("/")

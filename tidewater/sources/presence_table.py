@@ -28,19 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidewater.operators.presence import PRESENCE_COLUMNS, PRESENCE_KEY, upsert_presence
-from tidewater.sources.tables import TABLE_SCHEMAS
+from tidewater.sources.tables import TABLE_SCHEMAS, read_or_none
 
 PRESENCE_SCHEMA = TABLE_SCHEMAS["presence_history"]
 _VERSIONED_SCHEMA = StructType(PRESENCE_SCHEMA.fields + [StructField("version", LongType())])
 _MANIFEST_SCHEMA = "version bigint, kind string"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 @dataclass
 class PresenceTable:
     """A presence table rooted at ``root`` whose initial contents are ``initial``."""
@@ -54,9 +48,10 @@ class PresenceTable:
 
     def _committed(self, spark: SparkSession) -> list[tuple[int, str]]:
         """Committed (version, kind) pairs: one small row per commit."""
-        if not _exists(spark, self.manifest):
+        manifest = read_or_none(spark, self.manifest, _MANIFEST_SCHEMA)
+        if manifest is None:
             return []
-        rows = spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest).distinct().collect()
+        rows = manifest.distinct().collect()
         return sorted((r["version"], r["kind"]) for r in rows)
 
     def _commit(self, spark: SparkSession, version: int, kind: str) -> None:

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewater.sources.tables import read_or_none
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -36,31 +38,22 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def read_batches(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """All rows written by ``write_batch``, with their ``batch_id``.
 
     A batch with no rows leaves no partition folder; with ``schema`` given, a
     table with no rows at all reads as an empty DataFrame.
     """
-    if schema is not None and not _exists(spark, path):
-        empty = spark.createDataFrame([], schema)
-        return empty.withColumn(BATCH_COLUMN, F.lit(None).cast("bigint"))
-    return spark.read.parquet(path)
+    rows = spark.read.parquet(path) if schema is None else read_or_none(spark, path)
+    if rows is None:
+        return spark.createDataFrame([], schema).withColumn(BATCH_COLUMN, F.lit(None).cast("bigint"))
+    return rows
 
 
 def read_batch(spark: SparkSession, path: str, batch_id: int, schema: StructType | str) -> DataFrame:
     """Rows of one batch (empty when that batch wrote none)."""
-    part = f"{path}/{BATCH_COLUMN}={int(batch_id)}"
-    if not _exists(spark, part):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(part)
+    rows = read_or_none(spark, f"{path}/{BATCH_COLUMN}={int(batch_id)}", schema)
+    return spark.createDataFrame([], schema) if rows is None else rows
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: list[str] | tuple[str, ...],
