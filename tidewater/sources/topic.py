@@ -30,12 +30,17 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
-                       starting_offsets: str = "latest",
+                       starting_offsets: str = "latest", min_partitions: int | None = None,
+                       max_offsets_per_trigger: int | None = None,
                        options: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to ``topic`` and return the topic columns as a streaming DataFrame.
 
     Offsets are tracked by the streaming checkpoint, not by consumer-group
     auto-commit, so a restarted query resumes exactly where it stopped.
+    ``min_partitions`` splits each micro-batch's offset ranges over at least
+    that many tasks, so decoding is not limited to one task per topic
+    partition; ``max_offsets_per_trigger`` bounds a micro-batch after a
+    backlog (for example on restart) so it fits its trigger interval.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -44,6 +49,10 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
         .option("startingOffsets", starting_offsets)
         .option("failOnDataLoss", "true")
     )
+    if min_partitions:
+        reader = reader.option("minPartitions", str(int(min_partitions)))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(int(max_offsets_per_trigger)))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return from_kafka_records(reader.load())

@@ -32,6 +32,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--bootstrap-servers")
     parser.add_argument("--topic")
     parser.add_argument("--starting-offsets", default="latest")
+    parser.add_argument("--min-partitions", type=int, help="tasks per micro-batch at least (splits offset ranges)")
+    parser.add_argument("--max-offsets-per-trigger", type=int, help="bound on messages per micro-batch")
     parser.add_argument("--lines", help="folder where text lines land")
     parser.add_argument("--tables", help="folder of stored dimension tables (presence job)")
     parser.add_argument("--platform", help="only this platform code (ip-traffic)")
@@ -50,7 +52,8 @@ def main(argv: list[str] | None = None) -> None:
         else:
             queries = window_jobs.start_word_counts(lines, f"{root}/words", f"{root}/checkpoint", trigger=trigger)
     else:
-        topic = kafka_topic_stream(spark, args.bootstrap_servers, args.topic, args.starting_offsets)
+        topic = kafka_topic_stream(spark, args.bootstrap_servers, args.topic, args.starting_offsets,
+                                   args.min_partitions, args.max_offsets_per_trigger)
         if args.job == "token-throughput":
             queries = window_jobs.start_token_throughput(topic, f"{root}/tokens", f"{root}/raw",
                                                          f"{root}/checkpoint", trigger=trigger)
