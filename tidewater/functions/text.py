@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # The six ASCII white-space characters that separate words.
 WHITESPACE_CLASS = r"[ \t\n\x0B\f\r]"
-# Anything that is not an ASCII letter, digit or underscore ends a word token.
-NON_WORD_RUN = r"[^A-Za-z0-9_]+"
+# A word token is a maximal run of ASCII letters, digits and underscores.
+WORD_RUN = r"[A-Za-z0-9_]+"
 
 
 def whitespace_pieces(line: Column) -> Column:
@@ -29,7 +29,7 @@ def word_tokens(text: Column) -> Column:
     """Lower-case by Unicode rules, then cut at runs of non-word characters.
 
     Returns the non-empty pieces in order: ``'Café 北京 a_b'`` gives
-    ``['caf', 'a_b']``.
+    ``['caf', 'a_b']``.  Extracting the maximal word runs gives exactly those
+    pieces in one pass over the text, with no empty pieces to filter out.
     """
-    pieces = F.split(F.lower(text), NON_WORD_RUN, -1)
-    return F.filter(pieces, lambda p: p != F.lit(""))
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD_RUN), 0)
