@@ -7,18 +7,21 @@ segment each changed winner and upsert it into the presence table
 (``foreachBatch`` + ``PresenceTable``).
 
 Throttle batches are 20 s buckets of broker time, not trigger intervals, so
-a stream gives the same table as the batch replay however its triggers fall.
-The state of a (day, member) holds the accepted time before the current
-bucket, the current bucket and its best accepted event so far; events of the
-current bucket arriving in later micro-batches are still compared with the
-state at the bucket's start.  Rows are read chunk by chunk and reduced to the
-bucket frontier as they come, so a very active member never needs all of its
-micro-batch rows in memory at once.  State expires 24 h of broker time after
-the key's newest event; the day is part of the key, so expiry only frees memory.
+a stream gives the same table as the batch replay however its triggers fall
+and in whatever order the buckets' rows reach it.  The state of a
+(day, member) holds the frontier rows of its recent buckets (those still
+within the watermark delay) and the accepted time before them; whenever rows
+arrive, the retained buckets are folded again from there, and buckets that
+fall behind the delay are folded into that base and forgotten.  Rows are
+reduced to bucket frontiers before the shuffle and again chunk by chunk, so a
+very active member never needs all of its micro-batch rows in memory at once.
+State expires 24 h of broker time after the key's newest event; the day is
+part of the key, so expiry only frees memory.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,6 +40,14 @@ from tidewater.sources.presence_table import PresenceTable
 from tidewater.streaming.sinks import start_append
 
 STATE_TIMEOUT_MS = 86_400_000
+BATCH_MS = 20_000
+
+
+def _interval_ms(text: str) -> int:
+    """Milliseconds of a watermark delay such as '10 minutes' or '90 seconds'."""
+    amount, unit = text.split()
+    scale = {"millisecond": 1, "second": 1_000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
+    return int(float(amount) * scale[unit.rstrip("s")])
 # Broker times of different partitions interleave; rows this far behind the newest are still throttled.
 ARRIVAL_DELAY = "10 minutes"
 
@@ -52,18 +63,16 @@ _WINNER_SCHEMA = StructType([
     StructField("last_seen", LongType()),
     StructField("accepted_batches", LongType()),
 ])
-# before: accepted time before the current bucket; bucket: current bucket;
-# w_*: best accepted event of the current bucket; done: finished buckets with a winner.
+# base: accepted time before the oldest retained bucket; done: winners among
+# buckets already dropped from the history; hist: frontier rows of the retained
+# buckets (JSON); last: the winner emitted last (JSON).
 _STATE_SCHEMA = StructType([
-    StructField("before", LongType()),
-    StructField("bucket", LongType()),
-    StructField("w_arrival", LongType()),
-    StructField("w_partition", LongType()),
-    StructField("w_offset", LongType()),
-    StructField("w_fronttime", LongType()),
-    StructField("w_coordinate", StringType()),
+    StructField("base", LongType()),
     StructField("done", LongType()),
+    StructField("hist", StringType()),
+    StructField("last", StringType()),
 ])
+_HIST_COLUMNS = ["batch", "arrival_us", "kafka_partition", "kafka_offset", "fronttime", "coordinate"]
 _ORDER = ["arrival_us", "kafka_partition", "kafka_offset"]
 
 
@@ -78,56 +87,68 @@ def _frontier(rows: pd.DataFrame) -> pd.DataFrame:
     return rows[keep.to_numpy()]
 
 
-def _throttle(gap_ms: int):
+def _plain(value):
+    """JSON form of numpy scalars kept in the state."""
+    return value.item()
+
+
+def _fold(rows: pd.DataFrame, base, gap_ms: int) -> list[tuple]:
+    """Winners of the buckets in ``rows`` (sorted by bucket, then arrival) from state ``base``."""
+    winners = []
+    state = base
+    for _, bucket_rows in rows.groupby("batch", sort=True):
+        ft = bucket_rows["fronttime"].to_numpy()
+        ok = np.ones(len(bucket_rows), dtype=bool) if state is None else (ft - state) > gap_ms
+        if ok.any():
+            w = bucket_rows[ok].iloc[-1]
+            winners.append(tuple(w[c].item() if hasattr(w[c], "item") else w[c] for c in _HIST_COLUMNS))
+            state = int(w["fronttime"])
+    return winners
+
+
+def _throttle(gap_ms: int, horizon: int):
+    """State function: refold the retained buckets whenever rows arrive, in any bucket order."""
     def step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         dt, userid = key
         if state.hasTimedOut:
             state.remove()
             return
-        before, bucket, w, done = None, None, None, 0
+        base, done, hist, last = None, 0, None, None
         if state.exists:
-            (before, bucket, w_arrival, w_partition, w_offset, w_fronttime, w_coordinate, done) = state.get
-            if w_arrival is not None:
-                w = (w_arrival, w_partition, w_offset, w_fronttime, w_coordinate)
-        frontier = None
+            base, done, hist_json, last = state.get
+            if hist_json:
+                hist = pd.DataFrame(json.loads(hist_json), columns=_HIST_COLUMNS)
+        parts = [] if hist is None else [hist.assign(dt=dt, userid=userid)]
         newest_us = None
         for chunk in chunks:
             if len(chunk):
+                parts.append(_frontier(chunk)[["dt", "userid", *_HIST_COLUMNS]])
                 top = int(chunk["arrival_us"].max())
                 newest_us = top if newest_us is None else max(newest_us, top)
-            part = _frontier(chunk)
-            frontier = part if frontier is None else _frontier(pd.concat([frontier, part], ignore_index=True))
-        latest = None
-        if frontier is not None:
-            frontier = frontier.sort_values(["batch", *_ORDER], kind="mergesort")
-            for b, rows in frontier.groupby("batch", sort=True):
-                b = int(b)
-                if bucket is not None and b > bucket:
-                    if w is not None:
-                        before, done = w[3], done + 1
-                    w = None
-                    bucket = b
-                elif bucket is None:
-                    bucket = b
-                ft = rows["fronttime"].to_numpy()
-                ok = np.ones(len(rows), dtype=bool) if before is None else (ft - before) > gap_ms
-                if not ok.any():
-                    continue
-                last = rows[ok].iloc[-1]
-                cand = (int(last["arrival_us"]), int(last["kafka_partition"]), int(last["kafka_offset"]),
-                        int(last["fronttime"]), last["coordinate"])
-                if b == bucket and (w is None or cand[:3] > w[:3]):
-                    w = cand
-                    latest = (b, cand)
-        state.update((before, bucket, *(w if w is not None else (None,) * 5), done))
+        if not parts:
+            return
+        rows = _frontier(pd.concat(parts, ignore_index=True))
+        rows = rows.sort_values(["batch", *_ORDER], kind="mergesort")
+        # Buckets behind the horizon can no longer receive rows (the watermark drops them):
+        # fold them into the base and forget their rows.
+        cutoff = int(rows["batch"].max()) - horizon
+        old, kept = rows[rows["batch"] < cutoff], rows[rows["batch"] >= cutoff]
+        old_winners = _fold(old, base, gap_ms)
+        if old_winners:
+            base, done = int(old_winners[-1][4]), done + len(old_winners)
+        winners = _fold(kept, base, gap_ms)
+        latest = winners[-1] if winners else (old_winners[-1] if old_winners else None)
+        hist_json = json.dumps(kept[_HIST_COLUMNS].values.tolist(), default=_plain)
+        latest_json = None if latest is None else json.dumps(list(latest), default=_plain)
+        state.update((base, done, hist_json, latest_json if latest is not None else last))
         if newest_us is not None:
             state.setTimeoutTimestamp(newest_us // 1000 + STATE_TIMEOUT_MS)
-        if latest is not None:
-            b, cand = latest
+        if latest is not None and latest_json != last:
+            b, arrival, partition, offset, fronttime, coordinate = latest
             yield pd.DataFrame([{
-                "dt": dt, "userid": userid, "batch": b, "arrival_us": cand[0], "kafka_partition": cand[1],
-                "kafka_offset": cand[2], "fronttime": cand[3], "coordinate": cand[4],
-                "last_seen": cand[3], "accepted_batches": done + (1 if w is not None else 0),
+                "dt": dt, "userid": userid, "batch": b, "arrival_us": arrival, "kafka_partition": partition,
+                "kafka_offset": offset, "fronttime": fronttime, "coordinate": coordinate,
+                "last_seen": fronttime, "accepted_batches": done + len(winners),
             }])
     return step
 
@@ -168,8 +189,9 @@ def throttled_updates(member_events: DataFrame, gap_ms: int = GAP_MS, delay: str
         "fronttime", "coordinate",
     )
     reduced = slim.mapInPandas(_local_frontiers, _SLIM_SCHEMA).withWatermark("kafka_ts", delay)
+    horizon = -(-_interval_ms(delay) // BATCH_MS) + 1
     return reduced.groupBy("dt", "userid").applyInPandasWithState(
-        _throttle(gap_ms), _WINNER_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout,
+        _throttle(gap_ms, horizon), _WINNER_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout,
     )
 
 
@@ -187,6 +209,7 @@ class PresenceStream:
     stores: DataFrame
     history: DataFrame
     compact_every: int = 180
+    delay: str = ARRIVAL_DELAY
 
     @property
     def table(self) -> PresenceTable:
@@ -207,7 +230,7 @@ class PresenceStream:
     def winners(self, topic: DataFrame) -> DataFrame:
         """Changed throttle winners per micro-batch, from raw topic rows."""
         records, _ = split_tracker(topic)
-        return throttled_updates(ops.member_events(records))
+        return throttled_updates(ops.member_events(records), delay=self.delay)
 
     def upsert(self, winners: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` body: enrich, geofence and segment winners, upsert them as version ``batch_id``."""
