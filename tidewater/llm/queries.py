@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.mixing import mix_sources, taken_words
+from tidewater.llm.passages import remove_repeated_passages
 from tidewater.llm.simhash import near_duplicates
 from tidewater.llm.toxicity import fit_toxicity, score_toxicity
 from tidewater.sources.tables import read_table
@@ -17,6 +19,11 @@ FOLDS = 5              # one part in so many of the documents is held out from e
 MAX_LABELLED = 20_000  # labelled documents that a classifier is fitted on at most
 
 
+def source_weights(names: list[str | None]) -> list[int]:
+    """Weights 1, 2 and 3 in turn."""
+    return [i % 3 + 1 for i in range(len(names))]
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document belongs to the part that no model learns from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % FOLDS == 0, F.lit(False))
@@ -41,3 +48,15 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document: 3-word shingles, 3 bits at most."""
     found = near_duplicates(read_table(spark, tables_dir, "documents"), shingle=3, max_distance=3)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words left of every document, as a digest, once passages of 20 words that start earlier are removed."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs, window=20, joined=True).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of all sources by weight takes of every document."""
+    return taken_words(mix_sources(read_table(spark, tables_dir, "documents"), source_weights))
