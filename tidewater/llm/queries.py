@@ -6,9 +6,14 @@ per table, and returns one row per row of its table unless it says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.bpe import decoded, encoded, ids_digest, read_tokenizer
+from tidewater.llm.fertility import judge_fertility
+from tidewater.llm.languages import fit_languages, identify_languages
 from tidewater.llm.mixing import mix_sources, taken_words
 from tidewater.llm.passages import remove_repeated_passages
 from tidewater.llm.simhash import near_duplicates
@@ -19,6 +24,12 @@ FOLDS = 5              # one part in so many of the documents is held out from e
 MAX_LABELLED = 20_000  # labelled documents that a classifier is fitted on at most
 
 
+def read_vocabulary(name: str) -> bytes:
+    """A vocabulary file of the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def source_weights(names: list[str | None]) -> list[int]:
     """Weights 1, 2 and 3 in turn."""
     return [i % 3 + 1 for i in range(len(names))]
@@ -60,3 +71,24 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources by weight takes of every document."""
     return taken_words(mix_sources(read_table(spark, tables_dir, "documents"), source_weights))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digest of every document's tokens, and the digest of the text they decode to."""
+    config = read_tokenizer()
+    docs = decoded(encoded(read_table(spark, tables_dir, "documents").select("doc_id", "text"), config), config)
+    return docs.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), ids_digest().alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_fertility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts, tokenizer fertility and verdict of every document."""
+    return judge_fertility(read_table(spark, tables_dir, "documents"), read_vocabulary("piece_bpe_32k.model"),
+                           read_vocabulary("byte_bpe_multi_50k.tiktoken"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from the languages of those not held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    filters = fit_languages(docs.where(~held_out()))
+    return identify_languages(docs.select("doc_id", "text"), filters).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
