@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock (days and window ends are UTC),
 # adaptive execution for runtime re-planning (broadcast conversion by measured
@@ -40,14 +41,26 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, state and job tables.
 
     Read from ``spark.checkpoint.dir`` (the cluster's shared, fault-tolerant
-    folder).  Jobs never fall back to a machine-local temporary folder.
+    folder).  Where it is unset, a session that runs on this machine alone gets
+    a temporary folder; on a cluster the job fails, since executors would not
+    see each other's files.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stateful jobs")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stateful jobs")
+        path = tempfile.mkdtemp(prefix="tidewater-work-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the shared folder, so that a lost executor costs no recomputation."""
+    work_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 _SHIPPED: set[str] = set()
 
 
