@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import checkpointed
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Return ``(node, component)`` for every node of ``links``; the component is its smallest node.
@@ -16,12 +18,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithm of the number of nodes.  Rounds are cut off with ``checkpoint()``
     in the shared folder, so a lost executor costs one round at most.
     """
-    links = (links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-             .distinct().checkpoint())
+    links = checkpointed(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = _digest(links)
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        links = _hang(_hang(both, larger=True), larger=False).checkpoint()
+        links = checkpointed(_hang(_hang(both, larger=True), larger=False))
         after = _digest(links)
         if after == before:
             break

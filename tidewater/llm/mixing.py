@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.words import WORD_PATTERN
-from tidewater.session import ship_package
+from tidewater.session import checkpointed, ship_package
 
 BLOCK_WORDS = 128
 SHARD_SLOTS = 4096     # blocks of an output shard
@@ -110,7 +110,7 @@ def mix_sources(docs: DataFrame, weigh: Callable[[list[str | None]], Sequence[fl
     sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
                         F.xxhash64("text").alias("content"))
     rows = Window.partitionBy("doc_id").orderBy("source", "content")
-    sized = sized.withColumn("copy", F.row_number().over(rows)).drop("content").checkpoint()
+    sized = checkpointed(sized.withColumn("copy", F.row_number().over(rows)).drop("content"))
 
     totals = sorted(((r["source"], r["size"]) for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()),
                     key=lambda r: (r[0] is None, r[0] or ""))

@@ -15,6 +15,8 @@ from tidewater.llm.bpe import decoded, encoded, ids_digest, read_tokenizer
 from tidewater.llm.fertility import judge_fertility
 from tidewater.llm.languages import fit_languages, identify_languages
 from tidewater.llm.mixing import mix_sources, taken_words
+from tidewater.llm.neighbours import nearest_neighbours
+from tidewater.llm.pages import extract_main_text
 from tidewater.llm.passages import remove_repeated_passages
 from tidewater.llm.simhash import near_duplicates
 from tidewater.llm.toxicity import fit_toxicity, score_toxicity
@@ -40,17 +42,17 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % FOLDS == 0, F.lit(False))
 
 
-def labelled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Text and labels of at most ``MAX_LABELLED`` labelled documents outside the held-out part."""
-    chosen = (read_table(spark, tables_dir, "labels").where(F.col("doc_id").isNotNull() & ~held_out())
+def labelled_documents(docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Text and labels of at most ``MAX_LABELLED`` of ``docs``, outside the held-out part."""
+    chosen = (read_table(docs.sparkSession, tables_dir, "labels").where(F.col("doc_id").isNotNull() & ~held_out())
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED))
-    return read_table(spark, tables_dir, "documents").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels of those not held out."""
-    model = fit_toxicity(labelled_documents(spark, tables_dir))
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity(labelled_documents(docs, tables_dir))
     return score_toxicity(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "patterns")
 
@@ -92,3 +94,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     filters = fit_languages(docs.where(~held_out()))
     return identify_languages(docs.select("doc_id", "text"), filters).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def main_text_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = extract_main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 nearest vectors of each one whose id is divisible by 100."""
+    return nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tidewater.llm.components import connected_components
-from tidewater.session import ship_package
+from tidewater.session import checkpointed, ship_package
 
 BITS = 64
 ONE = np.uint64(1)
@@ -201,7 +201,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3, sa
     The search runs on distinct fingerprints, so a group of equal copies of any
     size is one of them.
     """
-    prints = with_fingerprints(docs.select("doc_id", "text"), shingle).select("doc_id", "fingerprint").checkpoint()
+    prints = checkpointed(with_fingerprints(docs.select("doc_id", "text"), shingle).select("doc_id", "fingerprint"))
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     total = distinct.count()
     if total < 2:
