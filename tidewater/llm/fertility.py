@@ -29,7 +29,7 @@ KEPT_WORDS = 300_000  # words whose tokens a task remembers before it starts ane
 SCRIPTS = (
     (0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "other"), (0x0590, "hebrew"), (0x0600, "arabic"),
     (0x0780, "other"), (0x0900, "indic"), (0x0E00, "thai"), (0x0E80, "other"), (0x1100, "hangul"), (0x1200, "other"),
-    (0x1E00, "latin"), (0x1F00, "greek"), (0x2000, "other"), (0x3040, "kana"), (0x3100, "other"), (0x3400, "han"),
+    (0x1E00, "latin"), (0x1F00, "greek"), (0x2000, "symbols"), (0x2E80, "other"), (0x3040, "kana"), (0x3100, "other"), (0x3400, "han"),
     (0xA000, "other"), (0xAC00, "hangul"), (0xD7B0, "other"), (0xF900, "han"), (0xFB00, "other"), (0x20000, "han"), (0x32000, "other"),
 )
 
@@ -44,7 +44,7 @@ class Band:
 
 
 ENTROPY_TOKENS = 200
-BANDS = {"latin": Band(1.4, 12.0, 0.15, 3.0)}
+BANDS = {"latin": Band(1.4, 12.0, 0.15, 3.0), "symbols": Band(1.4, 12.0, 0.15, 3.0)}
 OTHER_BAND = Band(0.25, 12.0, 0.9, 3.0)  # the vocabularies hold few words of other scripts
 
 

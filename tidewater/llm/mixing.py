@@ -122,7 +122,9 @@ def mix_sources(docs: DataFrame, weigh: Callable[[list[str | None]], Sequence[fl
     quotas = np.array([min(round(t * b / s), math.floor(most * b)) if s else 0 for t, b, s in zip(targets, blocks, sizes)], dtype=np.int64)
 
     sized = sized.join(F.broadcast(sources.select("source_no", F.col("source").alias("name"))), F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    pieces = (_laid_out(sized, sum(sizes)).join(_filled_slots(spark, blocks, quotas, seed), ["source_no", "block"])
+    # Spark takes the slots for a small table, since they come from a few rows, and would broadcast them.
+    slots = _filled_slots(spark, blocks, quotas, seed).hint("merge")
+    pieces = (_laid_out(sized, sum(sizes)).join(slots, ["source_no", "block"])
               .select("doc_id", "copy", "epoch", "start", "stop"))
     return Mix(sized, sources, pieces)
 
@@ -133,7 +135,7 @@ def _laid_out(sized: DataFrame, total: int) -> DataFrame:
     Positions are running sums in two levels, over stretches of a source and
     within each, so that no task has to read a whole source.
     """
-    stretches = max(1, total // (1 << 22))
+    stretches = max(1, total // (1 << 19))
     sized = sized.where("size > 0").withColumn("stretch", F.pmod(F.xxhash64("doc_id", "copy"), F.lit(stretches)))
     before = Window.partitionBy("source_no").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (sized.groupBy("source_no", "stretch").agg(F.sum("size").alias("words"))

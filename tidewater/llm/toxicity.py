@@ -40,7 +40,7 @@ REPORTS = "said says say called wrote claimed sagte sagt schrieb dit écrit dijo
 
 INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = "itanro"
 
-STEM = 5          # learned words count by their first characters, so inflected forms share one entry
+STEMS = range(4, 9)  # lengths of the beginnings of words that are learned, so that inflected forms share one
 NEGATION_REACH = 3  # words after a negation that it applies to
 
 _WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
@@ -93,6 +93,10 @@ def composed(*transducers: Callable) -> Callable[[Iterable[str]], str]:
 clause_pattern = composed(negated, reported, accepted)
 
 
+def stems_of(word: str) -> set[str]:
+    return {word[:n] for n in STEMS if n <= len(word)}
+
+
 class ClauseGrammar:
     """Finds the clauses of a text that hold an insult or a threat and names their patterns."""
 
@@ -106,7 +110,7 @@ class ClauseGrammar:
         self.attacks.make_automaton()
 
     def symbol(self, word: str) -> str:
-        return self.symbols.get(word) or (INSULT if word[:STEM] in self.stems else OTHER)
+        return self.symbols.get(word) or (OTHER if self.stems.isdisjoint(stems_of(word)) else INSULT)
 
     def patterns(self, text: str) -> Counter[str]:
         """How many clauses of each pattern the text holds."""
@@ -133,9 +137,9 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
             words = _WORD.findall((text or "").lower())
-            (toxic if label else clean).update({w[:STEM] for w in words if len(w) > 3})
+            (toxic if label else clean).update({stem for w in {*words} for stem in stems_of(w)})
             if label:
-                uses.update((w[:STEM], after) for w, after in zip(words, [*words[1:], ""]) if len(w) > 3)
+                uses.update((stem, after) for w, after in {*zip(words, [*words[1:], ""])} for stem in stems_of(w))
     stems = [*(toxic | clean)]
     yield pa.RecordBatch.from_pydict({
         "stem": pa.array(stems + [stem for stem, _ in uses], pa.string()),
@@ -145,7 +149,7 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     })
 
 
-def fit_toxicity(labelled: DataFrame, min_share: float = 0.8, min_reach: float = 0.004, max_stems: int = 5_000) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, min_share: float = 0.97, min_reach: float = 0.004, max_stems: int = 5_000) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (0 or 1) of a bounded set of labelled rows.
 
     A stem insults if several toxic texts hold it, they are at least
