@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
-# Largest client time (ms) whose window arithmetic stays inside Spark's timestamp range.
-MAX_EVENT_MS = 9_000_000_000_000_000 // 1000
+# Largest client time (ms) that is a timestamp and leaves room for the end of a window of up to a day.
+MAX_EVENT_MS = (2 ** 63 - 1 - _MICROS_PER_DAY) // 1000
 
 
 def event_time(fronttime_ms: Column) -> Column:

@@ -54,6 +54,17 @@ def archive_quarantine(lines: DataFrame) -> DataFrame:
     )
 
 
+def refiled_lines(lines: DataFrame) -> DataFrame:
+    """Lines of 31 fields under the slot of their own server time, each once.
+
+    A line without a valid server time keeps its stored slot and appears once in each.
+    """
+    days, hours, ten_min = utc_slot(strict_timestamp(F.get(_fields(), 0)))
+    return (lines.where(F.size(_fields()) == FIELD_COUNT)
+            .select(F.coalesce(days, "days").alias("days"), F.coalesce(hours, "hours").alias("hours"),
+                    F.coalesce(ten_min, "ten_min").alias("ten_min"), "line").distinct())
+
+
 def archive_lines(records: DataFrame) -> DataFrame:
     """Build archive rows ``days, hours, ten_min, line`` from decoded tracker records.
 

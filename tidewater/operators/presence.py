@@ -16,6 +16,8 @@ BATCH_MS = 20_000
 GEOFENCE_KM = 5.0
 # Largest store table broadcast to every task; larger tables are shuffle-joined.
 MAX_BROADCAST_STORES = 1_000_000
+# Most members of a micro-batch that are broadcast to find their profiles.
+MAX_BROADCAST_MEMBERS = 1_000_000
 
 PROFILE_FIELDS = (
     "fmanager", "phonenumber", "fmemberlevel", "fuserlevel", "fphoto", "fsbabyage",
@@ -70,6 +72,12 @@ def enrich_with_profiles(members: DataFrame, profiles: DataFrame) -> DataFrame:
     return joined.select(*cols)
 
 
+def profiles_of(members: DataFrame, profiles: DataFrame, max_broadcast_members: int = MAX_BROADCAST_MEMBERS) -> DataFrame:
+    """Profiles of the given members only: a few members are sent to the profile table, not the table to them."""
+    ids = _small_side(members.select(F.col("userid").alias("usrid")).distinct(), max_broadcast_members)
+    return profiles.join(ids, "usrid", "left_semi")
+
+
 def with_home_store(events: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add ``storeid``: the member's profile store (as is, NULL included), or ``'0000'`` without a profile."""
     p = profiles.select(F.col("usrid").alias("_pid"), F.col("storeid").alias("_pstore"))

@@ -35,9 +35,9 @@ KAFKA_KEY = ("kafka_partition", "kafka_offset")
 _RECORD_SCHEMA = StructType(
     [StructField(f, VariantType() if f == "fronttime" else StringType()) for f in TRACKER_FIELDS]
 )
-# The value is parsed wrapped in brackets, as an array of records: text after
-# the first object (another object, a comma, junk) then lands inside the array
-# and either breaks the parse or adds elements.
+# The value is parsed inside an array, before a last element that holds the
+# value's own hash.  Text after the first object breaks the parse, adds elements
+# or, if it closes the array, hides the last one; no value can hold its own hash.
 _WRAPPED_SCHEMA = ArrayType(_RECORD_SCHEMA)
 # Strict JSON: no single quotes, no NaN/Infinity literals, no raw control characters.
 _JSON_OPTIONS = {
@@ -64,16 +64,17 @@ def parse_messages(topic: DataFrame) -> DataFrame:
     """Add ``_rec`` (the parsed record) and ``_decoded`` (whether the value is one JSON object).
 
     One object and nothing else: the first and last non-blank characters are
-    braces, and the bracket-wrapped value parses as an array of exactly one
-    record (the parser alone stops after the first value and would accept
-    trailing text).
+    braces, and between a bracket and a closing element the value parses as
+    exactly one record (the parser alone stops after the first value and would
+    accept trailing text).
     """
-    wrapped = F.concat(F.lit("["), F.col("msg_value"), F.lit("]"))
+    seal = F.xxhash64("msg_value").cast("string")
+    wrapped = F.concat(F.lit("["), F.col("msg_value"), F.lit(',{"guid":"'), seal, F.lit('"}]'))
     parsed = topic.withColumn("_recs", F.from_json(wrapped, _WRAPPED_SCHEMA, _JSON_OPTIONS))
     braced = F.btrim(F.col("msg_value"), F.lit(_JSON_SPACE))
     decoded = (
         F.startswith(braced, F.lit("{")) & F.endswith(braced, F.lit("}"))
-        & (F.size("_recs") == 1) & F.get(F.col("_recs"), 0).isNotNull()
+        & (F.size("_recs") == 2) & F.get(F.col("_recs"), 0).isNotNull() & (F.get(F.col("_recs"), 1)["guid"] == seal)
     )
     return (
         parsed.withColumn("_rec", F.get(F.col("_recs"), 0))

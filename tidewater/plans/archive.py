@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.parse import digits_bigint, strict_timestamp
 from tidewater.functions.timing import event_time
-from tidewater.operators.archive import archive_lines, archive_quarantine, archive_rows
+from tidewater.operators.archive import archive_lines, archive_quarantine, archive_rows, refiled_lines
 from tidewater.operators.tracker import app_id, decode_tracker
 from tidewater.operators.windows import windowed_count
+from tidewater.session import work_dir
+from tidewater.sources.archive import read_archive_text, write_archive_text
 from tidewater.sources.tables import read_table
 
 APP_WINDOW_MS = 30_000
@@ -53,6 +57,19 @@ def archived_ip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive rows (``days, hours, ten_min, line``) for every decodable topic message."""
-    records = decode_tracker(read_table(spark, tables_dir, "tracker_messages"))
-    return archive_lines(records)
+    """Write every decodable topic message to a new text archive in the work folder and return its lines."""
+    path = f"{work_dir(spark)}/archive-{uuid.uuid4().hex}"
+    write_archive_text(archive_lines(decode_tracker(read_table(spark, tables_dir, "tracker_messages"))), path)
+    return read_archive_text(spark, path)
+
+
+def repaired_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the archive anew, every line once and under its own server time, and return its lines.
+
+    Lines without 31 fields go to ``quarantine`` beside it.  The stored archive
+    is only read, so it serves readers until they switch to the new one.
+    """
+    root, lines = f"{work_dir(spark)}/archive-{uuid.uuid4().hex}", _lines(spark, tables_dir)
+    write_archive_text(archive_quarantine(lines).drop("n_fields"), f"{root}/quarantine")
+    write_archive_text(refiled_lines(lines), f"{root}/lines")
+    return read_archive_text(spark, f"{root}/lines")

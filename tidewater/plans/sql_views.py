@@ -38,6 +38,25 @@ FROM sensor_readings
 GROUP BY window(arrival_ts, '10 seconds'), room
 """
 
+# IPs that were the busiest of some minute, with all they did; ties go to the smallest IP.
+ATTACK_IPS = """
+WITH leaders AS (
+  SELECT min(struct(-hits AS rank, ip)).ip AS ip FROM minute_hits GROUP BY window_end
+), tops AS (
+  SELECT ip, count(*) AS minutes_on_top FROM leaders GROUP BY ip
+), peaks AS (
+  SELECT ip, max(hits) AS peak_hits FROM minute_hits GROUP BY ip
+), totals AS (
+  SELECT ip, count(*) AS hits,
+         count(DISTINCT CASE WHEN guid <> '' THEN guid END) AS devices,
+         count(DISTINCT CASE WHEN length(userid) >= 10 THEN userid END) AS members,
+         min(kafka_ts) AS first_seen, max(kafka_ts) AS last_seen
+  FROM tracker_records LEFT SEMI JOIN tops USING (ip) GROUP BY ip
+)
+SELECT ip, minutes_on_top, peak_hits, hits, devices, members, first_seen, last_seen
+FROM tops JOIN peaks USING (ip) JOIN totals USING (ip)
+"""
+
 
 def register_views(topic: DataFrame | None = None, sensor_lines: DataFrame | None = None) -> None:
     """Name ``tracker_records``, ``valid_events`` and ``sensor_readings`` for SQL."""
@@ -62,6 +81,12 @@ def sql_ip_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.sql(IP_HITS)
 
 
+def attack_ip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk report on the IPs that led some minute, over the views ``tracker_records`` and ``minute_hits``."""
+    sql_ip_hits(spark, tables_dir).where("ip IS NOT NULL").createOrReplaceTempView("minute_hits")
+    return spark.sql(ATTACK_IPS)
+
+
 def sql_sensor_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sensor averages through Spark SQL over the named view of the stored sensor lines."""
     register_views(sensor_lines=read_table(spark, tables_dir, "sensor_lines"))

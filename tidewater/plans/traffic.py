@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.geo import coordinate_clean
-from tidewater.operators import traffic
+from tidewater.operators import sessions, traffic
 from tidewater.operators.tracker import decode_tracker, quarantine_tracker, valid_events
 from tidewater.sources.tables import read_table
 
@@ -100,3 +100,10 @@ def cleaned_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = _records(spark, tables_dir)
     return records.select("kafka_partition", "kafka_offset", "coordinate",
                           coordinate_clean(F.col("coordinate")).alias("coordinate_clean"))
+
+
+def device_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of every device: valid events without a pause of over five minutes."""
+    records = _records(spark, tables_dir)
+    valid = valid_events(records.withColumn("_page", F.col("curpageurl")), keep=("kafka_partition", "kafka_offset", "_page"))
+    return sessions.device_sessions(valid.withColumnRenamed("_page", "curpageurl"))

@@ -20,7 +20,8 @@ _ARCHIVE_TEXT_SCHEMA = StructType(
 def read_archive_text(spark: SparkSession, path: str, first_day: str | None = None,
                       last_day: str | None = None) -> DataFrame:
     """Archive lines as ``days, hours, ten_min, line``, pruned to an inclusive day range."""
-    df = spark.read.schema(_ARCHIVE_TEXT_SCHEMA).text(path)
+    # Lines end at a line feed only: a carriage return before it belongs to the line.
+    df = spark.read.schema(_ARCHIVE_TEXT_SCHEMA).option("lineSep", "\n").text(path)
     if first_day is not None:
         df = df.where(F.col("days") >= F.lit(first_day))
     if last_day is not None:

@@ -36,7 +36,8 @@ from tidewater.operators.traffic import APP_WINDOW_MS, timed_valid_events
 from tidewater.sources.topic import TOPIC_SCHEMA
 from tidewater.streaming.sinks import BATCH_COLUMN, read_batch, read_batches, write_batch
 
-_MARK_SCHEMA = StructType([StructField("high_mark", TimestampType())])
+# In microseconds, since client times may lie beyond the years that Python has.
+_MARK_SCHEMA = StructType([StructField("high_mark", LongType())])
 _LATE_SCHEMA = StructType([
     StructField("kafka_partition", IntegerType()),
     StructField("kafka_offset", LongType()),
@@ -101,7 +102,7 @@ class AppTrafficStream:
             high, open_rows = self._previous_state(spark, batch_id)
             events = timed_valid_events(decoded_from(parsed)).persist()
             marked = mark_late(events, self.size_ms, self.delay_ms, self.slice_ms,
-                               carried=F.lit(high).cast("timestamp"), keep_input=False).persist()
+                               carried=F.timestamp_micros(F.lit(high).cast("bigint")), keep_input=False).persist()
             lateness = (F.unix_micros("prior_max") - F.unix_micros("window_end")) / F.lit(1000)
             write_batch(
                 marked.where("late").select(
@@ -109,7 +110,7 @@ class AppTrafficStream:
                     F.floor(lateness).cast("bigint").alias("lateness_ms")),
                 self.late, batch_id)
 
-            batch_high = marked.agg(F.max("event_ts").alias("m")).first()["m"]
+            batch_high = marked.agg(F.unix_micros(F.max("event_ts")).alias("m")).first()["m"]
             new_high = max([t for t in (high, batch_high) if t is not None], default=None)
             counts = (
                 marked.where(~F.col("late"))
@@ -121,7 +122,7 @@ class AppTrafficStream:
                 closed = F.lit(False)
             else:
                 closes_at = F.unix_micros("window_end") + F.lit(self.delay_ms * 1000)
-                closed = closes_at <= F.unix_micros(F.lit(new_high).cast("timestamp"))
+                closed = closes_at <= F.lit(new_high)
             # Closed windows are final results; open ones are this batch's state.  One write holds both.
             write_batch(counts.withColumn("closed", closed), self.windows, batch_id)
             write_batch(spark.createDataFrame([(new_high,)], _MARK_SCHEMA), self.marks, batch_id)

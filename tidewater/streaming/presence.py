@@ -22,7 +22,7 @@ part of the key, so expiry only frees memory.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -199,14 +199,18 @@ def throttled_updates(member_events: DataFrame, gap_ms: int = GAP_MS, delay: str
 class PresenceStream:
     """One presence job: its dimensions, its initial table and a shared folder it owns.
 
+    ``profiles`` and ``stores`` may be functions that read the tables; they are
+    called for every micro-batch, so changed members and stores count from the
+    next one on.
+
     Every micro-batch appends its changed rows as a delta; every
     ``compact_every`` batches the deltas are merged into a new base, so reads
     never have to merge more than that many deltas.
     """
 
     root: str
-    profiles: DataFrame
-    stores: DataFrame
+    profiles: DataFrame | Callable[[], DataFrame]
+    stores: DataFrame | Callable[[], DataFrame]
     history: DataFrame
     compact_every: int = 180
     delay: str = ARRIVAL_DELAY
@@ -234,8 +238,13 @@ class PresenceStream:
 
     def upsert(self, winners: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` body: enrich, geofence and segment winners, upsert them as version ``batch_id``."""
-        latest = winners.select("dt", "userid", "fronttime", "coordinate")
-        self.table.upsert(ops.presence_rows(latest, self.profiles, self.stores), batch_id)
+        latest = winners.select("dt", "userid", "fronttime", "coordinate").persist()
+        try:
+            profiles = self.profiles() if callable(self.profiles) else self.profiles
+            stores = self.stores() if callable(self.stores) else self.stores
+            self.table.upsert(ops.presence_rows(latest, ops.profiles_of(latest, profiles), stores), batch_id)
+        finally:
+            latest.unpersist()
         if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
             self.table.compact(winners.sparkSession, batch_id)
 

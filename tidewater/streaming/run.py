@@ -21,8 +21,9 @@ from tidewater.sources.topic import kafka_topic_stream
 from tidewater.streaming import window_jobs
 from tidewater.streaming.app_traffic import AppTrafficStream
 from tidewater.streaming.presence import PresenceStream
+from tidewater.streaming.top_ip import TopIpStream
 
-JOBS = ("token-throughput", "app-traffic", "ip-traffic", "presence", "sensor-averages", "word-counts")
+JOBS = ("token-throughput", "app-traffic", "ip-traffic", "busiest-ip", "presence", "sensor-averages", "word-counts")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -59,16 +60,23 @@ def main(argv: list[str] | None = None) -> None:
                                                          f"{root}/checkpoint", trigger=trigger)
         elif args.job == "app-traffic":
             queries = [AppTrafficStream(root, delay_ms=args.delay_ms).start(topic, trigger=trigger)]
+        elif args.job == "busiest-ip":
+            queries = [TopIpStream(root).start(topic, trigger=trigger)]
         elif args.job == "ip-traffic":
             queries = window_jobs.start_ip_traffic(topic, f"{root}/hits", f"{root}/quarantine",
                                                    f"{root}/checkpoint", platform=args.platform, trigger=trigger)
         else:
-            job = PresenceStream(root, read_table(spark, args.tables, "member_profiles"),
-                                 read_table(spark, args.tables, "store_sites"),
+            # Read for every micro-batch, so changed members and stores are seen without a restart.
+            job = PresenceStream(root, lambda: read_table(spark, args.tables, "member_profiles"),
+                                 lambda: read_table(spark, args.tables, "store_sites"),
                                  read_table(spark, args.tables, "presence_history"))
             queries = job.start(topic, trigger=trigger)
+    # If any query of the job fails, the process ends with its error instead of running on without it.
+    while all(q.isActive for q in queries):
+        spark.streams.awaitAnyTermination(60)
     for q in queries:
-        q.awaitTermination()
+        if error := q.exception():
+            raise error
 
 
 if __name__ == "__main__":

@@ -2,18 +2,14 @@
 
 Streaming results are written per micro-batch into a ``batch_id`` partition
 with dynamic partition overwrite: a batch that is re-run after a failure
-replaces exactly its own partition and nothing else.  Update-mode window
-results are append-only rows; a window's current value is its row from the
-highest ``batch_id``.
+replaces exactly its own partition and nothing else.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from tidewater.sources.tables import read_or_none
 
@@ -31,23 +27,18 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that appends each micro-batch idempotently to ``path``."""
-    def write(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, path, batch_id)
-    return write
-
-
 def read_batches(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """All rows written by ``write_batch``, with their ``batch_id``.
 
-    A batch with no rows leaves no partition folder; with ``schema`` given, a
-    table with no rows at all reads as an empty DataFrame.
+    A batch with no rows leaves no partition folder, and a table may have no
+    rows at all; ``schema`` (without ``batch_id``) is what it reads as then.
     """
-    rows = spark.read.parquet(path) if schema is None else read_or_none(spark, path)
-    if rows is None:
-        return spark.createDataFrame([], schema).withColumn(BATCH_COLUMN, F.lit(None).cast("bigint"))
-    return rows
+    if schema is None:
+        return spark.read.parquet(path)
+    full = StructType.fromDDL(schema) if isinstance(schema, str) else StructType(list(schema.fields))
+    full = full.add(BATCH_COLUMN, LongType())
+    rows = read_or_none(spark, path, full)
+    return spark.createDataFrame([], full) if rows is None else rows
 
 
 def read_batch(spark: SparkSession, path: str, batch_id: int, schema: StructType | str) -> DataFrame:
@@ -56,15 +47,6 @@ def read_batch(spark: SparkSession, path: str, batch_id: int, schema: StructType
     return spark.createDataFrame([], schema) if rows is None else rows
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str] | tuple[str, ...],
-                   schema: StructType | str | None = None) -> DataFrame:
-    """Each key's row from its highest ``batch_id`` (the current value of an updated window)."""
-    rows = read_batches(spark, path, schema)
-    cols = [c for c in rows.columns if c != BATCH_COLUMN and c not in keys]
-    latest = F.max_by(F.struct(*cols), F.col(BATCH_COLUMN))
-    return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
-
-
 def start_append(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
                  trigger: dict | None = None, name: str | None = None):
     """Append a stream to files with Spark's exactly-once file sink."""
@@ -77,17 +59,3 @@ def start_append(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parq
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
-
-
-def start_updates(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                  name: str | None = None):
-    """Write the changed rows of an update-mode aggregate each micro-batch, idempotently."""
-    writer = (
-        stream.writeStream.outputMode("update").foreachBatch(batch_writer(path))
-        .option("checkpointLocation", checkpoint)
-    )
-    if name:
-        writer = writer.queryName(name)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()

@@ -1,122 +1,121 @@
 """Arrival-time window jobs: IP hits, sensor averages, word counts, token throughput.
 
-Each aggregates in Spark's state store with a watermark on the arrival clock
-and writes changed windows every micro-batch (update mode), so the last,
-still-open window is in the results too.  The watermark only bounds state:
-windows older than ``delay`` behind the newest arrival are evicted.
+Every micro-batch is counted by itself with the operators of the batch jobs and
+its counts are appended; a window's value is their sum.  So nothing is held in a
+state store and no line is ever too late: one that arrives long after its window
+adds to it all the same.  The ``*_so_far`` functions read the sums.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.parse import strict_timestamp
-from tidewater.functions.text import word_tokens
+from tidewater.functions.timing import window_end
 from tidewater.operators.lines import line_words, parse_sensor_lines
-from tidewater.operators.tracker import split_tracker
-from tidewater.operators.traffic import TOKEN_LABEL
-from tidewater.operators.windows import busiest_per_window
-from tidewater.streaming.sinks import latest_per_key, start_append, start_updates
+from tidewater.operators.tracker import decoded_from, parse_messages, quarantined_from
+from tidewater.operators.traffic import TOKEN_LABEL, access_log, ip_hits, platform_only, token_throughput
+from tidewater.operators.windows import busiest_per_window, windowed_count
+from tidewater.streaming.sinks import read_batches, start_append, write_batch
+
+SENSOR_WINDOW_MS = 10_000
+WORD_WINDOW_MS = 5_000
+
+_HITS = "ip string, window_end timestamp, hits bigint"
+_READINGS = "room string, window_end timestamp, total double, readings bigint"
+_WORDS = "word string, window_end timestamp, word_count bigint"
+_TOKENS = "label string, window_end timestamp, token_count bigint"
 
-_HITS_SCHEMA = "ip string, window_end timestamp, hits bigint"
 
-# Broker times of different partitions interleave; this much skew is tolerated.
-DEFAULT_ARRIVAL_DELAY = "1 minute"
+def _start(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None):
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
 
-def ip_hit_updates(topic: DataFrame, platform: str | None = None, size: str = "60 seconds",
-                   delay: str = DEFAULT_ARRIVAL_DELAY) -> DataFrame:
-    """Streaming hits per (ip, arrival window); optionally for one platform code only."""
-    records, _ = split_tracker(topic)
-    records = records.withColumn("server_ts", strict_timestamp(F.col("servertime")))
-    if platform is not None:
-        records = records.where(F.col("platform") == F.lit(platform))
-    return (
-        records.withWatermark("kafka_ts", delay)
-        .groupBy(F.window("kafka_ts", size), "ip")
-        .agg(F.count("ip").alias("hits"))
-        .select("ip", F.col("window.end").alias("window_end"), "hits")
-    )
+def _sums(spark: SparkSession, path: str, schema: str, keys: list[str], values: list[str]) -> DataFrame:
+    rows = read_batches(spark, path, schema)
+    return rows.groupBy(*keys).agg(*(F.sum(v).alias(v) for v in values))
 
 
 def start_ip_traffic(topic: DataFrame, results: str, quarantine: str, checkpoint_root: str,
-                     platform: str | None = None, trigger: dict | None = None):
-    """Start the IP traffic job and its quarantine side stream (two queries, one source)."""
-    counts = start_updates(ip_hit_updates(topic, platform), results, f"{checkpoint_root}/counts",
-                           trigger=trigger)
-    _, bad = split_tracker(topic)
-    side = start_append(bad, quarantine, f"{checkpoint_root}/quarantine", trigger=trigger)
-    return [counts, side]
+                     platform: str | None = None, trigger: dict | None = None, log: str | None = None):
+    """Count hits per IP and minute, set undecodable messages aside and, with ``log``, keep an access log there."""
+    def process(messages: DataFrame, batch_id: int) -> None:
+        parsed = parse_messages(messages).persist()
+        try:
+            records = decoded_from(parsed)
+            counted = records if platform is None else platform_only(records, platform)
+            write_batch(ip_hits(counted), results, batch_id)
+            write_batch(quarantined_from(parsed), quarantine, batch_id)
+            if log:
+                write_batch(access_log(records), log, batch_id)
+        finally:
+            parsed.unpersist()
+    return [_start(topic, process, f"{checkpoint_root}/hits", trigger)]
 
 
-def busiest_ip_so_far(spark, results: str) -> DataFrame:
-    """Per minute, the busiest non-NULL IP among the IP job's current window counts."""
-    counts = latest_per_key(spark, results, ["ip", "window_end"], _HITS_SCHEMA)
-    return busiest_per_window(counts.where(F.col("ip").isNotNull()), "ip", "hits")
+def ip_hits_so_far(spark: SparkSession, results: str) -> DataFrame:
+    """Hits per IP and minute."""
+    return _sums(spark, results, _HITS, ["ip", "window_end"], ["hits"])
 
 
-def sensor_average_updates(lines: DataFrame, size: str = "10 seconds", delay: str = "0 seconds") -> DataFrame:
-    """Streaming mean temperature per (room, ingestion-time window)."""
-    readings = parse_sensor_lines(lines).where("_decoded")
-    return (
-        readings.withWatermark("arrival_ts", delay)
-        .groupBy(F.window("arrival_ts", size), "room")
-        .agg(F.avg("temperature").alias("avg_temp"))
-        .select("room", F.col("window.end").alias("window_end"), "avg_temp")
-    )
+def busiest_ip_so_far(spark: SparkSession, results: str) -> DataFrame:
+    """Per minute, the non-NULL IP with the most hits."""
+    return busiest_per_window(ip_hits_so_far(spark, results).where(F.col("ip").isNotNull()), "ip", "hits")
 
 
 def start_sensor_averages(lines: DataFrame, results: str, quarantine: str, checkpoint_root: str,
                           trigger: dict | None = None):
-    """Start the sensor average job and its quarantine of undecodable lines."""
-    avg = start_updates(sensor_average_updates(lines), results, f"{checkpoint_root}/averages", trigger=trigger)
-    bad = parse_sensor_lines(lines).where(~F.col("_decoded")).select("seq", "arrival_ts", "line")
-    side = start_append(bad, quarantine, f"{checkpoint_root}/quarantine", trigger=trigger)
-    return [avg, side]
-
-
-def word_count_updates(lines: DataFrame, size: str = "5 seconds", delay: str = "0 seconds") -> DataFrame:
-    """Streaming occurrences per (word, arrival window)."""
-    words = line_words(lines, keep=("arrival_ts",))
-    return (
-        words.withWatermark("arrival_ts", delay)
-        .groupBy(F.window("arrival_ts", size), "word")
-        .agg(F.count(F.lit(1)).alias("word_count"))
-        .select("word", F.col("window.end").alias("window_end"), "word_count")
-    )
+    """Average temperatures per room and 10 seconds; lines that do not decode are set aside."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_sensor_lines(batch).persist()
+        try:
+            totals = (parsed.where("_decoded")
+                      .groupBy("room", window_end(F.col("arrival_ts"), SENSOR_WINDOW_MS).alias("window_end"))
+                      .agg(F.sum("temperature").alias("total"), F.count("temperature").alias("readings")))
+            write_batch(totals, results, batch_id)
+            write_batch(parsed.where(~F.col("_decoded")).select("seq", "arrival_ts", "line"), quarantine, batch_id)
+        finally:
+            parsed.unpersist()
+    return [_start(lines, process, f"{checkpoint_root}/averages", trigger)]
+
+
+def sensor_averages_so_far(spark: SparkSession, results: str) -> DataFrame:
+    """Mean temperature per room and window."""
+    sums = _sums(spark, results, _READINGS, ["room", "window_end"], ["total", "readings"])
+    return sums.select("room", "window_end", (F.col("total") / F.col("readings")).alias("avg_temp"))
 
 
 def start_word_counts(lines: DataFrame, results: str, checkpoint_root: str, trigger: dict | None = None):
-    """Start the word count job."""
-    return [start_updates(word_count_updates(lines), results, f"{checkpoint_root}/words", trigger=trigger)]
+    """Count words per 5 seconds."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        words = line_words(batch, keep=("arrival_ts",))
+        write_batch(windowed_count(words, "arrival_ts", WORD_WINDOW_MS, ["word"], out="word_count"), results, batch_id)
+    return [_start(lines, process, f"{checkpoint_root}/words", trigger)]
 
 
-def token_updates(topic: DataFrame, size: str = "1 second", delay: str = DEFAULT_ARRIVAL_DELAY) -> DataFrame:
-    """Streaming token totals per arrival window, labelled ``'1s count'``."""
-    per_message = topic.select("kafka_ts", F.size(word_tokens(F.col("msg_value"))).alias("_n"))
-    return (
-        per_message.where(F.col("_n") > 0)
-        .withWatermark("kafka_ts", delay)
-        .groupBy(F.window("kafka_ts", size))
-        .agg(F.sum("_n").cast("bigint").alias("token_count"))
-        .select(F.lit(TOKEN_LABEL).alias("label"), F.col("window.end").alias("window_end"), "token_count")
-    )
+def word_counts_so_far(spark: SparkSession, results: str) -> DataFrame:
+    """Occurrences per word and window."""
+    return _sums(spark, results, _WORDS, ["word", "window_end"], ["word_count"])
 
 
 def start_token_throughput(topic: DataFrame, results: str, raw_copy: str, checkpoint_root: str,
                            trigger: dict | None = None):
-    """Start the token throughput job and its raw copy: one source feeding two queries.
+    """Count word tokens per second of arrival and keep a raw copy: one source feeding two queries.
 
     The raw copy writes every message value unchanged (Parquet keeps line breaks
     inside values intact), once per message, through Spark's exactly-once file sink.
     """
-    counts = start_updates(token_updates(topic), results, f"{checkpoint_root}/tokens", trigger=trigger)
+    def process(messages: DataFrame, batch_id: int) -> None:
+        write_batch(token_throughput(messages), results, batch_id)
+    counts = _start(topic, process, f"{checkpoint_root}/tokens", trigger)
     copy = start_append(topic.select("msg_value"), raw_copy, f"{checkpoint_root}/raw", trigger=trigger)
     return [counts, copy]
 
 
-__all__ = [
-    "ip_hit_updates", "start_ip_traffic", "busiest_ip_so_far", "sensor_average_updates", "start_sensor_averages",
-    "word_count_updates", "start_word_counts", "token_updates", "start_token_throughput",
-]
+def tokens_so_far(spark: SparkSession, results: str) -> DataFrame:
+    """Tokens per second, labelled ``'1s count'``."""
+    sums = _sums(spark, results, _TOKENS, ["window_end"], ["token_count"])
+    return sums.select(F.lit(TOKEN_LABEL).alias("label"), "window_end", "token_count")
