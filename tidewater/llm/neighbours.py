@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.sampling import fixed_sample
 from tidewater.session import checkpointed, ship_package
 
 SUBSTRING = 8  # bits
@@ -144,7 +145,7 @@ def nearest_neighbours(table: DataFrame, is_query, k: int = 10, sample_size: int
     total, asked = rows.count(), rows.where(is_query).count()
     if total < 2 or not asked:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    sample = rows.orderBy(F.xxhash64("vec_id")).limit(sample_size).select("vector").toPandas()
+    sample = fixed_sample(rows, "vec_id", sample_size, total).select("vector").toPandas()
     codes = fit_codes(np.stack(sample["vector"]), k)
     shards, blocks = math.ceil(total / SHARD_ROWS), math.ceil(asked / BLOCK_QUERIES)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

@@ -18,6 +18,7 @@ from tidewater.llm.mixing import mix_sources, taken_words
 from tidewater.llm.neighbours import nearest_neighbours
 from tidewater.llm.pages import extract_main_text
 from tidewater.llm.passages import remove_repeated_passages
+from tidewater.llm.sampling import fixed_sample
 from tidewater.llm.simhash import near_duplicates
 from tidewater.llm.toxicity import fit_toxicity, score_toxicity
 from tidewater.sources.tables import read_table
@@ -44,8 +45,8 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def labelled_documents(docs: DataFrame, tables_dir: str) -> DataFrame:
     """Text and labels of at most ``MAX_LABELLED`` of ``docs``, outside the held-out part."""
-    chosen = (read_table(docs.sparkSession, tables_dir, "labels").where(F.col("doc_id").isNotNull() & ~held_out())
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED))
+    labels = read_table(docs.sparkSession, tables_dir, "labels").where(F.col("doc_id").isNotNull() & ~held_out())
+    chosen = fixed_sample(labels, "doc_id", MAX_LABELLED, labels.count())
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tidewater.llm.components import connected_components
+from tidewater.llm.sampling import fixed_sample
 from tidewater.session import checkpointed, ship_package
 
 BITS = 64
@@ -206,7 +207,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3, sa
     total = distinct.count()
     if total < 2:
         return prints.join(distinct, "fingerprint").select("doc_id", "fingerprint", F.col("first_id").alias("component_id"))
-    sample = distinct.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(sample_size)
+    sample = fixed_sample(distinct.select("fingerprint"), "fingerprint", sample_size, total)
     parts = plan_parts(sample.toPandas()["fingerprint"].to_numpy().view(np.uint64), total, max_distance)
     links = (distinct.select("fingerprint")
              .mapInArrow(_meetings(parts), "part int, key long, fingerprint long")
