@@ -14,6 +14,7 @@ import os
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame
@@ -150,7 +151,7 @@ def encoded(docs: DataFrame, config: str) -> DataFrame:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = PrefixEncoder(shared.value)
         for batch in batches:
-            yield pd.Series([encoder.encode(t or "") for t in batch])
+            yield pd.Series([np.array(encoder.encode(t or ""), dtype=np.int32) for t in batch], dtype=object)
 
     return docs.withColumn("token_ids", ids("text"))
 
