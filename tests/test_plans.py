@@ -15,7 +15,6 @@ BATCH_JOBS = [
     traffic.ip_hits_per_minute, traffic.busiest_ip_per_minute, traffic.token_throughput,
     traffic.on_time_app_counts, traffic.late_app_events, archive.archived_app_counts,
     archive.archive_from_topic, lines.sensor_averages, lines.word_counts, presence.member_geofence,
-    presence.throttled_members, presence.presence_replay, presence.archive_presence,
 ]
 
 
@@ -29,6 +28,16 @@ def test_batch_jobs_stay_in_the_jvm(spark, job):
     assert not [op for op in PYTHON_OPERATORS if op in plan]
 
 
+def test_throttle_gathers_no_member_day(spark):
+    plan = _plan(presence.throttled_members(spark, os.path.join(data_root(), "sf0.01")))
+    assert "MapInArrow" in plan and "collect_list" not in plan
+
+
+def test_messages_are_parsed_once(spark):
+    plan = traffic.app_counts(spark, os.path.join(data_root(), "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
 def test_store_table_is_broadcast(spark):
     plan = _plan(presence.member_geofence(spark, os.path.join(data_root(), "sf0.01")))
     assert "BroadcastExchange" in plan and "store_sites" in plan

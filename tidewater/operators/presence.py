@@ -12,6 +12,8 @@ from tidewater.functions.segment import member_segment
 from tidewater.functions.timing import arrival_batch, utc_day
 
 MIN_MEMBER_ID_LENGTH = 10
+# Fields of a tracker record that member events are made of.
+MEMBER_FIELDS = ("fronttime", "userid", "coordinate")
 BATCH_MS = 20_000
 GEOFENCE_KM = 5.0
 # Largest store table broadcast to every task; larger tables are shuffle-joined.
@@ -38,16 +40,38 @@ def _is_member(records: DataFrame):
     return F.length(F.col("userid")) >= MIN_MEMBER_ID_LENGTH
 
 
-def member_events(records: DataFrame, batch_ms: int = BATCH_MS) -> DataFrame:
-    """Signed-in member activity with a usable client time, its UTC day and arrival batch."""
+def member_events(records: DataFrame, batch_ms: int = BATCH_MS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Signed-in member activity with a usable client time, its UTC day, arrival batch and the ``keep`` columns."""
     return records.where(_is_member(records) & (F.col("fronttime") > 0)).select(
         "kafka_partition", "kafka_offset", "kafka_ts",
         utc_day(F.col("kafka_ts")).alias("dt"),
         arrival_batch(F.col("kafka_ts"), batch_ms).alias("batch"),
-        "userid", "coordinate", "fronttime",
+        "userid", "coordinate", "fronttime", *keep,
     )
 
 
+def newest_before(topic: DataFrame, earlier: DataFrame, batch_ms: int = BATCH_MS) -> DataFrame:
+    """Per read batch of ``topic``: its own newest broker time and that of all earlier batches, in epoch ms.
+
+    ``read_ts`` says when a message was read.  ``earlier`` has the rows
+    ``(read_batch, newest_ms)`` of what was read before.  A batch is one row,
+    so the running maximum reads a few rows per minute of stream.
+    """
+    own = topic.select(arrival_batch(F.col("read_ts"), batch_ms).alias("read_batch"), F.unix_millis("kafka_ts").alias("newest_ms"))
+    batches = own.unionByName(earlier).groupBy("read_batch").agg(F.max("newest_ms").alias("newest_ms"))
+    before = Window.orderBy("read_batch").rowsBetween(Window.unboundedPreceding, -1)
+    return batches.withColumn("before_ms", F.max("newest_ms").over(before))
+
+
+def late_member_events(events: DataFrame, batches: DataFrame, delay_ms: int, batch_ms: int = BATCH_MS) -> DataFrame:
+    """Member events over ``delay_ms`` behind the newest broker time of earlier batches, and by how much (``behind_ms``)."""
+    behind = F.col("before_ms") - F.unix_millis("kafka_ts")
+    return (events.withColumn("read_batch", arrival_batch(F.col("read_ts"), batch_ms))
+            .join(batches.select("read_batch", "before_ms"), "read_batch")
+            .withColumn("behind_ms", behind).where(F.col("behind_ms") > delay_ms)
+            .drop("read_batch", "before_ms"))
+
+
 def member_event_quarantine(records: DataFrame) -> DataFrame:
     """Member activity without a usable client time (fronttime 0 or less)."""
     return records.where(_is_member(records) & (F.col("fronttime") <= 0))

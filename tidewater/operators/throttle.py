@@ -13,15 +13,21 @@ winner of a batch is the latest-arriving event with ``fronttime > t``; only
 events whose ``fronttime`` is larger than that of every later arrival in the
 same batch (the batch's frontier) can ever win.  A window over salted pieces
 of each (day, member, batch) keeps just their frontiers (usually one row per
-piece), spreading a hot member's batch over many tasks, so the fold sees at
-most a few rows per 20 s batch of a member's day.
+piece), spreading a hot member's batch over many tasks.  Client times that fall
+with arrival all stay, so the fold reads its rows as a sorted stream and never
+gathers a member's day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import ship_package
+
 GAP_MS = 300_000
 KEY = ("dt", "userid")
 # Arrival order inside a batch: arrival time, then partition, then offset.
@@ -57,41 +63,35 @@ def batch_frontier(events: DataFrame, order: tuple[str, str, str] = DEFAULT_ORDE
     return _frontier_within(events, group, order)
 
 
-def _fold_batches(events: Column, gap_ms: int) -> Column:
-    """Fold sorted ``(batch, o1, o2, o3, fronttime, coordinate)`` structs into batch winners.
+def _winners_of_sorted(gap_ms: int):
+    """Winners from rows in the order of member-day, batch and arrival.
 
-    The accumulator holds ``s`` (last accepted time), ``start`` (``s`` when the
-    current batch began), ``cur`` (current batch) and ``w`` (winners so far).
-    Events come in (batch, arrival) order, so within a batch the last accepted
-    event is the winner and replaces any earlier winner of that batch.
+    Only the member's state and the winner so far are held, however long a
+    member's day is.
     """
-    init = F.struct(
-        F.lit(None).cast("bigint").alias("s"),
-        F.lit(None).cast("bigint").alias("start"),
-        F.lit(None).cast("bigint").alias("cur"),
-        F.slice(events, 1, 0).alias("w"),
-    )
-
-    def step(acc: Column, x: Column) -> Column:
-        new_batch = acc["cur"].isNull() | (x["batch"] != acc["cur"])
-        start = F.when(new_batch, acc["s"]).otherwise(acc["start"])
-        accepted = start.isNull() | ((x["fronttime"] - start) > F.lit(gap_ms))
-        last = F.try_element_at(acc["w"], F.lit(-1))
-        same_batch_winner = F.coalesce(last["batch"] == x["batch"], F.lit(False))
-        winners = (
-            F.when(~accepted, acc["w"])
-            .when(same_batch_winner,
-                  F.concat(F.slice(acc["w"], F.lit(1), F.size(acc["w"]) - 1), F.array(x)))
-            .otherwise(F.concat(acc["w"], F.array(x)))
-        )
-        return F.struct(
-            F.when(accepted, x["fronttime"]).otherwise(acc["s"]).alias("s"),
-            start.alias("start"),
-            x["batch"].alias("cur"),
-            winners.alias("w"),
-        )
-
-    return F.aggregate(events, init, step)["w"]
+    def run(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batch = state = at_start = None
+        held: pa.RecordBatch | None = None  # winner of the current batch, from an earlier chunk
+        for rows in chunks:
+            won, latest = [], None
+            for i, (*now, fronttime) in enumerate(zip(*(rows[c].to_pylist() for c in (*KEY, "batch", "fronttime")))):
+                if now != batch:
+                    if latest is not None:
+                        won.append(latest)
+                    elif held is not None:
+                        yield held
+                    latest = held = None
+                    if batch is None or now[:-1] != batch[:-1]:
+                        state = None
+                    batch, at_start = now, state
+                if at_start is None or fronttime - at_start > gap_ms:
+                    latest, held, state = i, None, fronttime
+            yield rows.take(pa.array(won, pa.int64()))
+            if latest is not None:
+                held = rows.take(pa.array([latest], pa.int64()))
+        if held is not None:
+            yield held
+    return run
 
 
 def throttle_winners(events: DataFrame, gap_ms: int = GAP_MS,
@@ -100,23 +100,13 @@ def throttle_winners(events: DataFrame, gap_ms: int = GAP_MS,
 
     ``events`` needs ``dt, userid, batch, fronttime, coordinate`` and the three
     ``order`` columns.  Output: ``dt, userid, batch``, the order columns,
-    ``fronttime`` and ``coordinate``.  The fold runs inside the JVM over each
-    (day, member)'s frontier events, sorted by batch then arrival.
+    ``fronttime`` and ``coordinate``.
     """
-    frontier = batch_frontier(events, order)
-    # Struct fields sort in declaration order: batch, then the arrival order columns.
-    packed = F.struct(
-        F.col("batch"), *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-        F.col("fronttime"), F.col("coordinate"),
-    )
-    per_key = frontier.groupBy(*KEY).agg(F.array_sort(F.collect_list(packed)).alias("_events"))
-    winners = per_key.select(*KEY, F.explode(_fold_batches(F.col("_events"), gap_ms)).alias("_w"))
-    shown = [(i, c) for i, c in enumerate(order) if c not in ("batch", "fronttime") and c not in order[:i]]
-    return winners.select(
-        *KEY, F.col("_w.batch").alias("batch"),
-        *[F.col(f"_w._o{i}").alias(c) for i, c in shown],
-        F.col("_w.fronttime").alias("fronttime"), F.col("_w.coordinate").alias("coordinate"),
-    )
+    ship_package(events.sparkSession)
+    columns = list(dict.fromkeys((*KEY, "batch", *order, "fronttime", "coordinate")))
+    frontier = batch_frontier(events, order).select(*columns)
+    return (frontier.repartition(*KEY).sortWithinPartitions(*KEY, "batch", *order)
+            .mapInArrow(_winners_of_sorted(gap_ms), frontier.schema))
 
 
 def last_seen(winners: DataFrame) -> DataFrame:

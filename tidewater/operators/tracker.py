@@ -9,6 +9,8 @@ becomes 0.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
@@ -30,15 +32,10 @@ TRAFFIC_FIELDS = (
     "ip", "servertime", "fronttime", "guid",
 )
 KAFKA_KEY = ("kafka_partition", "kafka_offset")
+ARRIVAL_COLUMNS = ("kafka_partition", "kafka_offset", "kafka_ts")
 
-# All fields as text, except fronttime, kept as a variant so its JSON type is known.
-_RECORD_SCHEMA = StructType(
-    [StructField(f, VariantType() if f == "fronttime" else StringType()) for f in TRACKER_FIELDS]
-)
-# The value is parsed inside an array, before a last element that holds the
-# value's own hash.  Text after the first object breaks the parse, adds elements
-# or, if it closes the array, hides the last one; no value can hold its own hash.
-_WRAPPED_SCHEMA = ArrayType(_RECORD_SCHEMA)
+# Read whatever fields are asked for: they tell whether a value is one JSON object.
+_ALWAYS_READ = ("fronttime", "guid")
 # Strict JSON: no single quotes, no NaN/Infinity literals, no raw control characters.
 _JSON_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -60,17 +57,28 @@ def _fronttime(variant: Column) -> Column:
     return F.coalesce(value, F.lit(0).cast("bigint"))
 
 
-def parse_messages(topic: DataFrame) -> DataFrame:
-    """Add ``_rec`` (the parsed record) and ``_decoded`` (whether the value is one JSON object).
+def _record_schema(fields: Sequence[str]) -> StructType:
+    """The named fields as text, except fronttime, kept as a variant so its JSON type is known."""
+    return StructType([StructField(f, VariantType() if f == "fronttime" else StringType())
+                       for f in TRACKER_FIELDS if f in fields or f in _ALWAYS_READ])
+
+
+def parse_messages(topic: DataFrame, fields: Sequence[str] = TRACKER_FIELDS) -> DataFrame:
+    """Add ``_rec`` (the parsed record's ``fields``) and ``_decoded`` (whether the value is one JSON object).
 
     One object and nothing else: the first and last non-blank characters are
-    braces, and between a bracket and a closing element the value parses as
-    exactly one record (the parser alone stops after the first value and would
-    accept trailing text).
+    braces, and the value parses inside an array, before a last element that
+    holds the value's own hash.  Text after the first object breaks the parse,
+    adds elements or, if it closes the array, hides the last one; no value can
+    hold its own hash.
+
+    The parse is the input of a generator, because filters on its result would
+    otherwise be moved below it and parse every message again.
     """
     seal = F.xxhash64("msg_value").cast("string")
     wrapped = F.concat(F.lit("["), F.col("msg_value"), F.lit(',{"guid":"'), seal, F.lit('"}]'))
-    parsed = topic.withColumn("_recs", F.from_json(wrapped, _WRAPPED_SCHEMA, _JSON_OPTIONS))
+    records = F.from_json(wrapped, ArrayType(_record_schema(fields)), _JSON_OPTIONS)
+    parsed = topic.withColumn("_recs", F.explode(F.array(records)))
     braced = F.btrim(F.col("msg_value"), F.lit(_JSON_SPACE))
     decoded = (
         F.startswith(braced, F.lit("{")) & F.endswith(braced, F.lit("}"))
@@ -83,31 +91,27 @@ def parse_messages(topic: DataFrame) -> DataFrame:
     )
 
 
-def _record_columns() -> list[Column]:
+def _record_columns(fields: Sequence[str]) -> list[Column]:
     cols = []
-    for f in TRACKER_FIELDS:
+    for f in fields:
         c = F.col(f"_rec.{f}")
         cols.append(_fronttime(c).alias(f) if f == "fronttime" else c.alias(f))
     return cols
 
 
-def decode_tracker(topic: DataFrame, keep: tuple[str, ...] = ("kafka_partition", "kafka_offset", "kafka_ts")) -> DataFrame:
-    """One row per decodable message: the ``keep`` topic columns, then the 31 fields."""
-    parsed = parse_messages(topic)
-    return parsed.where("_decoded").select(*[F.col(k) for k in keep], *_record_columns())
+def decode_tracker(topic: DataFrame, keep: Sequence[str] = ARRIVAL_COLUMNS, fields: Sequence[str] = TRACKER_FIELDS) -> DataFrame:
+    """One row per decodable message: the ``keep`` topic columns, then the named fields (all 31 by default)."""
+    return decoded_from(parse_messages(topic, fields), keep, fields)
 
 
 def quarantine_tracker(topic: DataFrame) -> DataFrame:
     """Messages that are not one JSON object: ``kafka_partition, kafka_offset, kafka_ts, msg_value``."""
-    parsed = parse_messages(topic)
-    return parsed.where(~F.col("_decoded")).select(
-        "kafka_partition", "kafka_offset", "kafka_ts", "msg_value")
+    return quarantined_from(parse_messages(topic, ()))
 
 
-def decoded_from(parsed: DataFrame, keep: tuple[str, ...] = ("kafka_partition", "kafka_offset", "kafka_ts")
-                 ) -> DataFrame:
+def decoded_from(parsed: DataFrame, keep: Sequence[str] = ARRIVAL_COLUMNS, fields: Sequence[str] = TRACKER_FIELDS) -> DataFrame:
     """Decoded records of the output of ``parse_messages``."""
-    return parsed.where("_decoded").select(*[F.col(k) for k in keep], *_record_columns())
+    return parsed.where("_decoded").select(*[F.col(k) for k in keep], *_record_columns(fields))
 
 
 def quarantined_from(parsed: DataFrame) -> DataFrame:
@@ -115,13 +119,6 @@ def quarantined_from(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("_decoded")).select("kafka_partition", "kafka_offset", "kafka_ts", "msg_value")
 
 
-def split_tracker(topic: DataFrame, keep: tuple[str, ...] = ("kafka_partition", "kafka_offset", "kafka_ts")
-                  ) -> tuple[DataFrame, DataFrame]:
-    """Both outputs of one parse: (decoded records, quarantined messages)."""
-    parsed = parse_messages(topic)
-    return decoded_from(parsed, keep), quarantined_from(parsed)
-
-
 def app_id(appid_text: Column) -> Column:
     """Application id: optional sign and ASCII digits that fit a bigint, else -1."""
     return F.coalesce(strict_bigint(appid_text), F.lit(-1).cast("bigint"))

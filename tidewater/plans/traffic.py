@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.geo import coordinate_clean
 from tidewater.operators import sessions, traffic
-from tidewater.operators.tracker import decode_tracker, quarantine_tracker, valid_events
+from tidewater.operators.tracker import ARRIVAL_COLUMNS, TRACKER_FIELDS, TRAFFIC_FIELDS, decode_tracker, quarantine_tracker, valid_events
 from tidewater.sources.tables import read_table
 
 
@@ -15,13 +15,14 @@ def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "tracker_messages")
 
 
-def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode_tracker(_topic(spark, tables_dir))
+def _records(spark: SparkSession, tables_dir: str, fields: tuple[str, ...] = TRAFFIC_FIELDS) -> DataFrame:
+    """Decoded messages, with just the fields that the job needs."""
+    return decode_tracker(_topic(spark, tables_dir), ARRIVAL_COLUMNS, fields)
 
 
 def decoded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decodable message as the full 31-field tracker record."""
-    return _records(spark, tables_dir)
+    return _records(spark, tables_dir, TRACKER_FIELDS)
 
 
 def quarantined_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,12 +37,12 @@ def valid_traffic_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Access log: network and device fields with a strictly parsed server time."""
-    return traffic.access_log(_records(spark, tables_dir))
+    return traffic.access_log(_records(spark, tables_dir, ("servertime", "ip", "platform", "devicetype", "nettype", "coordinate")))
 
 
 def platform_events(spark: SparkSession, tables_dir: str, code: str = traffic.DEFAULT_PLATFORM) -> DataFrame:
     """Events of one platform code, compared as text."""
-    records = traffic.platform_only(_records(spark, tables_dir), code)
+    records = traffic.platform_only(_records(spark, tables_dir, ("ip", "userid", "platform")), code)
     return records.select("kafka_partition", "kafka_offset", "platform", "ip", "userid", "kafka_ts")
 
 
@@ -62,17 +63,17 @@ def overall_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ip_hits_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits per client IP in 60 s arrival-time windows over the whole topic."""
-    return traffic.ip_hits(_records(spark, tables_dir))
+    return traffic.ip_hits(_records(spark, tables_dir, ("ip",)))
 
 
 def platform_ip_hits(spark: SparkSession, tables_dir: str, code: str = traffic.DEFAULT_PLATFORM) -> DataFrame:
     """Hits per client IP in 60 s arrival-time windows for one platform code."""
-    return traffic.ip_hits(traffic.platform_only(_records(spark, tables_dir), code))
+    return traffic.ip_hits(traffic.platform_only(_records(spark, tables_dir, ("ip", "platform")), code))
 
 
 def busiest_ip_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per arrival minute, the client IP with the most hits."""
-    return traffic.busiest_ip(_records(spark, tables_dir))
+    return traffic.busiest_ip(_records(spark, tables_dir, ("ip",)))
 
 
 def token_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,13 +98,13 @@ def late_app_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cleaned_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decoded message's coordinate text, kept or blanked."""
-    records = _records(spark, tables_dir)
+    records = _records(spark, tables_dir, ("coordinate",))
     return records.select("kafka_partition", "kafka_offset", "coordinate",
                           coordinate_clean(F.col("coordinate")).alias("coordinate_clean"))
 
 
 def device_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits of every device: valid events without a pause of over five minutes."""
-    records = _records(spark, tables_dir)
+    records = _records(spark, tables_dir, (*TRAFFIC_FIELDS, "curpageurl"))
     valid = valid_events(records.withColumn("_page", F.col("curpageurl")), keep=("kafka_partition", "kafka_offset", "_page"))
     return sessions.device_sessions(valid.withColumnRenamed("_page", "curpageurl"))

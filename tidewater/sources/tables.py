@@ -24,6 +24,14 @@ TABLE_SCHEMAS: dict[str, StructType] = {
         StructField("msg_key", StringType()),
         StructField("msg_value", StringType()),
     ]),
+    "topic_catchup": StructType([
+        StructField("read_seq", LongType()),
+        StructField("read_ts", TimestampType()),
+        StructField("kafka_partition", IntegerType()),
+        StructField("kafka_offset", LongType()),
+        StructField("kafka_ts", TimestampType()),
+        StructField("msg_value", StringType()),
+    ]),
     "tracker_archive": StructType(_strings("days", "hours", "ten_min", "line")),
     "sensor_lines": StructType([
         StructField("seq", LongType()),

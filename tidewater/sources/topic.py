@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.sources.tables import TABLE_SCHEMAS
 
@@ -58,9 +59,10 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     return from_kafka_records(reader.load())
 
 
-def topic_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def topic_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                      schema: StructType = TOPIC_SCHEMA) -> DataFrame:
     """Stream topic records landed as Parquet files (declared schema, no inference)."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

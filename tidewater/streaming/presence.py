@@ -34,10 +34,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from tidewater.operators import presence as ops
 from tidewater.operators.throttle import GAP_MS
-from tidewater.operators.tracker import split_tracker
+from tidewater.operators.tracker import ARRIVAL_COLUMNS, decode_tracker, decoded_from, parse_messages, quarantined_from
 from tidewater.session import ship_package
 from tidewater.sources.presence_table import PresenceTable
-from tidewater.streaming.sinks import start_append
+from tidewater.streaming.sinks import BATCH_COLUMN, read_batch, read_batches, write_batch
 
 STATE_TIMEOUT_MS = 86_400_000
 BATCH_MS = 20_000
@@ -195,6 +195,11 @@ def throttled_updates(member_events: DataFrame, gap_ms: int = GAP_MS, delay: str
     )
 
 
+_NEWEST_SCHEMA = "read_batch bigint, newest_ms bigint"
+_LATE_SCHEMA = ("kafka_partition int, kafka_offset bigint, kafka_ts timestamp, dt string, userid string, fronttime bigint, "
+                "read_seq bigint, read_ts timestamp, behind_ms bigint")
+
+
 @dataclass
 class PresenceStream:
     """One presence job: its dimensions, its initial table and a shared folder it owns.
@@ -227,15 +232,54 @@ class PresenceStream:
     def member_quarantine(self) -> str:
         return f"{self.root}/member_quarantine"
 
+    @property
+    def late(self) -> str:
+        return f"{self.root}/late_members"
+
+    @property
+    def newest(self) -> str:
+        return f"{self.root}/state/newest_read"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
     def winners(self, topic: DataFrame) -> DataFrame:
         """Changed throttle winners per micro-batch, from raw topic rows."""
-        records, _ = split_tracker(topic)
+        records = decode_tracker(topic, ARRIVAL_COLUMNS, ops.MEMBER_FIELDS)
         return throttled_updates(ops.member_events(records), delay=self.delay)
 
+    def set_aside(self, messages: DataFrame, batch_id: int) -> None:
+        """``foreachBatch`` body: write what the presence table leaves out.
+
+        These are undecodable messages, member events without a usable client
+        time, and member events that come so late that the throttle may drop
+        them.  ``messages`` has ``read_ts``, when they were read.  What was read
+        before is remembered as two rows: the last batch, which may go on, and
+        all before it.
+        """
+        spark = messages.sparkSession
+        extra = tuple(c for c in ("read_seq", "read_ts") if c in messages.columns)
+        parsed = parse_messages(messages, ops.MEMBER_FIELDS).persist()
+        try:
+            records = decoded_from(parsed, (*ARRIVAL_COLUMNS, *extra), ops.MEMBER_FIELDS)
+            write_batch(quarantined_from(parsed), self.quarantine, batch_id)
+            write_batch(ops.member_event_quarantine(records).select(*ARRIVAL_COLUMNS, "userid", "fronttime"),
+                        self.member_quarantine, batch_id)
+            batches = ops.newest_before(parsed, read_batch(spark, self.newest, batch_id - 1, _NEWEST_SCHEMA)).persist()
+            late = ops.late_member_events(ops.member_events(records, keep=extra), batches, _interval_ms(self.delay))
+            write_batch(late.drop("batch", "coordinate"), self.late, batch_id)
+            last = batches.agg(F.max("read_batch")).first()[0]
+            remembered = batches.groupBy(F.when(F.col("read_batch") == last, last).otherwise(last - 1).alias("read_batch"))
+            write_batch(remembered.agg(F.max("newest_ms").alias("newest_ms")), self.newest, batch_id)
+            batches.unpersist()
+        finally:
+            parsed.unpersist()
+
+    def late_members(self, spark) -> DataFrame:
+        """Late member events so far, each with how far it lay behind (``behind_ms``)."""
+        return read_batches(spark, self.late, _LATE_SCHEMA).drop(BATCH_COLUMN)
+
     def upsert(self, winners: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` body: enrich, geofence and segment winners, upsert them as version ``batch_id``."""
         latest = winners.select("dt", "userid", "fronttime", "coordinate").persist()
@@ -249,7 +293,7 @@ class PresenceStream:
             self.table.compact(winners.sparkSession, batch_id)
 
     def start(self, topic: DataFrame, trigger: dict | None = None, upsert=None):
-        """Start the presence query and its two quarantine side streams."""
+        """Start the presence query and the one that writes what it leaves out."""
         writer = (
             self.winners(topic).writeStream.outputMode("update").foreachBatch(upsert or self.upsert)
             .option("checkpointLocation", f"{self.checkpoint}/presence")
@@ -257,11 +301,7 @@ class PresenceStream:
         if trigger:
             writer = writer.trigger(**trigger)
         main = writer.start()
-        records, bad = split_tracker(topic)
-        sides = [
-            start_append(bad, self.quarantine, f"{self.checkpoint}/quarantine", trigger=trigger),
-            start_append(ops.member_event_quarantine(records).select(
-                "kafka_partition", "kafka_offset", "kafka_ts", "userid", "fronttime"),
-                self.member_quarantine, f"{self.checkpoint}/member_quarantine", trigger=trigger),
-        ]
-        return [main, *sides]
+        if "read_ts" not in topic.columns:
+            topic = topic.withColumn("read_ts", F.current_timestamp())
+        side = topic.writeStream.foreachBatch(self.set_aside).option("checkpointLocation", f"{self.checkpoint}/set_aside")
+        return [main, (side.trigger(**trigger) if trigger else side).start()]

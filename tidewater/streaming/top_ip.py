@@ -18,7 +18,7 @@ from tidewater.functions.timing import window_end
 from tidewater.operators.heavy_hitters import (
     DEFAULT_COUNTERS, DEFAULT_REPORT_SHARE, SUMMARY_SCHEMA, report, summarize,
 )
-from tidewater.operators.tracker import split_tracker
+from tidewater.operators.tracker import ARRIVAL_COLUMNS, decode_tracker
 from tidewater.operators.traffic import IP_WINDOW_MS
 from tidewater.streaming.sinks import BATCH_COLUMN, read_batches, write_batch
 
@@ -41,7 +41,7 @@ class TopIpStream:
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` body: summarize this micro-batch's IPs per arrival minute."""
-        records, _ = split_tracker(messages)
+        records = decode_tracker(messages, ARRIVAL_COLUMNS, ("ip",))
         items = records.where(F.col("ip").isNotNull()).select(
             window_end(F.col("kafka_ts"), IP_WINDOW_MS).alias("window_end"), F.col("ip").alias("item"))
         write_batch(summarize(items, self.k), self.summaries, batch_id)
