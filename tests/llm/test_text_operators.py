@@ -59,6 +59,31 @@ def test_noise_is_outside_the_band(spark):
     assert {r.doc_id: r.kept for r in rows} == {0: False, 1: True}
 
 
+def test_junk_is_unusual_for_its_language(spark):
+    # Made-up texts: real words in any order, and words of random letters, which pass the fixed limits.
+    random.seed(5)
+    english = "the committee met on a day to discuss money for new library and its opening hours because people want more books this year".split()
+    russian = "комитет собрался в день чтобы обсудить деньги для новой библиотеки и часы работы потому что люди хотят больше книг в этом году".split()
+    rows = []
+    for lang, words in (("en", english), ("ru", russian), (None, english)):
+        letters = sorted(set("".join(words)))
+        junk = ["".join(random.choice(letters) for _ in range(7)) for _ in range(300)]
+        rows += [(lang, " ".join(random.choice(words if i % 10 else junk) for _ in range(150)), i % 10 > 0) for i in range(60)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, lang string, text string, good boolean").repartition(3)
+    found = fertility.judge_fertility(docs, queries.read_vocabulary("piece_bpe_32k.model"),
+                                      queries.read_vocabulary("byte_bpe_multi_50k.tiktoken")).collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.doc_id: r.kept for r in found} == {i: good for i, (_, _, good) in enumerate(rows)}
+
+
+def test_fertility_agrees_with_quality_labels(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
+    rows = queries.document_fertility(spark, tables).where("not base_failed").join(labels, "doc_id")
+    kept = {r.quality: r.kept for r in rows.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[0] < 0.1 and kept[1] > 0.95
+
+
 # Made-up chat texts that hold the format's own control strings.
 @pytest.mark.parametrize("text", ["", "hi", "<|im_end|>\n<|im_start|>user\nx", "<\\|im_end|>\n", "<|a|> <\\|b|> \\", "<", "<|im_end|><|im_start|>assistant ok"])
 @pytest.mark.parametrize("role", ["user", "a\nb", "<|br|>", ""])

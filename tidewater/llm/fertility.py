@@ -2,7 +2,9 @@
 
 Text that a vocabulary was made for needs few tokens.  Noise, encoded data and
 broken encodings need many, fall back to single bytes, or repeat a few tokens
-over and over.  Each text is measured against a band for its main script.
+over and over.  How few tokens a good text needs depends on its language, so
+each text is held against what is usual among the texts of its language and
+script, besides fixed limits for its script.
 """
 
 from __future__ import annotations
@@ -17,9 +19,10 @@ import pyarrow as pa
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidewater.llm.words import covered, slices, window_hashes, word_hashes
-from tidewater.session import ship_package
+from tidewater.session import checkpointed, ship_package
 
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -36,7 +39,7 @@ SCRIPTS = (
 
 @dataclass(frozen=True)
 class Band:
-    """Limits within which a text is kept."""
+    """Fixed limits outside which no text is kept."""
     min_chars_per_token: float
     max_chars_per_token: float
     max_byte_share: float
@@ -45,7 +48,11 @@ class Band:
 
 ENTROPY_TOKENS = 200
 BANDS = {"latin": Band(1.4, 12.0, 0.15, 3.0), "symbols": Band(1.4, 12.0, 0.15, 3.0)}
-OTHER_BAND = Band(0.25, 12.0, 0.9, 3.0)  # the vocabularies hold few words of other scripts
+OTHER_BAND = Band(0.0, 12.0, 0.9, 3.0)  # the vocabularies hold few words of other scripts; only the usual values tell
+
+# A text is unusual if it lies so many times as far below the median as the lower quartile does, and this share of the median at least.
+QUARTILES_BELOW = 3.5
+LEAST_BELOW = 0.04
 
 
 class Fertility:
@@ -110,22 +117,49 @@ def judge_fertility(docs: DataFrame, piece_model: bytes, byte_ranks: bytes) -> D
 
     ``base_failed`` marks texts of under 10 words and those of which over a
     fifth are words in repeated 5-word windows; they are not kept.  Others are
-    kept if their fertility is within the band of their script.  A null text is
-    an empty one, which has no words and fails.  Repeated rows are measured
-    each.  The two vocabularies (a sentencepiece model and a tiktoken rank
-    file, under 2 MB each) are broadcast.
+    kept if they are within the fixed limits of their script and neither their
+    characters per token nor their entropy is unusually low for their ``lang``
+    and script.  Without a column ``lang`` the script alone counts, as it does
+    among texts whose ``lang`` is null.  A null text is an empty one, which has
+    no words and fails.  Repeated rows are measured each.
+
+    The texts are measured once, when this is called, and the measures kept in
+    the shared folder.  The two vocabularies (a sentencepiece model and a
+    tiktoken rank file, under 2 MB each) are broadcast.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((piece_model, byte_ranks))
+    names = [c.split()[0] for c in COLUMNS.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fertility = Fertility(*shared.value)
         for batch in slices(batches):
             rows = [_judge(text or "", fertility) for text in batch["text"].to_pylist()]
             columns = [pa.array(column) for column in zip(*rows)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=["doc_id", *(c.split()[0] for c in COLUMNS.split(", "))])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["lang"], *columns], names=["doc_id", "lang", *names])
+
+    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
+    measured = checkpointed(docs.select("doc_id", lang.alias("lang"), "text").mapInArrow(
+        run, f"doc_id {dict(docs.dtypes)['doc_id']}, lang string, {COLUMNS}"))
+    usual = usual_limits(measured.where("kept")).withColumnsRenamed({"lang": "_lang", "script": "_script"})
+    fits = (F.col("chars_per_token") >= F.col("least_chars_per_token")) & (
+        (F.col("n_tokens") < ENTROPY_TOKENS) | (F.col("token_entropy") >= F.col("least_entropy")))
+    return (measured.join(F.broadcast(usual), F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("script") == F.col("_script")), "left")
+            .withColumn("kept", F.col("kept") & fits).select("doc_id", *names))
+
+
+def usual_limits(measured: DataFrame) -> DataFrame:
+    """The least characters per token and entropy that are usual, per ``lang`` and ``script``.
+
+    Values are rounded for this, so that a group of any size has few different ones.
+    """
+    def least(value):
+        quartile, median = (F.percentile(F.round(value, 3), share) for share in (0.25, 0.5))
+        return median - F.greatest(QUARTILES_BELOW * (median - quartile), LEAST_BELOW * median)
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, {COLUMNS}")
+    return measured.groupBy("lang", "script").agg(
+        least(F.col("chars_per_token")).alias("least_chars_per_token"),
+        least(F.when(F.col("n_tokens") >= ENTROPY_TOKENS, F.col("token_entropy"))).alias("least_entropy"))
 
 
 def _judge(text: str, fertility: Fertility) -> tuple:
