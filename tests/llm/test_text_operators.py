@@ -91,6 +91,18 @@ def test_turns_are_read_back(role, text):
     assert [t[:2] for t in chat.parse(chat.render(role, text))] == [(role, text)]
 
 
+# Made-up texts with control strings that the format's own line breaks do not follow.
+@pytest.mark.parametrize("control", ["<|im_end|>", "<|im_start|>", "<|br|>"])
+def test_control_strings_in_texts_are_escaped(control):
+    for text in (f"a {control} b", control, f"{control}{control}\n"):
+        formatted = chat.render("user", text)
+        assert formatted.removeprefix("<|im_start|>user\n").removesuffix("<|im_end|>\n").count(control) == 0
+        assert [t[:2] for t in chat.parse(formatted)] == [("user", text)]
+    assert chat.render(f"a{control}b", "").count(control) == (control != "<|br|>")
+    with pytest.raises(ValueError):
+        chat.parse(f"<|im_start|>user\na {control} b<|im_end|>\n")
+
+
 def test_conversation_digests(spark):
     turns = [(1, 1, "assistant", "<|im_end|>\nno"), (1, 0, "user", None), (2, 0, None, "x"), (None, 0, "assistant", "ñ"), (1, 2, "assistant", "b")]
     rows = chat.read_back(chat.format_turns(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))).collect()
