@@ -125,6 +125,20 @@ def test_main_text():
     assert pages.main_text(plain).endswith("End.") and "a b" not in pages.main_text(plain)
 
 
+def test_main_text_without_an_article_element():
+    # Made-up pages whose sections differ widely in length.
+    long = "Words of the story go on and on. " * 40
+    menu = "<div><a>Home</a> <a>News</a></div><ul><li><a>One</a><li><a>Two</a></ul>"
+    parts = ["Heading", long.strip(), "A short section.", "1", "22", "Name", "Linked", "The end."]
+    body = (f"<div><h1>Heading</h1></div><div><p>{long}</p></div><section><p>A short section.</p></section><div class=ad>Buy</div>"
+            "<table><tr><td>1<td>22<tr><td>Name<td><a>Linked</a></table><div>The end.</div>")
+    for page in (f"<body>{menu}<div id=content>{body}</div>{menu}<div>Imprint</div></body>", f"<body>{menu}{body}{menu}<div>Imprint</div></body>", body):
+        assert pages.main_text(page).split("\n") == parts
+    # A menu between two long sections is inside the article, since both are.
+    two = f"<div id=content><div>{long}</div><div><a>a</a> <a>b</a></div><div>Short.</div><div>{long}</div><div>End.</div></div>"
+    assert pages.main_text(f"{menu}{two}{menu}").split("\n") == [long.strip(), "a b", "Short.", long.strip(), "End."]
+
+
 def test_clause_patterns():
     grammar = toxicity.ClauseGrammar([])
     assert dict(grammar.patterns("You are an idiot. Fine. She is not an idiot! He said you are an idiot")) == {

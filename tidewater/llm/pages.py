@@ -5,7 +5,9 @@ tags inside each.  Lines of running text have many characters per tag; menus,
 link lists and buttons have few.  The ratios are smoothed with a Gaussian, so
 that a short paragraph between long ones shares their lot, and the lines above
 a threshold show where the content is.  The article around them is then kept as
-a whole, without the parts whose markup says that they are something else.
+a whole, without the parts whose markup says that they are something else.  On
+pages that do not mark their article, it is what the element around the content
+holds, and what stands before and after it up to the next menu.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -48,6 +51,13 @@ class Line:
     text: str
     tags: int
     region: int  # the innermost article, main or other sectioning element around it
+    links: int
+    linked: int  # characters inside links
+
+    @property
+    def in_menu(self) -> bool:
+        """Whether the line is mostly links, as those of menus are."""
+        return 2 * self.linked > len(self.text)
 
 
 class _Lines(HTMLParser):
@@ -56,15 +66,30 @@ class _Lines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.open: list[tuple[str, bool, int]] = []  # tag, whether it is skipped, its region
+        self.open: list[tuple[str, bool, int, bool]] = []  # tag, whether it is skipped, its region, whether it is in a link
         self.parts: list[str] = []
-        self.tags = self.regions = 0
+        self.tags = self.regions = self.links = self.linked = 0
         self.kinds: dict[int, str] = {0: "page"}
+        self.around: dict[int, int] = {}  # the region around each one but the page
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.lines.append(Line(text, self.tags, self.open[-1][2] if self.open else 0))
-        self.parts, self.tags = [], 0
+            self.lines.append(Line(text, self.tags, self.open[-1][2] if self.open else 0, self.links, self.linked))
+        self.parts, self.tags, self.links, self.linked = [], 0, 0, 0
+
+    def common(self, one: int, other: int) -> int:
+        """The innermost region that holds both; a region's number is above that of the one around it."""
+        while one != other:
+            one, other = min(one, other), self.around[max(one, other)]
+        return one
+
+    def within(self, region: int) -> set[int]:
+        """``region`` and all regions inside it."""
+        inside = {region}
+        for inner in range(region + 1, self.regions + 1):
+            if self.around[inner] in inside:
+                inside.add(inner)
+        return inside
 
     def handle_starttag(self, tag, attrs):
         if self.open and tag in _CLOSED_BY.get(self.open[-1][0], ()):
@@ -77,16 +102,19 @@ class _Lines(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        _, skipped, region = self.open[-1] if self.open else ("", False, 0)
+        _, skipped, region, linked = self.open[-1] if self.open else ("", False, 0, False)
         marks = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value).lower()
         in_article = self.kinds[region] in REGIONS
         skipped |= tag in SKIPPED or tag == "header" and not in_article
         skipped |= bool(marks and tag not in (*REGIONS, "body", "html") and _MARKS.search(marks))
         if tag in REGIONS or tag in ("div", "section", "td") and not in_article:
             self.regions += 1
+            self.around[self.regions] = region
             region = self.regions
             self.kinds[region] = tag
-        self.open.append((tag, skipped, region))
+        if tag == "a" and not skipped:
+            self.links += 1
+        self.open.append((tag, skipped, region, linked or tag == "a"))
 
     def handle_endtag(self, tag):
         self.tags += 1
@@ -102,6 +130,8 @@ class _Lines(HTMLParser):
     def handle_data(self, data):
         if not (self.open and self.open[-1][1]):
             self.parts.append(data)
+            if self.open and self.open[-1][3]:
+                self.linked += len(" ".join(data.split()))
 
 
 def smoothed(values: list[float], sigma: float = SIGMA) -> list[float]:
@@ -131,10 +161,36 @@ def main_text(html: str | None) -> str:
         if ratio >= floor:
             content[line.region] += len(line.text)
     articles = {region for region in content if parser.kinds[region] in REGIONS}
-    # Without an article element, the parts that hold a fair share of the content are the article.
+    if articles:
+        return "\n".join(line.text for line in lines if line.region in articles)
+    first, last = _unmarked_article(parser, content)
+    return "\n".join(line.text for line in lines[first:last + 1])
+
+
+def _unmarked_article(parser: _Lines, content: Counter[int]) -> tuple[int, int]:
+    """The first and last line of the article of a page without an article element.
+
+    The regions with a fair share of the content show where it is.  All that
+    the innermost region around them holds belongs to it, however short, and so
+    do the lines before and after, up to a menu.  A single link is no menu.
+    """
+    lines = parser.lines
     most = max(content.values())
-    kept = articles or {region for region, chars in content.items() if chars >= 0.2 * most}
-    return "\n".join(line.text for line in lines if line.region in kept)
+    cluster = {region for region, chars in content.items() if chars >= 0.2 * most}
+    around = reduce(parser.common, sorted(cluster, reverse=True))
+    within = parser.within(around) if around else cluster
+    held = [i for i, line in enumerate(lines) if line.region in within]
+    first, last = held[0], held[-1]
+
+    def menu(i: int) -> bool:
+        beside = lines[max(0, i - 1):i] + lines[i + 1:i + 2]
+        return lines[i].in_menu and (lines[i].links > 1 or any(line.in_menu for line in beside))
+
+    while first > 0 and not menu(first - 1):
+        first -= 1
+    while last < len(lines) - 1 and not menu(last + 1):
+        last += 1
+    return first, last
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
