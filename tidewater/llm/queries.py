@@ -18,6 +18,7 @@ from tidewater.llm.mixing import mix_sources, taken_words
 from tidewater.llm.neighbours import nearest_neighbours
 from tidewater.llm.pages import extract_main_text
 from tidewater.llm.passages import remove_repeated_passages
+from tidewater.llm.repeated_lines import remove_repeated_lines
 from tidewater.llm.sampling import fixed_sample
 from tidewater.llm.simhash import near_duplicates
 from tidewater.llm.toxicity import fit_toxicity, score_toxicity
@@ -106,3 +107,9 @@ def main_text_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 nearest vectors of each one whose id is divisible by 100."""
     return nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines left of every document, as a digest, once lines of 40 characters found in 5 documents are removed."""
+    docs = remove_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"), min_length=40, min_docs=5)
+    return docs.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
