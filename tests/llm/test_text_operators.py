@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tidewater.llm import bpe, chat, fertility, languages, pages, queries, toxicity
 
-TEXTS = [None, "", "   ", "one", "a b\ta\nb a b a b", "Straße ñandú 日本語 😀 x", "word " * 3000, "tab\x1funit a b", "it's <|endoftext|> don't"]
+TEXTS = [None, "", "   ", "one", "a b\ta\nb a b a b", "Straße ñandú 日本語 😀 x", "word " * 3000, "tab\x1funit a b", "it's <|endoftext|> don't", "<|endoftext|>" * 5000, "ab" * 30000]
 
 
 def docs_of(spark, texts, **columns):

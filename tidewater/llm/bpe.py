@@ -11,20 +11,24 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidewater.llm.words import texts
 from tidewater.session import ship_package
 
 END = "\n"  # stands for the end-of-word suffix; byte-level characters never include it
-KEPT_WORDS = 500_000  # encodings that a task remembers before it starts anew
+KEPT_BYTES = 64 << 20  # words and their encodings that a worker remembers before it starts anew
+_ENTRY_BYTES = 200     # what an entry takes besides its word and ids
 
 
 class PrefixEncoder:
@@ -48,15 +52,20 @@ class PrefixEncoder:
             left, right = self._own(left), self._own(right)
             self.merges.setdefault((ids[left], ids[right]), (rank, ids[left + right]))
         self.base = {token: i for token, i in ids.items() if len(token.removesuffix(END)) == 1}
-        self.text = {i: token for token, i in ids.items()}
-        self.fits: dict[tuple[int, int], bool] = {}
-        self.words: dict[bytes, list[int]] = {}
+        self.words: dict[bytes, bytes] = {}  # encodings as 32-bit ids
         self.pieces: dict[str, list[int]] = {}
+        self.fits: dict[tuple[int, int], bool] = {}
+        self.kept = 0
+        longest_first = sorted(self.special, key=len, reverse=True)
+        self.cut_special = re.compile(f"({'|'.join(map(re.escape, longest_first))})").split if self.special else lambda word: [word]
         # In printable ASCII the library's steps come to this; other words go through the library.
         self.ascii_pieces = regex.compile(json.loads(config)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.made: dict[int, int] = dict.fromkeys(self.base.values(), -1)  # when merging makes a token, by rank
+        self.parts: dict[int, tuple[int, int]] = {}                         # and what it makes it of
         self.endings = ahocorasick.Automaton()
         for token, i in ids.items():
-            if self.merged(self.symbols(token)) == [i]:  # others never come out of merging
+            left = self.symbols(token)
+            if left == [i] or self._merge_into(left, i):  # others never come out of merging
                 self.endings.add_word(token, (len(token), i))
         self.endings.make_automaton()
 
@@ -69,67 +78,99 @@ class PrefixEncoder:
             return [self.base[c] for c in token]
         return [self.base[c] for c in token[:-2]] + [self.base[token[-2:]]]
 
-    def merged(self, ids: list[int]) -> list[int]:
-        """Apply the merges to a short sequence, the earliest learned and leftmost first."""
+    def _merge_into(self, ids: list[int], token: int) -> bool:
+        """Apply the merges to the characters of ``token``, the earliest learned and leftmost first; whether it comes out."""
         while len(ids) > 1:
             (rank, new), at = min((self.merges.get(pair, (len(self.merges), -1)), i) for i, pair in enumerate(zip(ids, ids[1:])))
             if new < 0:
-                break
+                return False
+            self.parts[token], self.made[token] = (ids[at], ids[at + 1]), rank
             ids = ids[:at] + [new] + ids[at + 2:]
-        return ids
+        return ids == [token]
 
     def fit(self, left: int, right: int) -> bool:
-        known = self.fits.get((left, right))
-        if known is None:
-            known = self.merged(self.symbols(self.text[left]) + self.symbols(self.text[right])) == [left, right]
-            self.fits[left, right] = known
-        return known
+        """Whether merging leaves these two tokens beside each other.
+
+        Merges are undone from the last one back.  The two tokens that meet at
+        the border would have been merged if that came before the merge that
+        used up one of them; of equal merges the left one comes first.
+        """
+        used = len(self.merges)
+        while True:
+            rank, _ = self.merges.get((left, right), (used, -1))
+            if rank < used:
+                return False
+            if self.made[left] > self.made[right]:
+                used = self.made[left]
+                left = self.parts[left][1]
+            elif self.made[right] >= 0:
+                used = self.made[right] + 1
+                right = self.parts[right][0]
+            else:
+                return True
 
     def piece(self, piece: str) -> list[int]:
         """Token ids of one piece of a text."""
         if self.suffix:
             piece += END
-        last: list[tuple[int, int] | None] = [None] * (len(piece) + 1)  # per prefix: its last token and where that starts
+        last: list[int | None] = [None] * (len(piece) + 1)  # per prefix: its last token
+        starts = [0] * (len(piece) + 1)                     # and where that starts
+        fits = self.fits
         for end, (length, token) in self.endings.iter(piece):
-            start = end + 1 - length
-            if last[end + 1] is None and (start == 0 or last[start] and self.fit(last[start][0], token)):
-                last[end + 1] = token, start
+            end += 1
+            if last[end] is None:
+                start = end - length
+                if start:
+                    before = last[start]
+                    if before is None:
+                        continue
+                    pair = before, token
+                    fit = fits.get(pair)
+                    if fit is None:
+                        fit = fits[pair] = self.fit(before, token)
+                    if not fit:
+                        continue
+                last[end], starts[end] = token, start
         out, at = [], len(piece)
         while at:
-            token, at = last[at]
-            out.append(token)
+            out.append(last[at])
+            at = starts[at]
         return out[::-1]
 
     def word(self, word: str) -> list[int]:
         """Token ids of a run without white space; such runs are encoded independently."""
-        first = min(((word.find(s), s) for s in self.special if s in word), default=None) 
-        if first:
-            at, special = first
-            return self.word(word[:at]) + [self.special[special]] + self.word(word[at + len(special):])
-        if word.isascii() and word.isprintable():
-            pieces = self.ascii_pieces(word.lower())
-        else:
-            pieces = [piece for piece, _ in self.split(self.normalize(word))] if word else []
         out: list[int] = []
-        for piece in pieces:
-            known = self.pieces.get(piece)
-            if known is None:
-                known = self.pieces[piece] = self.piece(piece)
-            out += known
+        for i, part in enumerate(self.cut_special(word)):
+            if i % 2:
+                out.append(self.special[part])
+                continue
+            plain = part.isascii() and part.isprintable()
+            for piece in self.ascii_pieces(part.lower()) if plain else [piece for piece, _ in self.split(self.normalize(part))]:
+                known = self.pieces.get(piece)
+                if known is None:
+                    known = self.pieces[piece] = self.piece(piece)
+                    self.kept += len(piece) + 8 * len(known) + _ENTRY_BYTES
+                out += known
         return out
 
-    def encode(self, text: str) -> list[int]:
-        out: list[int] = []
-        words = self.words
-        for word in text.encode().split():
-            known = words.get(word)
-            if known is None:
-                if len(words) >= KEPT_WORDS:
-                    words.clear()
-                    self.pieces.clear()
-                known = words[word] = self.word(word.decode())
-            out += known
-        return out
+    def encode(self, text: bytes) -> bytes:
+        """Token ids of a text in UTF-8, as 32-bit integers."""
+        words = text.split()
+        for word in set(words).difference(self.words):
+            found = self.words[word] = np.array(self.word(word.decode()), dtype=np.int32).tobytes()
+            self.kept += len(word) + len(found) + _ENTRY_BYTES
+        ids = b"".join(map(self.words.__getitem__, words))
+        if self.kept + _ENTRY_BYTES * len(self.fits) > KEPT_BYTES:
+            for known in (self.words, self.pieces, self.fits):
+                known.clear()
+            self.kept = 0
+        return ids
+
+
+@lru_cache(maxsize=1)
+def encoder_of(config: str) -> PrefixEncoder:
+    """The encoder of ``config``, built once in a worker and kept for its next tasks."""
+    return PrefixEncoder(config)
 
 
 def read_tokenizer(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -142,35 +183,31 @@ def encoded(docs: DataFrame, config: str) -> DataFrame:
     """``docs`` with ``token_ids``, the encoding of ``text``; a null text is an empty one.
 
     The definition, a few MB at most, is broadcast.  Strings of special tokens
-    in a text become their ids, as the library does by default.
+    in a text become their ids, as the library does by default.  A column called
+    ``token_ids`` is replaced.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(config)
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = PrefixEncoder(shared.value)
+    @F.arrow_udf("array<int>")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = encoder_of(shared.value)
         for batch in batches:
-            yield pd.Series([np.array(encoder.encode(t or ""), dtype=np.int32) for t in batch], dtype=object)
+            found = [encoder.encode(text) for text in texts(batch)]
+            ends = np.cumsum([0] + [len(f) // 4 for f in found], dtype=np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))]))
 
     return docs.withColumn("token_ids", ids("text"))
 
 
 def decoded(docs: DataFrame, config: str) -> DataFrame:
     """``docs`` with ``decoded``, the text of ``token_ids``: a definition without a decoder joins tokens by a space."""
-    ship_package(docs.sparkSession)
     definition = json.loads(config)
     if definition["decoder"] is not None:
         raise ValueError("only definitions without a decoder are supported")
-    tokens = {i: t for t, i in definition["model"]["vocab"].items()} | {t["id"]: t["content"] for t in definition["added_tokens"]}
-    shared = docs.sparkSession.sparkContext.broadcast(tokens)
-
-    @F.pandas_udf("string")
-    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series([" ".join(map(shared.value.__getitem__, ids.tolist())) for ids in batch])
-
-    return docs.withColumn("decoded", text("token_ids"))
+    names = {i: t for t, i in definition["model"]["vocab"].items()} | {t["id"]: t["content"] for t in definition["added_tokens"]}
+    tokens = F.from_json(F.lit(json.dumps([names.get(i) for i in range(max(names) + 1)])), "array<string>")
+    return docs.withColumn("decoded", F.array_join(F.transform("token_ids", lambda i: F.get(tokens, i)), " "))
 
 
 def ids_digest(ids: str = "token_ids") -> Column:
