@@ -1,8 +1,8 @@
 """Decode raw tracking messages into tracker records, and set aside bad ones.
 
 A message decodes when its value is one JSON object.  Every tracker field is
-read as text: JSON strings as they are, other JSON values as JSON text, absent
-or JSON null as NULL.  ``fronttime`` keeps its JSON type long enough to accept
+read as text: JSON strings as they are, other JSON values as JSON text (numbers
+as they were written), absent or JSON null as NULL.  ``fronttime`` keeps its JSON type long enough to accept
 only a JSON integer or an all-digit string that fits a bigint; anything else
 becomes 0.
 """
@@ -42,6 +42,14 @@ _JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "allowUnquotedControlChars": "false",
 }
+# A number with a fraction or an exponent that is a field's own value.  Before it stand, from the last
+# such number on, strings, nested values, whole numbers and other characters, so it is not part of a string.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NESTED = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|[\[{{](?:[^"\[\]{{}}]++|{_STRING})*+[\]}}])*+[\]}}]'
+_WHOLE = r"-?[0-9]++(?![.eE])"
+_DECIMAL = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=[ \t\n\r]*+[,}])"
+_OWN_DECIMAL = rf'\G((?:\A[ \t\n\r]*+\{{)?(?:[^"0-9\[\]{{}}-]++|{_STRING}|{_WHOLE}|{_NESTED})*+)({_DECIMAL})'
+_MAY_HAVE_DECIMALS = r":[ \t\n\r]*+-?[0-9]++[.eE]"
 # JSON white space, trimmed before checking that the value is braced.
 _JSON_SPACE = " \t\n\r"
 
@@ -57,6 +65,14 @@ def _fronttime(variant: Column) -> Column:
     return F.coalesce(value, F.lit(0).cast("bigint"))
 
 
+def _decimals_as_text(message: Column) -> Column:
+    """The message with decimal numbers of its fields in quotes, so that they keep their characters (``1.10``, ``1e2``).
+
+    Reading them as numbers would write them anew.
+    """
+    return F.when(message.rlike(_MAY_HAVE_DECIMALS), F.regexp_replace(message, _OWN_DECIMAL, '$1"$2"')).otherwise(message)
+
+
 def _record_schema(fields: Sequence[str]) -> StructType:
     """The named fields as text, except fronttime, kept as a variant so its JSON type is known."""
     return StructType([StructField(f, VariantType() if f == "fronttime" else StringType())
@@ -76,7 +92,7 @@ def parse_messages(topic: DataFrame, fields: Sequence[str] = TRACKER_FIELDS) ->
     otherwise be moved below it and parse every message again.
     """
     seal = F.xxhash64("msg_value").cast("string")
-    wrapped = F.concat(F.lit("["), F.col("msg_value"), F.lit(',{"guid":"'), seal, F.lit('"}]'))
+    wrapped = F.concat(F.lit("["), _decimals_as_text(F.col("msg_value")), F.lit(',{"guid":"'), seal, F.lit('"}]'))
     records = F.from_json(wrapped, ArrayType(_record_schema(fields)), _JSON_OPTIONS)
     parsed = topic.withColumn("_recs", F.explode(F.array(records)))
     braced = F.btrim(F.col("msg_value"), F.lit(_JSON_SPACE))
