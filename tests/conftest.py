@@ -13,7 +13,7 @@ import pytest
 from tidewater.session import build_session, work_dir
 
 PROJECT_TABLES = (
-    "tracker_messages", "tracker_archive", "sensor_lines", "text_lines",
+    "tracker_messages", "topic_catchup", "tracker_archive", "sensor_lines", "text_lines",
     "member_profiles", "store_sites", "presence_history",
 )
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.parse import strict_int
 
+NO_SEGMENT = "4"
+
 
 def member_segment(fsbabyage: Column) -> Column:
     """'0' for 0-10 months, '1' for 11-12, '2' for 13-36, '3' for 37-168, else '4'.
@@ -20,5 +22,5 @@ def member_segment(fsbabyage: Column) -> Column:
         .when(age.between(11, 12), F.lit("1"))
         .when(age.between(13, 36), F.lit("2"))
         .when(age.between(37, 168), F.lit("3"))
-        .otherwise(F.lit("4"))
+        .otherwise(F.lit(NO_SEGMENT))
     )

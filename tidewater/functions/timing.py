@@ -11,13 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
-# Largest client time (ms) that is a timestamp and leaves room for the end of a window of up to a day.
-MAX_EVENT_MS = (2 ** 63 - 1 - _MICROS_PER_DAY) // 1000
+_EVENT_WINDOW_MS = 30_000
+# Client times (ms) from here on are in no window: the end of their 30 s window, in microseconds, exceeds 64 bits.
+EVENT_TIMES_END_MS = (2 ** 63 - 1) // 1000 // _EVENT_WINDOW_MS * _EVENT_WINDOW_MS
 
 
 def event_time(fronttime_ms: Column) -> Column:
     """Epoch milliseconds as a timestamp; NULL when outside the representable range."""
-    return F.when(fronttime_ms <= F.lit(MAX_EVENT_MS), F.timestamp_millis(fronttime_ms))
+    return F.when(fronttime_ms < F.lit(EVENT_TIMES_END_MS), F.timestamp_millis(fronttime_ms))
 
 
 def window_end(ts: Column, size_ms: int) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
 from tidewater.functions.parse import digits_bigint, strict_bigint
-from tidewater.functions.timing import event_time
+from tidewater.functions.timing import EVENT_TIMES_END_MS, event_time
 
 # The 31 tracker fields in record order (the archive stores them in this order).
 TRACKER_FIELDS = (
@@ -135,6 +135,18 @@ def quarantined_from(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("_decoded")).select("kafka_partition", "kafka_offset", "kafka_ts", "msg_value")
 
 
+def rejected_from(parsed: DataFrame) -> DataFrame:
+    """Decoded records that no app traffic window can count, with the first ``reason`` that applies.
+
+    ``fronttime`` and ``appid`` show what the client sent, as text.
+    """
+    fronttime, appid = _fronttime(F.col("_rec.fronttime")), app_id(F.col("_rec.appid"))
+    reason = F.when(fronttime <= 0, "fronttime").when(appid <= 0, "appid").when(fronttime >= EVENT_TIMES_END_MS, "range")
+    return parsed.where("_decoded").select(
+        *ARRIVAL_COLUMNS, reason.alias("reason"), F.try_variant_get("_rec.fronttime", "$", "string").alias("fronttime"),
+        "_rec.appid", "_rec.platform", "_rec.appversion").where("reason is not null")
+
+
 def app_id(appid_text: Column) -> Column:
     """Application id: optional sign and ASCII digits that fit a bigint, else -1."""
     return F.coalesce(strict_bigint(appid_text), F.lit(-1).cast("bigint"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.geo import coordinate_clean
 from tidewater.operators import sessions, traffic
-from tidewater.operators.tracker import ARRIVAL_COLUMNS, TRACKER_FIELDS, TRAFFIC_FIELDS, decode_tracker, quarantine_tracker, valid_events
+from tidewater.operators.tracker import ARRIVAL_COLUMNS, TRACKER_FIELDS, TRAFFIC_FIELDS, decode_tracker, parse_messages, quarantine_tracker, rejected_from, valid_events
 from tidewater.sources.tables import read_table
 
 
@@ -96,6 +96,11 @@ def late_app_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.late_rows(_records(spark, tables_dir))
 
 
+def rejected_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded events that no app traffic window can count, with the reason and what the client sent."""
+    return rejected_from(parse_messages(_topic(spark, tables_dir), ("appid", "platform", "appversion")))
+
+
 def cleaned_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decoded message's coordinate text, kept or blanked."""
     records = _records(spark, tables_dir, ("coordinate",))

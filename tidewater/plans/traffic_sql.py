@@ -165,3 +165,15 @@ CLEANED_COORDINATES_SQL = DECODED_RECORDS_CTE + (
     "       THEN coordinate ELSE '' END AS coordinate_clean\n"
     "FROM records"
 )
+
+# Events outside every 30 s window of an app.  A JSON number is shown as it was written.
+REJECTED_EVENTS_SQL = DECODED_RECORDS_CTE + (
+    ", sent AS (SELECT kafka_partition, kafka_offset, msg_value::JSON->>'$.fronttime' AS sent FROM parsed WHERE ok)\n"
+    ", judged AS (\n"
+    "  SELECT *, CASE WHEN fronttime <= 0 THEN 'fronttime'\n"
+    "    WHEN COALESCE(CASE WHEN regexp_full_match(appid, '[+-]?[0-9]+') THEN TRY_CAST(appid AS BIGINT) END, -1) <= 0 THEN 'appid'\n"
+    "    WHEN fronttime >= 9223372036830000 THEN 'range' END AS reason FROM records\n"
+    ")\n"
+    "SELECT kafka_partition, kafka_offset, kafka_ts, reason, sent AS fronttime, appid, platform, appversion\n"
+    "FROM judged JOIN (SELECT DISTINCT * FROM sent) USING (kafka_partition, kafka_offset) WHERE reason IS NOT NULL"
+)

@@ -9,8 +9,9 @@ the batch replay uses (``operators.lateness.mark_late``).
 
 Per micro-batch ``n`` (``foreachBatch``):
 
-* undecodable messages go to the quarantine table, late events to the late
-  table;
+* undecodable messages go to the quarantine table, events that no window can
+  count (no usable client time or app id) to the rejects table, late events to
+  the late table;
 * on-time counts are merged with the open windows left by batch ``n - 1``;
 * windows whose end plus delay is at or below the new high-water mark can no
   longer change: they are appended to the windows table as closed (final
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType, TimestampType
 
 from tidewater.operators.lateness import mark_late
-from tidewater.operators.tracker import decoded_from, parse_messages, quarantined_from
+from tidewater.operators.tracker import decoded_from, parse_messages, quarantined_from, rejected_from
 from tidewater.operators.traffic import APP_WINDOW_MS, timed_valid_events
 from tidewater.sources.topic import TOPIC_SCHEMA
 from tidewater.streaming.sinks import BATCH_COLUMN, read_batch, read_batches, write_batch
@@ -47,6 +48,8 @@ _LATE_SCHEMA = StructType([
     StructField("window_end", TimestampType()),
     StructField("lateness_ms", LongType()),
 ])
+_REJECT_SCHEMA = ("kafka_partition int, kafka_offset bigint, kafka_ts timestamp, reason string, fronttime string, appid string, "
+                  "platform string, appversion string")
 _OPEN_SCHEMA = StructType([
     StructField("appid", LongType()),
     StructField("window_end", TimestampType()),
@@ -76,6 +79,10 @@ class AppTrafficStream:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def rejects(self) -> str:
+        return f"{self.root}/rejects"
+
     @property
     def marks(self) -> str:
         return f"{self.root}/state/high_water_mark"
@@ -99,6 +106,7 @@ class AppTrafficStream:
         events = marked = None
         try:
             write_batch(quarantined_from(parsed), self.quarantine, batch_id)
+            write_batch(rejected_from(parsed), self.rejects, batch_id)
             high, open_rows = self._previous_state(spark, batch_id)
             events = timed_valid_events(decoded_from(parsed)).persist()
             marked = mark_late(events, self.size_ms, self.delay_ms, self.slice_ms,
@@ -157,6 +165,10 @@ class AppTrafficStream:
         """Late events written to the side table so far."""
         return read_batches(spark, self.late, _LATE_SCHEMA).drop(BATCH_COLUMN)
 
+    def rejected(self, spark: SparkSession) -> DataFrame:
+        """Decoded events that no window can count, with the reason."""
+        return read_batches(spark, self.rejects, _REJECT_SCHEMA).drop(BATCH_COLUMN)
+
     def quarantined(self, spark: SparkSession) -> DataFrame:
         """Undecodable messages written to the quarantine table so far."""
         schema = StructType([TOPIC_SCHEMA[c] for c in ("kafka_partition", "kafka_offset", "kafka_ts", "msg_value")])
