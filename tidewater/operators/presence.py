@@ -10,6 +10,7 @@ from tidewater.functions.geo import coordinate_clean, coordinate_point, decimal_
 from tidewater.functions.parse import EDGE_SPACE
 from tidewater.functions.segment import member_segment
 from tidewater.functions.timing import arrival_batch, utc_day
+from tidewater.operators.versions import as_of
 
 MIN_MEMBER_ID_LENGTH = 10
 # Fields of a tracker record that member events are made of.
@@ -34,6 +35,8 @@ PRESENCE_COLUMNS = (
     "storeid", "time", "isornot", "state", "usertyper", "fuserlevel", "dt", "fnickname",
 )
 PRESENCE_KEY = ("dt", "userid")
+# A profile or store table with this column, a timestamp, holds versions: each is valid from then until the next.
+VALID_FROM = "valid_from"
 
 
 def _is_member(records: DataFrame):
@@ -77,22 +80,35 @@ def member_event_quarantine(records: DataFrame) -> DataFrame:
     return records.where(_is_member(records) & (F.col("fronttime") <= 0))
 
 
-def enrich_with_profiles(members: DataFrame, profiles: DataFrame) -> DataFrame:
+def _looked_up(rows: DataFrame, table: DataFrame, key: str, table_key: str, fields: tuple[str, ...], batch_ms: int) -> DataFrame:
+    """``rows`` with ``_found``, the ``fields`` of the table's row with the same key; null without one.
+
+    Of a table of versions it is the one that was valid when the row's ``batch`` began.
+    """
+    if VALID_FROM in table.columns:
+        found = as_of(rows, table, key, F.col("batch") * batch_ms, F.unix_millis(VALID_FROM), fields, version_key=table_key)
+        return found.withColumnRenamed("version", "_found")
+    found = table.select(F.col(table_key).alias("_id"), F.struct(*fields).alias("_found"))
+    return rows.join(found, rows[key] == F.col("_id"), "left").drop("_id")
+
+
+def enrich_with_profiles(members: DataFrame, profiles: DataFrame, batch_ms: int = BATCH_MS) -> DataFrame:
     """Attach profile fields by exact member id; ``matched`` tells whether one exists.
 
+    With a table of profile versions, ``members`` needs the ``batch`` of each row.
+
     Defaults apply only when the whole profile is missing: store ``'0000'``,
     age ``'-99999'``, the rest NULL.  A matched profile is copied as is, NULL
     and empty values included.  Profile ids are unique, so rows never multiply.
     """
-    p = profiles.select(F.col("usrid").alias("_pid"), *[F.col(c).alias(f"_p_{c}") for c in PROFILE_FIELDS])
-    joined = members.join(p, members["userid"] == p["_pid"], "left")
-    matched = F.col("_pid").isNotNull()
+    joined = _looked_up(members, profiles, "userid", "usrid", PROFILE_FIELDS, batch_ms)
+    matched = F.col("_found").isNotNull()
     defaults = {"storeid": F.lit(NO_PROFILE_STORE), "fsbabyage": F.lit(NO_PROFILE_AGE)}
     cols = [F.col(c) for c in members.columns if c not in PROFILE_FIELDS and c != "matched"]
     cols.append(matched.alias("matched"))
     for c in PROFILE_FIELDS:
         fallback = defaults.get(c, F.lit(None).cast("string"))
-        cols.append(F.when(matched, F.col(f"_p_{c}")).otherwise(fallback).alias(c))
+        cols.append(F.when(matched, F.col(f"_found.{c}")).otherwise(fallback).alias(c))
     return joined.select(*cols)
 
 
@@ -115,7 +131,7 @@ def store_points(stores: DataFrame) -> DataFrame:
     def number(c):
         return decimal_text(F.regexp_replace(F.col(c), EDGE_SPACE, ""))
     return stores.select(F.col("storeid").alias("_sid"), number("latitude").alias("_slat"),
-                         number("longitude").alias("_slon"))
+                         number("longitude").alias("_slon"), *[c for c in stores.columns if c == VALID_FROM])
 
 
 def _small_side(df: DataFrame, max_rows: int) -> DataFrame:
@@ -124,22 +140,25 @@ def _small_side(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def geofence(events: DataFrame, stores: DataFrame, radius_km: float = GEOFENCE_KM,
-             max_broadcast_rows: int = MAX_BROADCAST_STORES) -> DataFrame:
+             max_broadcast_rows: int = MAX_BROADCAST_STORES, batch_ms: int = BATCH_MS) -> DataFrame:
     """Add ``distance_km`` to the member's own store and ``isornot`` (1 when 0 < d < radius).
 
     ``events`` needs ``storeid`` and ``coordinate``.  The coordinate must pass
     the cleaning rule; a missing store, store location or member location
-    gives a NULL distance and ``isornot = 0``.
+    gives a NULL distance and ``isornot = 0``.  With a table of store versions,
+    ``events`` needs the ``batch`` of each row.
     """
-    points = _small_side(store_points(stores), max_broadcast_rows)
-    joined = events.join(points, events["storeid"] == points["_sid"], "left")
+    points = store_points(stores)
+    if VALID_FROM not in stores.columns:
+        points = _small_side(points, max_broadcast_rows)
+    joined = _looked_up(events, points, "storeid", "_sid", ("_slat", "_slon"), batch_ms)
     lat, lon = coordinate_point(coordinate_clean(F.col("coordinate")))
-    distance = haversine_km(lat, lon, F.col("_slat"), F.col("_slon"))
+    distance = haversine_km(lat, lon, F.col("_found._slat"), F.col("_found._slon"))
     inside = F.when((distance > 0) & (distance < F.lit(radius_km)), 1).otherwise(0)
     return (
         joined.withColumn("distance_km", distance)
         .withColumn("isornot", inside.cast("int"))
-        .drop("_sid", "_slat", "_slon")
+        .drop("_found")
     )
 
 

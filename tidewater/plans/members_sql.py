@@ -51,7 +51,7 @@ MEMBER_RETENTION_SQL = (
     "WITH lines AS (SELECT string_split(line, chr(9)) AS f FROM tracker_archive), messages AS (\n"
     "  SELECT msg_value FROM tracker_messages UNION ALL SELECT msg_value FROM topic_catchup\n"
     "), objects AS (\n"
-    "  SELECT msg_value::JSON AS j FROM messages\n"
+    "  SELECT CASE WHEN json_valid(msg_value) THEN msg_value::JSON END AS j FROM messages\n"
     "  WHERE CASE WHEN json_valid(msg_value) THEN json_type(msg_value::JSON) END = 'OBJECT'\n"
     "), seen AS (\n"
     "  SELECT nullif(f[5], '\\N') AS userid, nullif(f[1], '\\N') AS servertime FROM lines WHERE len(f) = 31\n"

@@ -168,7 +168,7 @@ CLEANED_COORDINATES_SQL = DECODED_RECORDS_CTE + (
 
 # Events outside every 30 s window of an app.  A JSON number is shown as it was written.
 REJECTED_EVENTS_SQL = DECODED_RECORDS_CTE + (
-    ", sent AS (SELECT kafka_partition, kafka_offset, msg_value::JSON->>'$.fronttime' AS sent FROM parsed WHERE ok)\n"
+    ", sent AS (SELECT kafka_partition, kafka_offset, CASE WHEN ok THEN msg_value::JSON END->>'$.fronttime' AS sent FROM parsed WHERE ok)\n"
     ", judged AS (\n"
     "  SELECT *, CASE WHEN fronttime <= 0 THEN 'fronttime'\n"
     "    WHEN COALESCE(CASE WHEN regexp_full_match(appid, '[+-]?[0-9]+') THEN TRY_CAST(appid AS BIGINT) END, -1) <= 0 THEN 'appid'\n"
@@ -177,3 +177,18 @@ REJECTED_EVENTS_SQL = DECODED_RECORDS_CTE + (
     "SELECT kafka_partition, kafka_offset, kafka_ts, reason, sent AS fronttime, appid, platform, appversion\n"
     "FROM judged JOIN (SELECT DISTINCT * FROM sent) USING (kafka_partition, kafka_offset) WHERE reason IS NOT NULL"
 )
+
+# Hits per IP and minute of broker time, as they stood when reading passed the minute's end and in the end.
+IP_CORRECTIONS_SQL = (
+    "WITH objects AS (\n"
+    "  SELECT CASE WHEN json_valid(msg_value) THEN msg_value::JSON END->>'$.ip' AS ip, kafka_ts, (epoch_us(read_ts) // 1000) // 20000 AS batch, read_ts FROM topic_catchup\n"
+    "  WHERE CASE WHEN json_valid(msg_value) THEN json_type(msg_value::JSON) END = 'OBJECT'\n"
+    "), hits AS (\n"
+    f"  SELECT *, {_window_end('kafka_ts', 60_000)} AS window_end FROM objects WHERE ip IS NOT NULL\n"
+    ")\n"
+    "SELECT ip, window_end, count(*) FILTER (WHERE epoch_us(read_ts) < epoch_us(window_end)) AS first_hits, count(*) AS hits,\n"
+    "       count(DISTINCT batch) FILTER (WHERE epoch_us(read_ts) >= epoch_us(window_end)) AS corrections\n"
+    "FROM hits GROUP BY ip, window_end"
+)
+
+RAW_COPY_SQL = "SELECT topic, kafka_partition, kafka_offset, kafka_ts, msg_key, msg_value FROM tracker_messages"

@@ -59,6 +59,12 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     return from_kafka_records(reader.load())
 
 
+def with_ticks(topic: DataFrame, clock: str = "read_ts") -> DataFrame:
+    """The topic with a row every second that holds only the time, in ``clock``: micro-batches run without messages too."""
+    ticks = topic.sparkSession.readStream.format("rate").load().select(F.col("timestamp").alias(clock))
+    return topic.unionByName(ticks, allowMissingColumns=True)
+
+
 def topic_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                       schema: StructType = TOPIC_SCHEMA) -> DataFrame:
     """Stream topic records landed as Parquet files (declared schema, no inference)."""

@@ -205,8 +205,9 @@ class PresenceStream:
     """One presence job: its dimensions, its initial table and a shared folder it owns.
 
     ``profiles`` and ``stores`` may be functions that read the tables; they are
-    called for every micro-batch, so changed members and stores count from the
-    next one on.
+    called for every micro-batch.  A table with a timestamp ``valid_from`` holds
+    versions: each row is built from those that were valid when its event arrived,
+    whichever micro-batch the event falls in.  Without it the table as read counts.
 
     Every micro-batch appends its changed rows as a delta; every
     ``compact_every`` batches the deltas are merged into a new base, so reads
@@ -282,7 +283,7 @@ class PresenceStream:
 
     def upsert(self, winners: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` body: enrich, geofence and segment winners, upsert them as version ``batch_id``."""
-        latest = winners.select("dt", "userid", "fronttime", "coordinate").persist()
+        latest = winners.select("dt", "userid", "batch", "fronttime", "coordinate").persist()
         try:
             profiles = self.profiles() if callable(self.profiles) else self.profiles
             stores = self.stores() if callable(self.stores) else self.stores

@@ -14,16 +14,18 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import functions as F
+
 from tidewater.session import build_session
 from tidewater.sources.lines import raw_text_stream
 from tidewater.sources.tables import read_table
-from tidewater.sources.topic import kafka_topic_stream
+from tidewater.sources.topic import kafka_topic_stream, with_ticks
 from tidewater.streaming import window_jobs
 from tidewater.streaming.app_traffic import AppTrafficStream
 from tidewater.streaming.presence import PresenceStream
 from tidewater.streaming.top_ip import TopIpStream
 
-JOBS = ("token-throughput", "app-traffic", "ip-traffic", "busiest-ip", "presence", "sensor-averages", "word-counts")
+JOBS = ("token-throughput", "app-traffic", "ip-traffic", "busiest-ip", "ip-corrections", "raw-copy", "presence", "sensor-averages", "word-counts")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -62,6 +64,11 @@ def main(argv: list[str] | None = None) -> None:
             queries = [AppTrafficStream(root, delay_ms=args.delay_ms).start(topic, trigger=trigger)]
         elif args.job == "busiest-ip":
             queries = [TopIpStream(root).start(topic, trigger=trigger)]
+        elif args.job == "ip-corrections":
+            read = with_ticks(topic.withColumn("read_ts", F.current_timestamp()))
+            queries = window_jobs.start_corrected_ip_traffic(read, f"{root}/hits", f"{root}/checkpoint", trigger=trigger)
+        elif args.job == "raw-copy":
+            queries = window_jobs.start_raw_copy(topic, f"{root}/raw", f"{root}/checkpoint", trigger=trigger)
         elif args.job == "ip-traffic":
             queries = window_jobs.start_ip_traffic(topic, f"{root}/hits", f"{root}/quarantine",
                                                    f"{root}/checkpoint", platform=args.platform, trigger=trigger)
