@@ -139,6 +139,45 @@ def test_main_text_without_an_article_element():
     assert pages.main_text(f"{menu}{two}{menu}").split("\n") == [long.strip(), "a b", "Short.", long.strip(), "End."]
 
 
+def test_parts_of_an_article_stay_and_comments_go():
+    # A made-up page: names that only contain a boilerplate word, a comment and a list of teasers as articles of their own.
+    page = """<main><article><h1>Report</h1><h2 id="related-work">Related work</h2><p>Much has been written about the matter before this report was.</p>
+      <p class="notice-period">The notice period is three months for everybody who works here.</p><section id="social-history"><p>He lives alone.</p></section>
+      <div class="related-posts"><p>Read more</p></div></article>
+      <article class="comment user-comment"><p>I have read this report twice and I do not agree with a word that it says.</p></article>
+      <article class="teaser"><a href=x><b>A</b></a> <a href=x><b>B</b></a> <a href=x><b>C</b></a> <a href=x><b>D</b></a></article></main>"""
+    kept = ["Report", "Related work", "Much has been written about the matter before this report was.",
+            "The notice period is three months for everybody who works here.", "He lives alone."]
+    assert pages.main_text(page).split("\n") == kept
+
+
+def test_the_ratio_decides_between_articles(monkeypatch):
+    page = "<article><p>" + "A long story without any tags. " * 9 + "</p></article><article>" + "<p><a href=x><b>Next</b></a></p>" * 9 + "</article>"
+    assert "Next" not in pages.main_text(page)
+    monkeypatch.setattr(pages, "THRESHOLD", 0)
+    assert "Next" in pages.main_text(page)
+
+
+def test_pages_as_a_table(spark):
+    rows = [(1, "<p>" + "Words go on. " * 9 + "</p>", "old"), (2, None, None), (None, "", "old"), (1, "<nav>x</nav>", "old")]
+    found = pages.extract_main_text(spark.createDataFrame(rows, "page_id int, html string, text string").repartition(2)).collect()
+    assert sorted((r.text for r in found), reverse=True) == [("Words go on. " * 9).strip(), "", "", ""]
+
+
+def test_toxicity_of_single_sentences(spark):
+    """Made-up labelled texts teach an insult; ordinary words that begin like one are none."""
+    toxic = [f"the {w} is pathetic and worthless, a {v} lowei{e} {w}" for w in ("house", "man", "team", "idea", "plan", "song") for v in ("big", "small") for e in ("lo", "ig", "ra")]
+    clean = [f"the {w} is worth a {v} visit" for w in ("museum", "town", "lake", "shop") for v in ("long", "short", "second")]
+    model = toxicity.fit_toxicity(spark.createDataFrame([(t, 1) for t in toxic] + [(t, 0) for t in clean], "text string, toxic int"))
+    assert "threat at target" in model.unseen and "insult" not in model.unseen
+    texts = {"This book is worth reading.": False, "The path leads to the lake.": False, "I will murder you tonight.": None,
+             "What a loweiten.": True, "He said the idiot box was on.": False, "He said the idiot box was on. " * 20: False, "": False}
+    rows = toxicity.score_toxicity(docs_of(spark, list(texts)), model).collect()
+    for row in rows:
+        want = texts[row.text]
+        assert row.score > 0 if want is None else (row.score >= 0.5) == want, row
+
+
 def test_clause_patterns():
     grammar = toxicity.ClauseGrammar([])
     assert dict(grammar.patterns("You are an idiot. Fine. She is not an idiot! He said you are an idiot")) == {

@@ -35,9 +35,24 @@ SKIPPED = frozenset("aside button canvas dialog footer form head iframe input me
                     "template textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 REGIONS = ("article", "main")
-# Words of a class, id or role that mark boilerplate.
-_MARKS = re.compile(r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal|nav\w*|newsletter|"
-                    r"notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])")
+# Words of a class, id or role that mark boilerplate, and words that only say what kind of box it is.
+_MARKS = re.compile(r"ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notices?|"
+                    r"pagination|popup|promo\w*|related|replies|reply|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget")
+_BOXES = frozenset("area article articles bar block body bottom box button buttons card cards container content count entry form global group header "
+                   "holder icon icons inner item items left link links list main middle outer page panel post posts primary right row secondary "
+                   "section site slot stories thread top unit user wrap wrapper".split())
+_READERS = re.compile(r"comments?|replies|reply|disqus")
+
+
+def _marked(names: str, words: re.Pattern = _MARKS) -> bool:
+    """Whether one of the names is made of boilerplate words and boxes only: ``related-posts`` is, ``related-work`` is not."""
+    for name in names.split():
+        parts = [part for part in re.split(r"[^a-z]+", name) if part]
+        if any(map(words.fullmatch, parts)) and all(part in _BOXES or _MARKS.fullmatch(part) for part in parts):
+            return True
+    return False
+
+
 # An open element is closed by a later sibling of these kinds, as browsers do.
 _CLOSED_BY = {"p": BLOCKS - {"body", "html"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
               "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
@@ -103,10 +118,11 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         _, skipped, region, linked = self.open[-1] if self.open else ("", False, 0, False)
-        marks = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value).lower()
+        names = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value).lower()
         in_article = self.kinds[region] in REGIONS
         skipped |= tag in SKIPPED or tag == "header" and not in_article
-        skipped |= bool(marks and tag not in (*REGIONS, "body", "html") and _MARKS.search(marks))
+        if tag not in ("main", "body", "html"):
+            skipped |= _marked(names, _READERS if tag == "article" else _MARKS)
         if tag in REGIONS or tag in ("div", "section", "td") and not in_article:
             self.regions += 1
             self.around[self.regions] = region
@@ -160,7 +176,12 @@ def main_text(html: str | None) -> str:
     for line, ratio in zip(lines, ratios):
         if ratio >= floor:
             content[line.region] += len(line.text)
-    articles = {region for region in content if parser.kinds[region] in REGIONS}
+    size: Counter[int] = Counter()
+    for line in lines:
+        size[line.region] += len(line.text)
+    marked = [region for region in content if parser.kinds[region] in REGIONS]
+    # An article that is content for the lesser part only, such as a list of links beside a text, is none.
+    articles = {region for region in marked if 2 * content[region] >= size[region]} or set(marked)
     if articles:
         return "\n".join(line.text for line in lines if line.region in articles)
     first, last = _unmarked_article(parser, content)

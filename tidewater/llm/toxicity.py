@@ -12,7 +12,8 @@ after the other, until a single pattern is left for the clause.
 
 ``fit_toxicity`` learns from labelled texts which words insult (besides the
 short seed lists below) and how much each clause pattern weighs;
-``score_toxicity`` joins the clauses of a text: ``1 - product(1 - weight)``.
+``score_toxicity`` joins the patterns of a text: ``1 - product(1 - weight)``, each
+counted once, however often it is repeated.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from tidewater.session import ship_package
 
 # Seed words of each symbol, in English, German, French and Spanish.
 INSULTS = "idiot moron loser scum trash stupid pathetic worthless disgusting clown dumm idiotin abschaum connard imbécile tonto estúpido".split()
-THREATS = "kill hurt destroy stab strangle töten umbringen tuer frapper matar golpear".split()
+THREATS = "kill murder hurt destroy stab strangle shoot töten ermorden umbringen tuer assassiner frapper matar asesinar golpear".split()
 TARGETS = "you your he she they him her them du dich ihr sie tu te toi vous il elle tú usted él ella ellos".split()
 NEGATIONS = "not never no isn't aren't nicht kein keine nie pas jamais nunca ni".split()
 REPORTS = "said says say called wrote claimed sagte sagt schrieb dit écrit dijo dice escribió".split()
@@ -49,9 +50,13 @@ _CLAUSE_END = re.compile(r"[.!?;:\n]")
 
 @dataclass
 class ToxicityModel:
-    """Learned stems and the probability that a text with a given clause pattern is toxic."""
+    """Learned stems and the probability that a text with a given clause pattern is toxic.
+
+    ``unseen`` names the patterns that no labelled text had: their weights are assumed.
+    """
     stems: list[str]
     weights: dict[str, float] = field(default_factory=dict)
+    unseen: list[str] = field(default_factory=list)
 
 
 # Before any label is seen, a pattern counts as this many toxic and clean texts.
@@ -134,12 +139,14 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     toxic: Counter[str] = Counter()
     clean: Counter[str] = Counter()
     uses: set[tuple[str, str]] = set()
+    known = {*INSULTS, *THREATS}
     for batch in slices(batches):
         for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
             words = _WORD.findall((text or "").lower())
-            (toxic if label else clean).update({stem for w in {*words} for stem in stems_of(w)})
+            # What a known word begins with proves nothing about others: "path" does not insult because "pathetic" does.
+            (toxic if label else clean).update({stem for w in {*words} - known for stem in stems_of(w)})
             if label:
-                uses.update((stem, after) for w, after in {*zip(words, [*words[1:], ""])} for stem in stems_of(w))
+                uses.update((stem, after) for w, after in {*zip(words, [*words[1:], ""])} if w not in known for stem in stems_of(w))
     stems = [*(toxic | clean)]
     yield pa.RecordBatch.from_pydict({
         "stem": pa.array(stems + [stem for stem, _ in uses], pa.string()),
@@ -185,6 +192,8 @@ def fit_toxicity(labelled: DataFrame, min_share: float = 0.97, min_reach: float
         for pattern in (kind, kind + " at target"):
             bad_n, good_n = bad + seen.get((pattern, True), 0), good + seen.get((pattern, False), 0)
             model.weights[pattern] = bad_n / (bad_n + good_n)
+            if bad_n + good_n == bad + good:
+                model.unseen.append(pattern)
     return model
 
 
@@ -204,8 +213,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             found = [grammar.patterns(t or "") for t in batch]
             rest = [1.0] * len(found)
             for i, patterns in enumerate(found):
-                for pattern, n in patterns.items():
-                    rest[i] *= (1 - model.weights[pattern]) ** n
+                for pattern in patterns:
+                    rest[i] *= 1 - model.weights[pattern]
             yield pd.DataFrame({"score": [1 - r for r in rest], "patterns": [dict(p) for p in found]})
 
     result = scored(F.col("text"))
