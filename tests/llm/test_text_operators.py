@@ -92,7 +92,7 @@ def test_turns_are_read_back(role, text):
 
 
 # Made-up texts with control strings that the format's own line breaks do not follow.
-@pytest.mark.parametrize("control", ["<|im_end|>", "<|im_start|>", "<|br|>"])
+@pytest.mark.parametrize("control", ["<|im_end|>", "<|im_start|>", "<|br|>", "<|endoftext|>"])
 def test_control_strings_in_texts_are_escaped(control):
     for text in (f"a {control} b", control, f"{control}{control}\n"):
         formatted = chat.render("user", text)

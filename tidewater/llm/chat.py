@@ -41,13 +41,13 @@ def unescape(text: str) -> str:
 def parse(formatted: str) -> list[tuple[str, str, int, int]]:
     """Role, text and span of the text of every turn; ValueError where the grammar does not hold.
 
-    A control string inside a role or text has to be escaped, also where it
-    could be told from a real one: a tokenizer would make it a control token.
+    Whatever begins like a control string has to be escaped inside a role or
+    text: some tokenizer would make it a control token.
     """
     turns, at = [], 0
     while at < len(formatted):
         found = _TURN.match(formatted, at)
-        if not found or any(c in found[1] for c in (START, END)) or any(c in found[2] for c in (START, END, BREAK)):
+        if not found or any("<|" in part for part in (*found[1].split(BREAK), found[2])):
             raise ValueError(f"no turn at character {at}")
         role = "\n".join(unescape(part) for part in found[1].split(BREAK))
         turns.append((role, unescape(found[2]), *found.span(2)))
