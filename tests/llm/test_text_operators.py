@@ -98,7 +98,7 @@ def test_control_strings_in_texts_are_escaped(control):
         formatted = chat.render("user", text)
         assert formatted.removeprefix("<|im_start|>user\n").removesuffix("<|im_end|>\n").count(control) == 0
         assert [t[:2] for t in chat.parse(formatted)] == [("user", text)]
-    assert chat.render(f"a{control}b", "").count(control) == (control != "<|br|>")
+    assert chat.render(f"a{control}b", "").count(control) == chat.render("ab", "").count(control)
     with pytest.raises(ValueError):
         chat.parse(f"<|im_start|>user\na {control} b<|im_end|>\n")
 
