@@ -23,6 +23,12 @@ def test_round_trip_and_partition_pruning(spark, scratch_dir):
     write_archive_text(lines, spread, tasks_per_slot=2)
     assert key(read_archive_text(spark, spread)) == key(lines)
 
+    by_size = os.path.join(scratch_dir, f"archive-{uuid.uuid4().hex}")
+    write_archive_text(lines.repartition(20), by_size, by_size=True)
+    assert key(read_archive_text(spark, by_size)) == key(lines)
+    files = [name for _, _, names in os.walk(by_size) for name in names if name.startswith("part-")]
+    assert len(files) == lines.select("days", "hours", "ten_min").distinct().count()
+
     days = sorted({r.days for r in lines.select("days").distinct().collect()})
     one_day = read_archive_text(spark, path, days[0], days[0])
     plan = one_day._jdf.queryExecution().executedPlan().toString()

@@ -54,6 +54,27 @@ def test_presence_table_versions(spark, scratch_dir):
     assert key(history) == [("a", "d1", "1"), ("a", "d1", "2"), ("b", "d2", "3")]
 
 
+def test_compaction_writes_changed_days_only(spark, scratch_dir):
+    history = _presence_rows(spark, [(u, f"2024-03-0{d}", "1") for u in "ab" for d in range(1, 6)])
+    root = os.path.join(scratch_dir, f"presence-{uuid.uuid4().hex}")
+    table = PresenceTable(root, history)
+    key = lambda df: sorted((r.userid, r.dt, r.time) for r in df.collect())
+    table.upsert(_presence_rows(spark, [("a", "2024-03-05", "2")]), 0)
+    table.compact(spark, 0)
+    table.upsert(_presence_rows(spark, [("c", "2024-03-04", "3"), ("a", "2024-03-05", "4")]), 1)
+    table.upsert(_presence_rows(spark, [("c", "2024-03-04", "5")]), 2)
+    table.compact(spark, 2)
+    table.compact(spark, 3)  # nothing new
+    written = sorted(f"{v}/{d}" for v in os.listdir(f"{root}/base") if "=" in v for d in os.listdir(f"{root}/base/{v}") if "=" in d)
+    assert written == ["version=0/day=2024-03-05", "version=2/day=2024-03-04", "version=2/day=2024-03-05"]
+    expected = {(r.userid, r.dt): "1" for r in history.collect()} | {("a", "2024-03-05"): "4", ("c", "2024-03-04"): "5"}
+    assert key(table.read(spark)) == sorted((*k, t) for k, t in expected.items())
+    table.publish(_presence_rows(spark, [("z", "2024-03-09", "9"), ("y", None, "8")]), 4)
+    table.upsert(_presence_rows(spark, [("z", "2024-03-09", "10")]), 5)
+    table.compact(spark, 5)
+    assert {(r.userid, r.dt, r.time) for r in table.read(spark).collect()} == {("z", "2024-03-09", "10"), ("y", None, "8")}
+
+
 def test_app_traffic_batches_apply_the_row_rule_across_batches(spark, scratch_dir):
     base = datetime(2024, 3, 1, 21, 0, 0)
     arrive = base + timedelta(hours=1)

@@ -71,5 +71,5 @@ def repaired_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root, lines = f"{work_dir(spark)}/archive-{uuid.uuid4().hex}", _lines(spark, tables_dir)
     write_archive_text(archive_quarantine(lines).drop("n_fields"), f"{root}/quarantine")
-    write_archive_text(refiled_lines(lines), f"{root}/lines")
+    write_archive_text(refiled_lines(lines), f"{root}/lines", by_size=True)
     return read_archive_text(spark, f"{root}/lines")

@@ -30,17 +30,21 @@ def read_archive_text(spark: SparkSession, path: str, first_day: str | None = No
 
 
 def write_archive_text(archive_rows: DataFrame, path: str, mode: str = "append",
-                       tasks_per_slot: int | None = None) -> None:
+                       tasks_per_slot: int | None = None, by_size: bool = False) -> None:
     """Write ``days, hours, ten_min, line`` rows as partitioned text files.
 
     By default there is no shuffle: each task writes one file per slot it
     holds, which stays few because topic data arrives clustered in time.  With
     ``tasks_per_slot`` the rows are first spread over that many tasks per slot
     (a salted shuffle), bounding the file count per folder even for unordered
-    input without letting one busy slot land on a single task.
+    input without letting one busy slot land on a single task.  ``by_size`` is for
+    rows in no order of time: adaptive execution gathers small slots and splits
+    large ones, so the number of files follows the size of the data.
     """
     rows = archive_rows
     if tasks_per_slot:
         salt = F.pmod(F.xxhash64("line"), F.lit(int(tasks_per_slot)))
         rows = rows.repartition(*ARCHIVE_PARTITIONS, salt)
+    if by_size:
+        rows = rows.hint("rebalance", *ARCHIVE_PARTITIONS)
     rows.write.mode(mode).partitionBy(*ARCHIVE_PARTITIONS).text(path)

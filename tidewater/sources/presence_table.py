@@ -7,10 +7,13 @@ new rows as delta ``version`` (``deltas/version=<v>/``) and then appends
 Readers merge on read: the newest delta row of each (dt, userid) replaces every
 base row with that key; all other base rows, duplicates included, stay.
 
-``compact`` writes the merged table as base ``version`` (``base/version=<v>/``)
-and commits ``(version, 'base')``; later reads start from it and skip older
-deltas.  ``publish`` commits a whole new table the same way.  The initial
-table (``presence_history``) is the base until the first compaction.
+``compact`` merges the deltas since the last compaction into the days that they
+change (``base/version=<v>/dt=<day>/``) and commits ``(version, 'day', <day>)`` for
+each; later reads take a day from its newest base and skip older deltas.  Days
+without changes are not written again, however long the table's history is.
+``publish`` commits a whole new table: all its days, and ``(version, 'table')``,
+which ends whatever came before.  The initial table (``presence_history``) is
+the base of all days that have no other.
 
 * all or nothing: a version is visible only once its manifest row exists;
 * readable throughout: committed files are never modified, and the initial
@@ -21,9 +24,10 @@ table (``presence_history``) is the base until the first compaction.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -32,7 +36,12 @@ from tidewater.sources.tables import TABLE_SCHEMAS, read_or_none
 
 PRESENCE_SCHEMA = TABLE_SCHEMAS["presence_history"]
 _VERSIONED_SCHEMA = StructType(PRESENCE_SCHEMA.fields + [StructField("version", LongType())])
-_MANIFEST_SCHEMA = "version bigint, kind string"
+_MANIFEST_SCHEMA = "version bigint, kind string, day string"
+
+
+def _day() -> Column:
+    """The folder of a row's day."""
+    return F.coalesce("dt", F.lit("none"))
 
 
 @dataclass
@@ -46,30 +55,35 @@ class PresenceTable:
     def manifest(self) -> str:
         return f"{self.root}/manifest"
 
-    def _committed(self, spark: SparkSession) -> list[tuple[int, str]]:
-        """Committed (version, kind) pairs: one small row per commit."""
+    def _committed(self, spark: SparkSession, max_base: int | None = None, max_delta: int | None = None) -> tuple[bool, dict[str, int], list[int]]:
+        """Whether the initial table still counts, the newest base version of each day, and the deltas after them."""
         manifest = read_or_none(spark, self.manifest, _MANIFEST_SCHEMA)
-        if manifest is None:
-            return []
-        rows = manifest.distinct().collect()
-        return sorted((r["version"], r["kind"]) for r in rows)
-
-    def _commit(self, spark: SparkSession, version: int, kind: str) -> None:
-        row = spark.createDataFrame([(int(version), kind)], _MANIFEST_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.manifest)
+        rows = [] if manifest is None else manifest.distinct().collect()
+        bases = [r for r in rows if r.kind != "delta" and (max_base is None or r.version <= max_base)]
+        whole = max((r.version for r in bases if r.kind == "table"), default=None)
+        days: dict[str, int] = {}
+        for row in bases:
+            if row.kind == "day" and (whole is None or row.version >= whole):
+                days[row.day] = max(row.version, days.get(row.day, row.version))
+        merged = max((r.version for r in bases), default=-1)
+        deltas = sorted(r.version for r in rows if r.kind == "delta" and r.version > merged and (max_delta is None or r.version <= max_delta))
+        return whole is None, days, deltas
+
+    def _commit(self, spark: SparkSession, version: int, kind: str, days: Iterable[str | None] = (None,)) -> None:
+        rows = spark.createDataFrame([(int(version), kind, day) for day in days], _MANIFEST_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(self.manifest)
 
     def read(self, spark: SparkSession, max_delta: int | None = None, max_base: int | None = None) -> DataFrame:
-        """The table as of committed deltas up to ``max_delta`` over the newest base up to ``max_base``."""
-        committed = self._committed(spark)
-        bases = [v for v, k in committed if k == "base" and (max_base is None or v <= max_base)]
-        base_version = max(bases) if bases else None
-        if base_version is None:
-            base = self.initial.select(*PRESENCE_COLUMNS)
-        else:
-            base = spark.read.schema(PRESENCE_SCHEMA).parquet(f"{self.root}/base/version={base_version}")
-            base = base.select(*PRESENCE_COLUMNS)
-        deltas = [v for v, k in committed if k == "delta"
-                  and (max_delta is None or v <= max_delta) and (base_version is None or v > base_version)]
+        """The table as of committed deltas up to ``max_delta`` over the newest bases up to ``max_base``."""
+        initial, days, deltas = self._committed(spark, max_base, max_delta)
+        base = self.initial.select(*PRESENCE_COLUMNS)
+        if not initial:
+            base = base.where("false")
+        elif days:
+            base = base.where(~_day().isin(list(days)))
+        if days:
+            paths = [f"{self.root}/base/version={version}/day={day}" for day, version in days.items()]
+            base = base.union(spark.read.schema(PRESENCE_SCHEMA).parquet(*paths).select(*PRESENCE_COLUMNS))
         if not deltas:
             return base
         changed = (
@@ -97,15 +111,27 @@ class PresenceTable:
         finally:
             rows.unpersist()
 
+    def _write_days(self, rows: DataFrame, version: int) -> list[str]:
+        """Write ``rows`` as bases of their days and return these."""
+        rows = rows.select(*PRESENCE_COLUMNS, F.lit(int(version)).cast("bigint").alias("version"), _day().alias("day"))
+        (rows.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("version", "day").parquet(f"{self.root}/base"))
+        written = read_or_none(rows.sparkSession, f"{self.root}/base/version={version}", f"{PRESENCE_SCHEMA.toDDL()}, day string")
+        return [] if written is None else [r.day for r in written.select("day").distinct().collect()]
+
     def publish(self, table: DataFrame, version: int) -> None:
         """Commit ``table`` as the whole presence table, base ``version``."""
-        (
-            table.select(*PRESENCE_COLUMNS).withColumn("version", F.lit(int(version)).cast("bigint"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version").parquet(f"{self.root}/base")
-        )
-        self._commit(table.sparkSession, version, "base")
+        spark = table.sparkSession
+        if days := self._write_days(table, version):
+            self._commit(spark, version, "day", days)
+        self._commit(spark, version, "table")
 
     def compact(self, spark: SparkSession, version: int) -> None:
-        """Merge deltas up to ``version`` into base ``version`` (reads only older bases)."""
-        self.publish(self.read(spark, max_delta=version, max_base=version - 1), version)
+        """Merge the deltas up to ``version`` into the days that they change (reads only older bases)."""
+        _, _, deltas = self._committed(spark, version - 1, version)
+        if not deltas:
+            return
+        changed = (spark.read.schema(PRESENCE_SCHEMA).parquet(*[f"{self.root}/deltas/version={v}" for v in deltas])
+                   .select(_day().alias("day")).distinct().collect())
+        rows = self.read(spark, max_delta=version, max_base=version - 1).where(_day().isin([r.day for r in changed]))
+        self._commit(spark, version, "day", self._write_days(rows, version))
