@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from tidewater.operators.heavy_hitters import heavy_hitters
+from tidewater.operators.heavy_hitters import HELD_WINDOWS, heavy_hitters, summarize
 from tidewater.plans.heavy_hitters import ip_heavy_hitters
 from tidewater.plans.traffic import decoded_messages
 from tidewater.functions.timing import window_end
@@ -61,3 +61,19 @@ def test_pruning_keeps_guarantee_with_few_counters(spark):
         e = est.get((w, item), 0)
         assert c - totals[w] / (k + 1) <= e <= c
     assert est[(start, "hot-a")] > 0 and est[(start, "hot-b")] > 0
+
+
+def test_tasks_hold_few_windows_and_no_task_ranks_one(spark):
+    # Made-up items over more windows than a task holds, each window met again after all others.
+    start = datetime(2024, 3, 1)
+    rows = [(start + timedelta(minutes=w), f"item-{i}") for _ in range(2) for w in range(3 * HELD_WINDOWS) for i in range(w % 3 + 1)]
+    items = spark.createDataFrame(rows, "window_end timestamp, item string").coalesce(1)
+    exact = {(r.window_end, r.item): r["count"] for r in items.groupBy("window_end", "item").count().collect()}
+    reported = heavy_hitters(items)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        assert {(r.window_end, r.item): r.est_hits for r in reported.collect()} == exact
+        assert summarize(items).where("item is null").count() == 6 * HELD_WINDOWS
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert "Window [" not in reported._jdf.queryExecution().executedPlan().toString()

@@ -1,18 +1,19 @@
 """Approximate heavy hitters per window with mergeable Misra-Gries summaries.
 
 A summary with ``k`` counters over ``N`` items under-counts each item by at
-most ``N / (k + 1)`` and never over-counts, and two summaries merge into one
-with the same guarantee (Agarwal et al., "Mergeable Summaries", PODS 2012):
-add the counters, subtract the (k+1)-th largest value from all of them and
-drop those that are no longer positive.
+most ``N / (k + 1)`` and never over-counts.  The same holds for the added
+counters of several summaries and all their items together, so summaries merge
+by plain addition (Agarwal et al., "Mergeable Summaries", PODS 2012, cut the sum
+back to ``k`` counters, which only a merge that must stay small needs).
 
 Plan:
 
 1. ``mapInPandas``: each task folds its rows, one Arrow batch at a time, into
-   one summary per window (memory: ``k + 1`` counters per window seen);
-2. the summaries of a window are merged in the JVM: counters are added with
-   partial aggregation before the shuffle, and one ranking per window finds
-   the (k+1)-th largest counter to subtract;
+   one summary per window; it holds ``HELD_WINDOWS`` of them at most and hands
+   all on when more windows come, so its memory has a bound however many
+   windows it meets;
+2. counters are added per window and item, partially before the shuffle and
+   spread over all tasks: no task sees a whole window;
 3. an item is reported when its estimate is at least ``report_share * N``.
 
 With ``k = 1000`` and ``report_share = 0.009`` every item holding at least 1%
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -34,6 +35,7 @@ from tidewater.session import ship_package
 
 DEFAULT_COUNTERS = 1000
 DEFAULT_REPORT_SHARE = 0.009
+HELD_WINDOWS = 64  # summaries that a task holds at a time
 
 SUMMARY_SCHEMA = StructType([
     StructField("window_end", TimestampType()),
@@ -53,6 +55,17 @@ def _prune(counts: pd.Series, k: int) -> pd.Series:
     return reduced[reduced > 0]
 
 
+def _rows(summaries: dict, totals: dict, task: int) -> pd.DataFrame:
+    """The counters of each window, and one row without an item that holds its number of items."""
+    parts = []
+    for w, counts in summaries.items():
+        parts.append(pd.DataFrame({"window_end": w, "_group": task, "item": counts.index.astype(object),
+                                   "cnt": counts.to_numpy(dtype="int64"), "total": 0}))
+        parts.append(pd.DataFrame({"window_end": [w], "_group": [task], "item": [None],
+                                   "cnt": [0], "total": [totals[w]]}))
+    return pd.concat(parts, ignore_index=True)
+
+
 def _summarize(k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
@@ -61,55 +74,35 @@ def _summarize(k: int):
         summaries: dict = {}
         totals: dict = {}
         for pdf in batches:
-            if pdf.empty:
-                continue
             for w, grp in pdf.groupby("window_end", sort=False):
+                if w not in summaries and len(summaries) == HELD_WINDOWS:
+                    yield _rows(summaries, totals, task)
+                    summaries, totals = {}, {}
                 counts = grp["item"].value_counts()
                 prev = summaries.get(w)
                 merged = counts if prev is None else prev.add(counts, fill_value=0)
                 summaries[w] = _prune(merged.astype("int64"), k)
                 totals[w] = totals.get(w, 0) + len(grp)
-        rows = []
-        for w, counts in summaries.items():
-            rows.append(pd.DataFrame({"window_end": w, "_group": task, "item": counts.index.astype(object),
-                                      "cnt": counts.to_numpy(dtype="int64"), "total": 0}))
-            rows.append(pd.DataFrame({"window_end": [w], "_group": [task], "item": [None],
-                                      "cnt": [0], "total": [totals[w]]}))
-        if rows:
-            yield pd.concat(rows, ignore_index=True)
+        if summaries:
+            yield _rows(summaries, totals, task)
     return run
 
 
-def _merge(summaries: DataFrame, k: int) -> DataFrame:
-    """Merge summaries per window in the JVM: add counters, then subtract the (k+1)-th largest.
-
-    Adding counters aggregates partially before the shuffle; the ranking only
-    sees one window's merged counters, at most ``tasks * k`` rows.
-    """
-    totals = summaries.groupBy("window_end").agg(F.sum("total").alias("_n"))
-    counters = (
-        summaries.where(F.col("item").isNotNull())
-        .groupBy("window_end", "item").agg(F.sum("cnt").alias("cnt"))
-    )
-    by_size = Window.partitionBy("window_end").orderBy(F.col("cnt").desc(), F.col("item"))
-    ranked = counters.withColumn("_rank", F.row_number().over(by_size))
-    cut = F.max(F.when(F.col("_rank") == k + 1, F.col("cnt"))).over(Window.partitionBy("window_end"))
-    reduced = ranked.withColumn("cnt", F.col("cnt") - F.coalesce(cut, F.lit(0))).where(F.col("cnt") > 0)
-    return reduced.join(totals, "window_end").select("window_end", "item", "cnt", "_n")
-
-
 def summarize(items: DataFrame, k: int = DEFAULT_COUNTERS) -> DataFrame:
     """Per-task summaries (``window_end, _group, item, cnt, total``) of ``window_end, item`` rows."""
     ship_package(items.sparkSession)
     return items.select("window_end", "item").mapInPandas(_summarize(k), SUMMARY_SCHEMA)
 
 
-def report(summaries: DataFrame, k: int = DEFAULT_COUNTERS,
-           report_share: float = DEFAULT_REPORT_SHARE) -> DataFrame:
-    """Merge any set of summaries and report items at or above ``report_share`` of their window."""
-    merged = _merge(summaries, k)
-    return merged.where(F.col("cnt") >= F.col("_n") * F.lit(report_share)).select(
-        "window_end", "item", F.col("cnt").alias("est_hits"))
+def report(summaries: DataFrame, report_share: float = DEFAULT_REPORT_SHARE) -> DataFrame:
+    """Add up any set of summaries and report items at or above ``report_share`` of their window."""
+    totals = summaries.groupBy("window_end").agg(F.sum("total").alias("_n"))
+    counters = (
+        summaries.where(F.col("item").isNotNull())
+        .groupBy("window_end", "item").agg(F.sum("cnt").alias("est_hits"))
+    )
+    return counters.join(totals, "window_end").where(
+        F.col("est_hits") >= F.col("_n") * F.lit(report_share)).select("window_end", "item", "est_hits")
 
 
 def heavy_hitters(items: DataFrame, k: int = DEFAULT_COUNTERS,
@@ -119,4 +112,4 @@ def heavy_hitters(items: DataFrame, k: int = DEFAULT_COUNTERS,
     ``items`` has ``window_end`` (timestamp) and ``item`` (string, non-NULL).
     Output: ``window_end, item, est_hits``.
     """
-    return report(summarize(items, k), k, report_share)
+    return report(summarize(items, k), report_share)

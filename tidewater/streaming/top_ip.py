@@ -55,5 +55,5 @@ class TopIpStream:
     def heavy_hitters(self, spark: SparkSession) -> DataFrame:
         """Reported IPs so far: ``window_end, ip, est_hits``."""
         summaries = read_batches(spark, self.summaries, SUMMARY_SCHEMA).drop(BATCH_COLUMN)
-        return report(summaries, self.k, self.report_share).select(
+        return report(summaries, self.report_share).select(
             "window_end", F.col("item").alias("ip"), "est_hits")
