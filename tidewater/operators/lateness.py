@@ -4,13 +4,16 @@ A row is late when some row that arrived earlier already carried an event time
 at or after the end of the row's window (plus an allowed delay).  That needs,
 for every row, the largest event time among all earlier arrivals: a prefix
 maximum over a global order.  A single unpartitioned window would put every
-row in one task, so the prefix is computed in two levels:
+row in one task, so the prefix is computed in levels:
 
-1. rows are cut into arrival-time slices; each slice's maximum is a small
-   partial aggregate (one row per slice);
-2. an exclusive running maximum over the slice table (one row per slice of
-   the arrival span, not per event) gives the maximum before each slice;
-3. inside each slice a running maximum over arrival order finishes the job.
+1. rows are cut into arrival-time slices of a second; each slice's maximum is
+   a small partial aggregate (one row per slice);
+2. ``SPAN`` slices make a span (68 minutes), whose maximum is the largest of theirs.
+   An exclusive running maximum over the spans, and one over the slices of each
+   span, give the maximum before each slice.  Only the spans meet in one task:
+   under 8,000 rows for a year of arrivals, however many events these hold;
+3. inside each slice a running maximum over arrival order finishes the job, so
+   even a micro-batch of 20 s is sorted by many tasks.
 
 The slice table is joined back; adaptive execution broadcasts it when its
 measured size is small and shuffles otherwise.
@@ -25,7 +28,19 @@ from pyspark.sql import functions as F
 from tidewater.functions.timing import arrival_batch, window_end
 from tidewater.sources.topic import ARRIVAL_ORDER
 
-DEFAULT_SLICE_MS = 60_000
+DEFAULT_SLICE_MS = 1_000
+SPAN = 4096  # slices of a span
+
+
+def _before_slices(slices: DataFrame) -> DataFrame:
+    """``_slice`` and ``_before``, the largest ``_slice_max`` of all earlier slices."""
+    slices = slices.withColumn("_span", F.shiftright("_slice", SPAN.bit_length() - 1))
+    earlier_spans = Window.orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy("_span").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    spans = slices.groupBy("_span").agg(F.max("_slice_max").alias("_span_max"))
+    spans = spans.select("_span", F.max("_span_max").over(earlier_spans).alias("_before_span"))
+    within = slices.withColumn("_in_span", F.max("_slice_max").over(earlier_slices))
+    return within.join(spans, "_span", "left").select("_slice", F.greatest("_before_span", "_in_span").alias("_before"))
 
 
 def with_prior_max(df: DataFrame, value_col: str, out: str = "prior_max",
@@ -46,13 +61,11 @@ def with_prior_max(df: DataFrame, value_col: str, out: str = "prior_max",
     if keep_input:
         sliced = sliced.persist(StorageLevel.MEMORY_AND_DISK)
     slice_max = sliced.groupBy("_slice").agg(F.max(value_col).alias("_slice_max"))
-    earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = slice_max.select("_slice", F.max("_slice_max").over(earlier_slices).alias("_before"))
     earlier_rows = (
         Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     )
     within = sliced.withColumn("_within", F.max(value_col).over(earlier_rows))
-    joined = within.join(prefix, "_slice", "left")
+    joined = within.join(_before_slices(slice_max), "_slice", "left")
     parts = [F.col("_before"), F.col("_within")] + ([carried] if carried is not None else [])
     return joined.withColumn(out, F.greatest(*parts)).drop("_slice", "_before", "_within")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.parse import strict_timestamp
 from tidewater.functions.text import word_tokens
 from tidewater.functions.timing import window_end
-from tidewater.operators.lateness import mark_late
+from tidewater.operators.lateness import DEFAULT_SLICE_MS, mark_late
 from tidewater.operators.tracker import valid_events, with_event_time
 from tidewater.operators.windows import busiest_per_window, windowed_count
 
@@ -94,7 +94,7 @@ def timed_valid_events(records: DataFrame) -> DataFrame:
 
 
 def on_time_app_counts(records: DataFrame, size_ms: int = APP_WINDOW_MS, delay_ms: int = 0,
-                       slice_ms: int = 60_000) -> DataFrame:
+                       slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
     """Per (appid, event-time window), valid events that were not late on arrival."""
     marked = mark_late(timed_valid_events(records), size_ms, delay_ms, slice_ms)
     return (
@@ -105,7 +105,7 @@ def on_time_app_counts(records: DataFrame, size_ms: int = APP_WINDOW_MS, delay_m
 
 
 def late_rows(records: DataFrame, size_ms: int = APP_WINDOW_MS, delay_ms: int = 0,
-              slice_ms: int = 60_000) -> DataFrame:
+              slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
     """Valid events dropped as late, with how far past their window's end the stream had moved."""
     marked = mark_late(timed_valid_events(records), size_ms, delay_ms, slice_ms)
     lateness = (F.unix_micros("prior_max") - F.unix_micros("window_end")) / F.lit(1000)

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType, TimestampType
 
-from tidewater.operators.lateness import mark_late
+from tidewater.operators.lateness import DEFAULT_SLICE_MS, mark_late
 from tidewater.operators.tracker import decoded_from, parse_messages, quarantined_from, rejected_from
 from tidewater.operators.traffic import APP_WINDOW_MS, timed_valid_events
 from tidewater.sources.topic import TOPIC_SCHEMA
@@ -65,7 +65,7 @@ class AppTrafficStream:
     root: str
     size_ms: int = APP_WINDOW_MS
     delay_ms: int = 0
-    slice_ms: int = 60_000
+    slice_ms: int = DEFAULT_SLICE_MS
 
     @property
     def windows(self) -> str:
