@@ -75,6 +75,24 @@ def test_compaction_writes_changed_days_only(spark, scratch_dir):
     assert {(r.userid, r.dt, r.time) for r in table.read(spark).collect()} == {("z", "2024-03-09", "10"), ("y", None, "8")}
 
 
+def test_presence_table_reads_few_files_after_many_batches(spark, scratch_dir):
+    history = _presence_rows(spark, [("a", "d1", "0")])
+    root = os.path.join(scratch_dir, f"presence-{uuid.uuid4().hex}")
+    table = PresenceTable(root, history)
+    for version in range(9):
+        table.upsert(_presence_rows(spark, [("a", f"d{version % 2}", str(version))]), version)
+        if version % 3 == 2:
+            table.compact(spark, version)
+            # A failure before the micro-batch's own commit runs both steps again.
+            table.upsert(_presence_rows(spark, [("a", f"d{version % 2}", str(version))]), version)
+            table.compact(spark, version)
+    table.upsert(_presence_rows(spark, [("b", "d1", "9")]), 9)
+    assert sorted((r.userid, r.dt, r.time) for r in table.read(spark).collect()) == [("a", "d0", "8"), ("a", "d1", "7"), ("b", "d1", "9")]
+    stored = lambda folder: [f for f in os.listdir(f"{root}/{folder}") if f.endswith(".parquet")]
+    assert sorted(os.listdir(f"{root}/states")) == ["slot-0", "slot-1"]
+    assert len(stored("states/slot-0")) == len(stored("states/slot-1")) == len(stored("log/after-8")) == 1
+
+
 def test_app_traffic_batches_apply_the_row_rule_across_batches(spark, scratch_dir):
     base = datetime(2024, 3, 1, 21, 0, 0)
     arrive = base + timedelta(hours=1)
