@@ -21,6 +21,7 @@ GEOFENCE_KM = 5.0
 MAX_BROADCAST_STORES = 1_000_000
 # Most members of a micro-batch that are broadcast to find their profiles.
 MAX_BROADCAST_MEMBERS = 1_000_000
+MAX_NAMED_MEMBERS = 2_000
 
 PROFILE_FIELDS = (
     "fmanager", "phonenumber", "fmemberlevel", "fuserlevel", "fphoto", "fsbabyage",
@@ -112,10 +113,19 @@ def enrich_with_profiles(members: DataFrame, profiles: DataFrame, batch_ms: int
     return joined.select(*cols)
 
 
-def profiles_of(members: DataFrame, profiles: DataFrame, max_broadcast_members: int = MAX_BROADCAST_MEMBERS) -> DataFrame:
-    """Profiles of the given members only: a few members are sent to the profile table, not the table to them."""
-    ids = _small_side(members.select(F.col("userid").alias("usrid")).distinct(), max_broadcast_members)
-    return profiles.join(ids, "usrid", "left_semi")
+def profiles_of(members: DataFrame, profiles: DataFrame, max_named: int = MAX_NAMED_MEMBERS,
+                max_broadcast_members: int = MAX_BROADCAST_MEMBERS) -> DataFrame:
+    """Profiles of the given members only.
+
+    Up to ``max_named`` members are named in a filter, which reaches the scan: a table
+    bucketed by member id (``sources.profiles``) opens only their buckets.  More are
+    sent to the profile table, or joined by shuffle beyond ``max_broadcast_members``.
+    """
+    ids = members.select(F.col("userid").alias("usrid")).distinct()
+    named = [r.usrid for r in ids.limit(max_named + 1).collect()]
+    if len(named) <= max_named:
+        return profiles.where(F.col("usrid").isin(named))
+    return profiles.join(_small_side(ids, max_broadcast_members), "usrid", "left_semi")
 
 
 def with_home_store(events: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@
 Kafka jobs need the Spark Kafka connector on the classpath.  Line jobs
 (``sensor-averages``, ``word-counts``) read text files landing under
 ``--lines``.  Profiles, stores and the initial presence table are read from
-``--tables`` (one Parquet dataset per table).
+``--tables`` (one Parquet dataset per table).  ``--profiles`` names a catalog
+table or view to use for the profiles instead, such as one that
+``sources.profiles.save_profiles`` bucketed by member id.
 """
 
 from __future__ import annotations
@@ -39,6 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--max-offsets-per-trigger", type=int, help="bound on messages per micro-batch")
     parser.add_argument("--lines", help="folder where text lines land")
     parser.add_argument("--tables", help="folder of stored dimension tables (presence job)")
+    parser.add_argument("--profiles", help="catalog table or view of member profiles (presence job)")
     parser.add_argument("--platform", help="only this platform code (ip-traffic)")
     parser.add_argument("--delay-ms", type=int, default=0, help="allowed event-time delay (app-traffic)")
     parser.add_argument("--trigger", default="20 seconds", help="micro-batch interval")
@@ -74,7 +77,7 @@ def main(argv: list[str] | None = None) -> None:
                                                    f"{root}/checkpoint", platform=args.platform, trigger=trigger)
         else:
             # Read for every micro-batch, so changed members and stores are seen without a restart.
-            job = PresenceStream(root, lambda: read_table(spark, args.tables, "member_profiles"),
+            job = PresenceStream(root, lambda: spark.table(args.profiles) if args.profiles else read_table(spark, args.tables, "member_profiles"),
                                  lambda: read_table(spark, args.tables, "store_sites"),
                                  read_table(spark, args.tables, "presence_history"))
             queries = job.start(topic, trigger=trigger)
