@@ -21,7 +21,7 @@ GEOFENCE_KM = 5.0
 MAX_BROADCAST_STORES = 1_000_000
 # Most members of a micro-batch that are broadcast to find their profiles.
 MAX_BROADCAST_MEMBERS = 1_000_000
-MAX_NAMED_MEMBERS = 2_000
+MAX_NAMED_MEMBERS = 200  # building the filter takes over a millisecond a member
 
 PROFILE_FIELDS = (
     "fmanager", "phonenumber", "fmemberlevel", "fuserlevel", "fphoto", "fsbabyage",
@@ -122,10 +122,10 @@ def profiles_of(members: DataFrame, profiles: DataFrame, max_named: int = MAX_NA
     sent to the profile table, or joined by shuffle beyond ``max_broadcast_members``.
     """
     ids = members.select(F.col("userid").alias("usrid")).distinct()
-    named = [r.usrid for r in ids.limit(max_named + 1).collect()]
-    if len(named) <= max_named:
-        return profiles.where(F.col("usrid").isin(named))
-    return profiles.join(_small_side(ids, max_broadcast_members), "usrid", "left_semi")
+    found = ids.count()
+    if found <= max_named:
+        return profiles.where(F.col("usrid").isin([r.usrid for r in ids.collect()]))
+    return profiles.join(F.broadcast(ids) if found <= max_broadcast_members else ids, "usrid", "left_semi")
 
 
 def with_home_store(events: DataFrame, profiles: DataFrame) -> DataFrame:
