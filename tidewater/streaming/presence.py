@@ -15,8 +15,11 @@ arrive, the retained buckets are folded again from there, and buckets that
 fall behind the delay are folded into that base and forgotten.  Rows are
 reduced to bucket frontiers before the shuffle and again chunk by chunk, so a
 very active member never needs all of its micro-batch rows in memory at once.
-State expires 24 h of broker time after the key's newest event; the day is
-part of the key, so expiry only frees memory.
+
+Handing a key and its state to Python costs far more than throttling a member,
+so the members of a day share a fixed number of keys, the slots.  State expires
+24 h of broker time after a slot's newest event; the day is part of the key, so
+expiry only frees memory.
 """
 
 from __future__ import annotations
@@ -24,8 +27,9 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,17 +67,15 @@ _WINNER_SCHEMA = StructType([
     StructField("last_seen", LongType()),
     StructField("accepted_batches", LongType()),
 ])
-# base: accepted time before the oldest retained bucket; done: winners among
-# buckets already dropped from the history; hist: frontier rows of the retained
-# buckets (JSON); last: the winner emitted last (JSON).
-_STATE_SCHEMA = StructType([
-    StructField("base", LongType()),
-    StructField("done", LongType()),
-    StructField("hist", StringType()),
-    StructField("last", StringType()),
-])
+# The members of a slot as a JSON object.  The value of each member is JSON text again, so
+# those without new events are carried over unread.  It holds base: accepted time before the
+# oldest retained bucket; done: winners among buckets already dropped from the history; hist:
+# frontier rows of the retained buckets; last: the winner emitted last.
+_STATE_SCHEMA = StructType([StructField("members", StringType())])
+SLOTS = 1024  # per day; the state in a checkpoint depends on it
 _HIST_COLUMNS = ["batch", "arrival_us", "kafka_partition", "kafka_offset", "fronttime", "coordinate"]
 _ORDER = ["arrival_us", "kafka_partition", "kafka_offset"]
+_BUCKET, _ARRIVAL, _FRONTTIME = itemgetter(0), itemgetter(0, 1, 2, 3), itemgetter(4)  # of rows with these columns
 
 
 def _frontier(rows: pd.DataFrame) -> pd.DataFrame:
@@ -87,69 +89,69 @@ def _frontier(rows: pd.DataFrame) -> pd.DataFrame:
     return rows[keep.to_numpy()]
 
 
-def _plain(value):
-    """JSON form of numpy scalars kept in the state."""
-    return value.item()
+def _member_frontier(rows: list[list]) -> list[list]:
+    """The frontier of one member's rows, in order of bucket and arrival."""
+    kept, bucket, later_max = [], None, None
+    for row in sorted(rows, key=_ARRIVAL, reverse=True):
+        if _BUCKET(row) != bucket or _FRONTTIME(row) > later_max:
+            kept.append(row)
+            bucket, later_max = _BUCKET(row), _FRONTTIME(row)
+    return kept[::-1]
 
 
-def _fold(rows: pd.DataFrame, base, gap_ms: int) -> list[tuple]:
+def _fold(rows: list[list], base: int | None, gap_ms: int) -> list[list]:
     """Winners of the buckets in ``rows`` (sorted by bucket, then arrival) from state ``base``."""
     winners = []
-    state = base
-    for _, bucket_rows in rows.groupby("batch", sort=True):
-        ft = bucket_rows["fronttime"].to_numpy()
-        ok = np.ones(len(bucket_rows), dtype=bool) if state is None else (ft - state) > gap_ms
-        if ok.any():
-            w = bucket_rows[ok].iloc[-1]
-            winners.append(tuple(w[c].item() if hasattr(w[c], "item") else w[c] for c in _HIST_COLUMNS))
-            state = int(w["fronttime"])
+    for _, bucket_rows in groupby(rows, key=_BUCKET):
+        accepted = [r for r in bucket_rows if base is None or _FRONTTIME(r) - base > gap_ms]
+        if accepted:
+            winners.append(accepted[-1])
+            base = _FRONTTIME(accepted[-1])
     return winners
 
 
 def _throttle(gap_ms: int, horizon: int):
-    """State function: refold the retained buckets whenever rows arrive, in any bucket order."""
+    """State function: refold the retained buckets of every member with new rows, in any bucket order."""
     def step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        dt, userid = key
+        dt, _ = key
         if state.hasTimedOut:
             state.remove()
             return
-        base, done, hist, last = None, 0, None, None
-        if state.exists:
-            base, done, hist_json, last = state.get
-            if hist_json:
-                hist = pd.DataFrame(json.loads(hist_json), columns=_HIST_COLUMNS)
-        parts = [] if hist is None else [hist.assign(dt=dt, userid=userid)]
+        members = json.loads(state.get[0]) if state.exists else {}
+        active: dict[str, list] = {}
         newest_us = None
         for chunk in chunks:
-            if len(chunk):
-                parts.append(_frontier(chunk)[["dt", "userid", *_HIST_COLUMNS]])
-                top = int(chunk["arrival_us"].max())
-                newest_us = top if newest_us is None else max(newest_us, top)
-        if not parts:
+            if not len(chunk):
+                continue
+            arrived: dict[str, list[list]] = {}
+            for userid, *row in zip(*(chunk[c].tolist() for c in ("userid", *_HIST_COLUMNS))):
+                arrived.setdefault(userid, []).append(row)
+            for userid, rows in arrived.items():
+                if userid not in active:
+                    active[userid] = json.loads(members[userid]) if userid in members else [None, 0, [], None]
+                active[userid][2] = _member_frontier(active[userid][2] + rows)
+            top = int(chunk["arrival_us"].max())
+            newest_us = top if newest_us is None else max(newest_us, top)
+        if not active:
             return
-        rows = _frontier(pd.concat(parts, ignore_index=True))
-        rows = rows.sort_values(["batch", *_ORDER], kind="mergesort")
-        # Buckets behind the horizon can no longer receive rows (the watermark drops them):
-        # fold them into the base and forget their rows.
-        cutoff = int(rows["batch"].max()) - horizon
-        old, kept = rows[rows["batch"] < cutoff], rows[rows["batch"] >= cutoff]
-        old_winners = _fold(old, base, gap_ms)
-        if old_winners:
-            base, done = int(old_winners[-1][4]), done + len(old_winners)
-        winners = _fold(kept, base, gap_ms)
-        latest = winners[-1] if winners else (old_winners[-1] if old_winners else None)
-        hist_json = json.dumps(kept[_HIST_COLUMNS].values.tolist(), default=_plain)
-        latest_json = None if latest is None else json.dumps(list(latest), default=_plain)
-        state.update((base, done, hist_json, latest_json if latest is not None else last))
-        if newest_us is not None:
-            state.setTimeoutTimestamp(newest_us // 1000 + STATE_TIMEOUT_MS)
-        if latest is not None and latest_json != last:
-            b, arrival, partition, offset, fronttime, coordinate = latest
-            yield pd.DataFrame([{
-                "dt": dt, "userid": userid, "batch": b, "arrival_us": arrival, "kafka_partition": partition,
-                "kafka_offset": offset, "fronttime": fronttime, "coordinate": coordinate,
-                "last_seen": fronttime, "accepted_batches": done + len(winners),
-            }])
+        changed = []
+        for userid, (base, done, rows, last) in active.items():
+            # Buckets behind the horizon can no longer receive rows (the watermark drops them):
+            # fold them into the base and forget their rows.
+            cutoff = _BUCKET(rows[-1]) - horizon
+            old_winners = _fold([r for r in rows if _BUCKET(r) < cutoff], base, gap_ms)
+            if old_winners:
+                base, done = _FRONTTIME(old_winners[-1]), done + len(old_winners)
+            kept = [r for r in rows if _BUCKET(r) >= cutoff]
+            winners = _fold(kept, base, gap_ms)
+            latest = (winners or old_winners or [last])[-1]
+            members[userid] = json.dumps([base, done, kept, latest])
+            if latest != last:
+                changed.append((dt, userid, *latest, _FRONTTIME(latest), done + len(winners)))
+        state.update((json.dumps(members),))
+        state.setTimeoutTimestamp(newest_us // 1000 + STATE_TIMEOUT_MS)
+        if changed:
+            yield pd.DataFrame(changed, columns=_WINNER_SCHEMA.names)
     return step
 
 
@@ -179,7 +181,7 @@ def throttled_updates(member_events: DataFrame, gap_ms: int = GAP_MS, delay: str
     Each input chunk is first reduced to its batch frontiers (stateless, before
     the shuffle), so a very active member sends a few rows per chunk, not all
     of its events, to the task holding its state.  The watermark on broker
-    time drives state expiry (24 h after a key's newest event); events more
+    time drives state expiry (24 h after a slot's newest event); events more
     than ``delay`` behind the newest broker time are dropped as late.
     """
     ship_package(member_events.sparkSession)
@@ -190,7 +192,8 @@ def throttled_updates(member_events: DataFrame, gap_ms: int = GAP_MS, delay: str
     )
     reduced = slim.mapInPandas(_local_frontiers, _SLIM_SCHEMA).withWatermark("kafka_ts", delay)
     horizon = -(-_interval_ms(delay) // BATCH_MS) + 1
-    return reduced.groupBy("dt", "userid").applyInPandasWithState(
+    slots = reduced.withColumn("slot", F.pmod(F.xxhash64("userid"), F.lit(SLOTS)))
+    return slots.groupBy("dt", "slot").applyInPandasWithState(
         _throttle(gap_ms, horizon), _WINNER_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout,
     )
 
