@@ -9,6 +9,7 @@ from tidewater.operators.presence import PRESENCE_COLUMNS
 from tidewater.sources.presence_table import PresenceTable
 from tidewater.sources.topic import from_kafka_records
 from tidewater.streaming.app_traffic import AppTrafficStream
+from tidewater.streaming.presence import SLOTS, throttled_updates
 
 TOPIC = "topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, msg_key string, msg_value string"
 
@@ -136,3 +137,21 @@ def test_bounded_delay_closes_window_at_end_plus_delay(spark, scratch_dir):
     job.process(batch(2, 13_500), 2)
     closed = [(r.window_end - base).seconds for r in job.window_counts(spark, include_open=False).collect()]
     assert closed == [10]
+
+
+def test_members_share_the_keys_of_the_throttle(spark, scratch_dir):
+    """Made-up events, two of each member: the state has far fewer keys than the day has members."""
+    root, members = os.path.join(scratch_dir, f"throttle-{uuid.uuid4().hex}"), 3 * SLOTS
+    events = spark.range(2 * members).selectExpr(
+        "'2024-03-01' dt", f"concat('member-', id % {members}) userid", f"id div {members} batch",
+        f"timestamp_seconds(1709280000 + 20 * (id div {members})) kafka_ts", "0 kafka_partition", "id kafka_offset",
+        f"1709280000000 + 200000 * (id div {members}) * (1 + id % 2) fronttime", "'31.2,121.4' coordinate")
+    events.write.parquet(f"{root}/events")
+    seen = []
+    query = (throttled_updates(spark.readStream.schema(events.schema).parquet(f"{root}/events")).writeStream.outputMode("update")
+             .foreachBatch(lambda rows, _: seen.extend(rows.collect())).option("checkpointLocation", f"{root}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert {r.userid: r.accepted_batches for r in seen} == {f"member-{i}": 1 + i % 2 for i in range(members)}
+    assert len(seen) == members
+    assert max(p.stateOperators[0].numRowsTotal for p in query.recentProgress) <= SLOTS
