@@ -20,6 +20,14 @@ def docs_of(spark, texts, **columns):
     return spark.createDataFrame(rows, "doc_id long, text string, n_words string").repartition(3)
 
 
+def test_western_text_is_cut_without_the_library():
+    config = bpe.read_tokenizer()
+    encoder, text = bpe.PrefixEncoder(config), "L'Été où ÇA\tva, 12 Straßen ×3! It'S"
+    encoder.normalize = None
+    ids = Tokenizer.from_str(config).encode(text, add_special_tokens=False).ids
+    assert memoryview(encoder.encode(text)).cast("i").tolist() == ids
+
+
 def test_encoding_equals_the_library(spark):
     config = bpe.read_tokenizer()
     library = Tokenizer.from_str(config)

@@ -12,13 +12,13 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,8 +27,10 @@ from tidewater.llm.words import texts
 from tidewater.session import ship_package
 
 END = "\n"  # stands for the end-of-word suffix; byte-level characters never include it
-KEPT_BYTES = 64 << 20  # words and their encodings that a worker remembers before it starts anew
-_ENTRY_BYTES = 200     # what an entry takes besides its word and ids
+KEPT_BYTES = 64 << 20  # pieces and their encodings that a worker remembers before it starts anew
+_ENTRY_BYTES = 200     # what an entry takes besides its piece and ids
+_KEPT_PAIRS = 300_000  # pairs of tokens that it remembers, of about 100 bytes each
+_WESTERN = "\t-\r -~\u00C0-\u00FF"  # white space, printable ASCII and letters of western Europe
 
 
 class PrefixEncoder:
@@ -52,14 +54,19 @@ class PrefixEncoder:
             left, right = self._own(left), self._own(right)
             self.merges.setdefault((ids[left], ids[right]), (rank, ids[left + right]))
         self.base = {token: i for token, i in ids.items() if len(token.removesuffix(END)) == 1}
-        self.words: dict[bytes, bytes] = {}  # encodings as 32-bit ids
-        self.pieces: dict[str, list[int]] = {}
-        self.fits: dict[tuple[int, int], bool] = {}
+        # Encodings as 32-bit ids, by pieces as they stand in lower-cased western text, and by those in byte-level characters.
+        self.western: dict[str, bytes] = {}
+        self.byte_level: dict[str, bytes] = {}
+        self.fits: dict[int, bool] = {}
+        self.size = max(ids.values()) + 1
         self.kept = 0
         longest_first = sorted(self.special, key=len, reverse=True)
         self.cut_special = re.compile(f"({'|'.join(map(re.escape, longest_first))})").split if self.special else lambda word: [word]
-        # In printable ASCII the library's steps come to this; other words go through the library.
-        self.ascii_pieces = regex.compile(json.loads(config)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        # In western text the library's steps come to this; any other text goes through the library.
+        pattern = json.loads(config)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.western_pieces = re.compile(pattern.replace(r"\p{L}", "a-zß-öø-ÿ").replace(r"\p{N}", "0-9")).findall
+        self.is_foreign = re.compile(f"[^{_WESTERN}]").search
+        self.to_byte_level = {i: self.split(chr(i))[0][0] for i in range(0xC0, 0x100)}
         self.made: dict[int, int] = dict.fromkeys(self.base.values(), -1)  # when merging makes a token, by rank
         self.parts: dict[int, tuple[int, int]] = {}                         # and what it makes it of
         self.endings = ahocorasick.Automaton()
@@ -124,7 +131,7 @@ class PrefixEncoder:
                     before = last[start]
                     if before is None:
                         continue
-                    pair = before, token
+                    pair = before * self.size + token
                     fit = fits.get(pair)
                     if fit is None:
                         fit = fits[pair] = self.fit(before, token)
@@ -137,34 +144,30 @@ class PrefixEncoder:
             at = starts[at]
         return out[::-1]
 
-    def word(self, word: str) -> list[int]:
-        """Token ids of a run without white space; such runs are encoded independently."""
-        out: list[int] = []
-        for i, part in enumerate(self.cut_special(word)):
+    def encode(self, text: str) -> bytes:
+        """Token ids of a text, as 32-bit integers."""
+        out: list[bytes] = []
+        for i, part in enumerate(self.cut_special(text)):
             if i % 2:
-                out.append(self.special[part])
+                out.append(array("i", [self.special[part]]).tobytes())
                 continue
-            plain = part.isascii() and part.isprintable()
-            for piece in self.ascii_pieces(part.lower()) if plain else [piece for piece, _ in self.split(self.normalize(part))]:
-                known = self.pieces.get(piece)
-                if known is None:
-                    known = self.pieces[piece] = self.piece(piece)
-                    self.kept += len(piece) + 8 * len(known) + _ENTRY_BYTES
-                out += known
-        return out
-
-    def encode(self, text: bytes) -> bytes:
-        """Token ids of a text in UTF-8, as 32-bit integers."""
-        words = text.split()
-        for word in set(words).difference(self.words):
-            found = self.words[word] = np.array(self.word(word.decode()), dtype=np.int32).tobytes()
-            self.kept += len(word) + len(found) + _ENTRY_BYTES
-        ids = b"".join(map(self.words.__getitem__, words))
-        if self.kept + _ENTRY_BYTES * len(self.fits) > KEPT_BYTES:
-            for known in (self.words, self.pieces, self.fits):
-                known.clear()
+            if self.is_foreign(part):
+                known, pieces = self.byte_level, [piece for piece, _ in self.split(self.normalize(part))]
+                new = {piece: piece for piece in set(pieces).difference(known)}
+            else:
+                known, pieces = self.western, self.western_pieces(part.lower())
+                new = {piece: piece if piece.isascii() else piece.translate(self.to_byte_level) for piece in set(pieces).difference(known)}
+            for piece, characters in new.items():
+                found = known[piece] = array("i", self.piece(characters)).tobytes()
+                self.kept += len(piece) + len(found) + _ENTRY_BYTES
+            out.extend(map(known.__getitem__, pieces))
+        if self.kept > KEPT_BYTES:
+            self.western.clear()
+            self.byte_level.clear()
             self.kept = 0
-        return ids
+        if len(self.fits) > _KEPT_PAIRS:
+            self.fits.clear()
+        return b"".join(out)
 
 
 @lru_cache(maxsize=1)
@@ -193,7 +196,7 @@ def encoded(docs: DataFrame, config: str) -> DataFrame:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_of(shared.value)
         for batch in batches:
-            found = [encoder.encode(text) for text in texts(batch)]
+            found = [encoder.encode(text.decode()) for text in texts(batch)]
             ends = np.cumsum([0] + [len(f) // 4 for f in found], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))]))
 
