@@ -9,7 +9,7 @@ from tidewater.operators.presence import PRESENCE_COLUMNS
 from tidewater.sources.presence_table import PresenceTable
 from tidewater.sources.topic import from_kafka_records
 from tidewater.streaming.app_traffic import AppTrafficStream
-from tidewater.streaming.presence import SLOTS, throttled_updates
+from tidewater.streaming.presence import SLOTS, PresenceStream, throttled_updates
 
 TOPIC = "topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, msg_key string, msg_value string"
 
@@ -155,3 +155,20 @@ def test_members_share_the_keys_of_the_throttle(spark, scratch_dir):
     assert {r.userid: r.accepted_batches for r in seen} == {f"member-{i}": 1 + i % 2 for i in range(members)}
     assert len(seen) == members
     assert max(p.stateOperators[0].numRowsTotal for p in query.recentProgress) <= SLOTS
+
+
+def test_presence_state_has_its_own_partitions_and_needs_no_empty_batches(spark, scratch_dir):
+    root = os.path.join(scratch_dir, f"presence-{uuid.uuid4().hex}")
+    message = json.dumps({"userid": "1000000001", "fronttime": 1709326800000})  # made up for the test
+    spark.createDataFrame([("trk", 0, 1, datetime(2024, 3, 1, 21, 0), None, message)], TOPIC).write.parquet(f"{root}/landing")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    rows = []
+    job = PresenceStream(f"{root}/job", None, None, None, state_partitions=3)
+    queries = job.start(spark.readStream.schema(TOPIC).parquet(f"{root}/landing"), trigger={"availableNow": True},
+                        upsert=lambda winners, _: rows.extend(winners.select("userid", "fronttime").collect()))
+    for query in queries:
+        query.awaitTermination()
+    assert [tuple(r) for r in rows] == [("1000000001", 1709326800000)]
+    assert [p.numInputRows for p in queries[0].recentProgress] == [1]
+    assert queries[0].recentProgress[0].stateOperators[0].numShufflePartitions == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before

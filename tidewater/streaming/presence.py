@@ -19,7 +19,11 @@ very active member never needs all of its micro-batch rows in memory at once.
 Handing a key and its state to Python costs far more than throttling a member,
 so the members of a day share a fixed number of keys, the slots.  State expires
 24 h of broker time after a slot's newest event; the day is part of the key, so
-expiry only frees memory.
+expiry only frees memory.  It waits for the next micro-batch with messages.
+
+Every partition of the state costs each micro-batch a Python task and a commit,
+over half a second together even if it holds nothing.  So their number follows
+the cores (``state_partitions``), not the session's shuffle partitions.
 """
 
 from __future__ import annotations
@@ -39,7 +43,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from tidewater.operators import presence as ops
 from tidewater.operators.throttle import GAP_MS
 from tidewater.operators.tracker import ARRIVAL_COLUMNS, decode_tracker, decoded_from, parse_messages, quarantined_from
-from tidewater.session import ship_package
+from tidewater.session import settings, ship_package
 from tidewater.sources.presence_table import PresenceTable
 from tidewater.streaming.sinks import BATCH_COLUMN, read_batch, read_batches, write_batch
 
@@ -215,6 +219,9 @@ class PresenceStream:
     Every micro-batch appends its changed rows as a delta; every
     ``compact_every`` batches the deltas are merged into a new base, so reads
     never have to merge more than that many deltas.
+
+    ``state_partitions`` is how many tasks share the throttle's state, a few per
+    core.  A checkpoint keeps the number that it was made with.
     """
 
     root: str
@@ -223,6 +230,7 @@ class PresenceStream:
     history: DataFrame
     compact_every: int = 180
     delay: str = ARRIVAL_DELAY
+    state_partitions: int = 48
 
     @property
     def table(self) -> PresenceTable:
@@ -304,7 +312,9 @@ class PresenceStream:
         )
         if trigger:
             writer = writer.trigger(**trigger)
-        main = writer.start()
+        with settings(topic.sparkSession, {"spark.sql.shuffle.partitions": str(self.state_partitions),
+                                           "spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+            main = writer.start()
         if "read_ts" not in topic.columns:
             topic = topic.withColumn("read_ts", F.current_timestamp())
         side = topic.writeStream.foreachBatch(self.set_aside).option("checkpointLocation", f"{self.checkpoint}/set_aside")
