@@ -220,3 +220,15 @@ def test_nothing_to_learn_from(spark):
     assert languages.identify_languages(docs_of(spark, ["abc"]), languages.fit_languages(empty)).first().lang_pred == "und"
     model = toxicity.fit_toxicity(empty)
     assert toxicity.score_toxicity(docs_of(spark, ["you idiot"]), model).first().score > 0.5
+
+
+def test_fertility_is_the_same_from_remembered_and_forgotten_words(monkeypatch):
+    vocabularies = queries.read_vocabulary("piece_bpe_32k.model"), queries.read_vocabulary("byte_bpe_multi_50k.tiktoken")
+    texts = [b"the cat saw the dog", b"a dog barked at the cat", "der Hund 犬 sah the cat".encode(), b"the cat saw the dog"]
+    measure = lambda counter, text: counter.measure(text.split(), len(text.decode()))
+    alone = [measure(fertility.Fertility(*vocabularies), text) for text in texts]
+    shared = fertility.Fertility(*vocabularies)
+    assert [measure(shared, text) for text in texts] == alone
+    monkeypatch.setattr(fertility, "KEPT_WORDS", 3)
+    assert [measure(shared, text) for text in texts] == alone
+    assert len(shared.known) <= 3 + 6

@@ -63,31 +63,49 @@ class Fertility:
         self.is_byte = np.array([self.pieces.is_byte(i) or self.pieces.is_unknown(i) for i in range(self.pieces.vocab_size())])
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, byte_ranks.splitlines())}
         self.bytes = tiktoken.Encoding("byte_pairs", pat_str=r"\p{L}+|\p{N}+|[^\p{L}\p{N}]+", mergeable_ranks=ranks, special_tokens={})
-        self.known: dict[bytes, tuple[list[int], int]] = {}
-
-    def measure(self, words: list[bytes], hashes: np.ndarray, chars: int) -> tuple[int, float, float, float]:
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[bytes, int] = {}  # row of each word in ``found``
+        self.found = np.empty((0, 3), dtype=np.int64)  # first token in ``ids``, number of tokens, number of byte-pair tokens
+        self.ids, self.n_ids = np.empty(0, dtype=np.int32), 0
+
+    def _learn(self, words: list[bytes]) -> None:
+        texts = [w.decode() for w in words]
+        pieces = self.pieces.encode(texts, num_threads=1)
+        lengths = np.fromiter(map(len, pieces), dtype=np.int64, count=len(words))
+        by_bytes = [len(self.bytes.encode_ordinary(t)) for t in texts]
+        n_known, n_new = len(self.known), int(lengths.sum())
+        self.found = _with_rows(self.found, n_known, np.column_stack([self.n_ids + np.cumsum(lengths) - lengths, lengths, by_bytes]))
+        self.ids = _with_rows(self.ids, self.n_ids, np.fromiter(chain.from_iterable(pieces), dtype=np.int32, count=n_new))
+        self.n_ids += n_new
+        self.known.update(zip(words, range(n_known, n_known + len(words))))
+
+    def measure(self, words: list[bytes], chars: int) -> tuple[int, float, float, float]:
         """Tokens, characters per token under the vocabulary that fits better, byte share and entropy."""
         if not words:
             return 0, 0.0, 0.0, 0.0
-        _, first, times = np.unique(hashes, return_index=True, return_counts=True)
-        distinct = [words[i] for i in first.tolist()]
         if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        if new := [w for w in distinct if w not in self.known]:
-            texts = [w.decode() for w in new]
-            self.known.update(zip(new, zip(self.pieces.encode(texts, num_threads=1), (len(self.bytes.encode_ordinary(t)) for t in texts))))
-        found = [self.known[w] for w in distinct]
-        lengths = np.array([len(ids) for ids, _ in found])
-        ids = np.fromiter(chain.from_iterable(ids for ids, _ in found), dtype=np.int64, count=int(lengths.sum()))
-        weights = np.repeat(times, lengths)
-        n_tokens = int(weights.sum())
-        by_bytes = int((np.array([n for _, n in found]) * times).sum())
-        counts = np.bincount(ids, weights=weights)
+            self._forget()
+        if new := set(words).difference(self.known):
+            self._learn(list(new))
+        first, lengths, by_bytes = self.found[np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))].T
+        n_tokens, by_bytes = int(lengths.sum()), int(by_bytes.sum())
+        places = np.repeat(first - np.cumsum(lengths) + lengths, lengths) + np.arange(n_tokens)
+        counts = np.bincount(self.ids[places], minlength=len(self.is_byte))
         shares = counts[counts > 0] / max(1, n_tokens)
-        return (n_tokens, chars / max(1, min(n_tokens or by_bytes, by_bytes)), float(weights[self.is_byte[ids]].sum() / max(1, n_tokens)),
+        return (n_tokens, chars / max(1, min(n_tokens or by_bytes, by_bytes)), float(counts[self.is_byte].sum() / max(1, n_tokens)),
                 float(-(shares * np.log2(shares)).sum()))
 
 
+def _with_rows(store: np.ndarray, used: int, rows: np.ndarray) -> np.ndarray:
+    """``store`` with ``rows`` after its ``used`` ones; a full one is replaced by one at least twice as long."""
+    if used + len(rows) > len(store):
+        store = np.concatenate([store[:used], np.empty((used + len(rows), *store.shape[1:]), dtype=store.dtype)])
+    store[used:used + len(rows)] = rows
+    return store
+
+
 def main_script(text: str) -> str:
     """The script of most characters above U+0040, ``latin`` without any."""
     points = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
@@ -102,7 +120,8 @@ def main_script(text: str) -> str:
 def repeated_words(hashes: np.ndarray, size: int = 5) -> int:
     """Words in windows of ``size`` words that occur twice or more in the text."""
     windows = window_hashes(hashes, size)
-    if not len(windows):
+    ordered = np.sort(windows)
+    if not (ordered[1:] == ordered[:-1]).any():
         return 0
     _, which, times = np.unique(windows, return_inverse=True, return_counts=True)
     return int(covered(times[which] > 1, size).sum())
@@ -170,7 +189,7 @@ def _judge(text: str, fertility: Fertility) -> tuple:
     n_repeated = repeated_words(hashes)
     failed = len(words) < 10 or 100 * n_repeated > 20 * len(words)
     script = main_script(text)
-    n_tokens, per_token, byte_share, entropy = fertility.measure(words, hashes, word_chars)
+    n_tokens, per_token, byte_share, entropy = fertility.measure(words, word_chars)
     band = BANDS.get(script, OTHER_BAND)
     fits = (band.min_chars_per_token <= per_token <= band.max_chars_per_token and byte_share <= band.max_byte_share
             and (n_tokens < ENTROPY_TOKENS or entropy >= band.min_entropy))
