@@ -22,8 +22,8 @@ so the members of a day share a fixed number of keys, the slots.  State expires
 expiry only frees memory.  It waits for the next micro-batch with messages.
 
 Every partition of the state costs each micro-batch a Python task and a commit,
-over half a second together even if it holds nothing.  So their number follows
-the cores (``state_partitions``), not the session's shuffle partitions.
+over half a second together even if it holds nothing.  So there are at most
+``state_partitions``, however many shuffle partitions the session has.
 """
 
 from __future__ import annotations
@@ -220,8 +220,8 @@ class PresenceStream:
     ``compact_every`` batches the deltas are merged into a new base, so reads
     never have to merge more than that many deltas.
 
-    ``state_partitions`` is how many tasks share the throttle's state, a few per
-    core.  A checkpoint keeps the number that it was made with.
+    At most ``state_partitions`` tasks share the throttle's state; a few per core
+    will do.  A checkpoint keeps the number that it was made with.
     """
 
     root: str
@@ -272,7 +272,9 @@ class PresenceStream:
         """
         spark = messages.sparkSession
         extra = tuple(c for c in ("read_seq", "read_ts") if c in messages.columns)
-        parsed = parse_messages(messages, ops.MEMBER_FIELDS).persist()
+        parsed = parse_messages(messages, ops.MEMBER_FIELDS)
+        # Only the text of undecodable messages is needed again.
+        parsed = parsed.withColumn("msg_value", F.when(~F.col("_decoded"), F.col("msg_value"))).persist()
         try:
             records = decoded_from(parsed, (*ARRIVAL_COLUMNS, *extra), ops.MEMBER_FIELDS)
             write_batch(quarantined_from(parsed), self.quarantine, batch_id)
@@ -312,7 +314,8 @@ class PresenceStream:
         )
         if trigger:
             writer = writer.trigger(**trigger)
-        with settings(topic.sparkSession, {"spark.sql.shuffle.partitions": str(self.state_partitions),
+        partitions = min(self.state_partitions, int(topic.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        with settings(topic.sparkSession, {"spark.sql.shuffle.partitions": str(partitions),
                                            "spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
             main = writer.start()
         if "read_ts" not in topic.columns:
